@@ -45,7 +45,7 @@ def instant_to_local(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:
 def local_to_epoch_ms(local: Column | str, tz: str = EXCHANGE_TZ) -> Column:
     """Exchange wall time to epoch milliseconds (UTC)."""
     utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), col(local))
-    return F.timestampdiff("MILLISECOND", F.expr(_EPOCH_NTZ), utc_wall)
+    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), utc_wall)
 
 
 def local_to_instant(local: Column | str, tz: str = EXCHANGE_TZ) -> Column:
@@ -55,7 +55,7 @@ def local_to_instant(local: Column | str, tz: str = EXCHANGE_TZ) -> Column:
 
 def wall_seconds(local: Column | str) -> Column:
     """Seconds of a wall time since 1970-01-01 00:00 (no zone); for range frames."""
-    return F.timestampdiff("SECOND", F.expr(_EPOCH_NTZ), col(local))
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), col(local))
 
 
 def minute_of_day(local: Column | str) -> Column:

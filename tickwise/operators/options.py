@@ -162,9 +162,9 @@ def otm_ladder(alerts: DataFrame, chain: DataFrame) -> DataFrame:
     """
     listing_dates = chain.select("symbol", "as_of").distinct()
     a = asof_latest(alerts, listing_dates, "symbol", "date", "as_of", "as_of")
-    strikes = chain.select("symbol", "as_of", "option_type", "strike").distinct()
-    j = a.join(strikes, (a["symbol"] == strikes["symbol"]) & (a["asof_as_of"] == strikes["as_of"])
-               & (a["side"] == strikes["option_type"]), "left").select(a["*"], strikes["strike"])
+    strikes = chain.select("symbol", F.col("as_of").alias("asof_as_of"), F.col("option_type").alias("side"),
+                           "strike").distinct()
+    j = a.join(strikes, ["symbol", "asof_as_of", "side"], "left")
     otm = F.when(((F.col("side") == "call") & (F.col("strike") > F.col("close")))
                  | ((F.col("side") == "put") & (F.col("strike") < F.col("close"))), F.col("strike"))
     g = j.groupBy("strategy", "symbol", "date", "close", "side").agg(F.array_sort(F.collect_set(otm)).alias("ks"))
