@@ -123,3 +123,60 @@ def pcr_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def market_pcr(spark: SparkSession, base_dir: str, benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
     return pcr_history(spark, base_dir).filter(F.col("underlying") == benchmark)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views by name.
+OPTION_ROWS_CTE = """
+option_rows AS (
+  SELECT DISTINCT underlying, ticker, t, o, h, l, c, v, vw, n,
+         CAST(timezone('America/New_York', to_timestamp(floor(t / 1000)::BIGINT)) AS DATE) AS date,
+         hour(timezone('America/New_York', to_timestamp(floor(t / 1000)::BIGINT))) AS hour
+  FROM option_bars
+)"""
+
+OPTION_DAILY_SNAPSHOTS_SQL = f"""WITH {OPTION_ROWS_CTE}
+SELECT underlying, ticker, date,
+  CASE substr(ticker, length(ticker) - 8, 1) WHEN 'C' THEN 'call' WHEN 'P' THEN 'put' END AS option_type,
+  max(h) AS high, min(l) AS low, sum(v) AS volume, count(*) AS bar_count
+FROM option_rows GROUP BY underlying, ticker, date"""
+
+TRAILING_PCR_SQL = f"""WITH {OPTION_ROWS_CTE},
+hourly AS (
+  SELECT underlying, date, hour,
+    coalesce(sum(v) FILTER (WHERE substr(ticker, length(ticker) - 8, 1) = 'P'), 0) AS put_v,
+    coalesce(sum(v) FILTER (WHERE substr(ticker, length(ticker) - 8, 1) = 'C'), 0) AS call_v
+  FROM option_rows GROUP BY underlying, date, hour
+),
+r AS (
+  SELECT underlying, date, hour,
+    sum(put_v) OVER w1 / NULLIF(sum(call_v) OVER w1, 0) AS hour_pcr,
+    sum(put_v) OVER w6 / NULLIF(sum(call_v) OVER w6, 0) AS day_pcr,
+    sum(put_v) OVER w60 / NULLIF(sum(call_v) OVER w60, 0) AS ten_day_pcr
+  FROM hourly
+  WINDOW w1 AS (PARTITION BY underlying ORDER BY date, hour ROWS BETWEEN CURRENT ROW AND CURRENT ROW),
+         w6 AS (PARTITION BY underlying ORDER BY date, hour ROWS BETWEEN 5 PRECEDING AND CURRENT ROW),
+         w60 AS (PARTITION BY underlying ORDER BY date, hour ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+)
+SELECT *, 100 * (hour_pcr / NULLIF(day_pcr, 0) - 1) AS hour_day_diff,
+          100 * (hour_pcr / NULLIF(ten_day_pcr, 0) - 1) AS hour_ten_diff,
+          100 * (day_pcr / NULLIF(ten_day_pcr, 0) - 1) AS day_ten_diff
+FROM r"""
+
+OPTION_SNAPSHOTS_SQL = f"""WITH {OPTION_ROWS_CTE},
+hours AS (SELECT unnest(generate_series(10, 15)) AS snap_hour),
+traded AS (
+  SELECT o.underlying, o.ticker, o.date, o.hour, o.h, o.l, o.v
+  FROM option_rows o WHERE o.hour BETWEEN 9 AND 15 AND o.date NOT IN (SELECT date FROM holidays)
+)
+SELECT t.underlying, t.date, s.snap_hour AS hour, t.ticker,
+  CASE substr(t.ticker, length(t.ticker) - 8, 1) WHEN 'C' THEN 'call' WHEN 'P' THEN 'put' END AS option_type,
+  max(t.h) AS high, min(t.l) AS low, sum(t.v) AS volume
+FROM traded t JOIN hours s ON t.hour <= s.snap_hour
+GROUP BY t.underlying, t.date, s.snap_hour, t.ticker"""
+
+VENDOR_PCR_SERIES_SQL = """SELECT symbol, CAST(try_strptime(substr(x, 1, 10), '%Y-%m-%d') AS DATE) AS date, max(value) AS pcr
+FROM vendor_pcr
+WHERE try_strptime(substr(x, 1, 10), '%Y-%m-%d') IS NOT NULL
+  AND isodow(CAST(try_strptime(substr(x, 1, 10), '%Y-%m-%d') AS DATE)) <= 5
+  AND CAST(try_strptime(substr(x, 1, 10), '%Y-%m-%d') AS DATE) NOT IN (SELECT date FROM holidays)
+GROUP BY 1, 2"""

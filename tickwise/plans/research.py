@@ -47,3 +47,18 @@ def feature_quantiles_approx(spark: SparkSession, base_dir: str, quantiles: tupl
     z = g.select("symbol", "metric", "n", F.arrays_zip(qarr.alias("q"), F.col("vals").alias("value")).alias("z"))
     return z.select("symbol", "metric", F.explode("z").alias("e"), "n").select(
         "symbol", "metric", F.col("e.q").alias("q"), F.col("e.value").alias("value"), "n")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views by name.
+RUN_RANK_ENSEMBLE_SQL = """SELECT strategy, run_id,
+  CAST(row_number() OVER (PARTITION BY strategy ORDER BY median_gross_accuracy DESC NULLS LAST, run_id) AS INTEGER)
+    AS gross_acc_median_rank,
+  CAST(row_number() OVER (PARTITION BY strategy ORDER BY median_tp DESC NULLS LAST, run_id) AS INTEGER) AS median_tp_rank,
+  CAST(row_number() OVER (PARTITION BY strategy ORDER BY tp_avg DESC NULLS LAST, run_id) AS INTEGER) AS tp_avg_rank,
+  CAST(row_number() OVER (PARTITION BY strategy ORDER BY gross_accuracy DESC NULLS LAST, run_id) AS INTEGER)
+    AS gross_acc_rank,
+  (row_number() OVER (PARTITION BY strategy ORDER BY median_gross_accuracy DESC NULLS LAST, run_id)
+   + row_number() OVER (PARTITION BY strategy ORDER BY median_tp DESC NULLS LAST, run_id)
+   + row_number() OVER (PARTITION BY strategy ORDER BY tp_avg DESC NULLS LAST, run_id)
+   + row_number() OVER (PARTITION BY strategy ORDER BY gross_accuracy DESC NULLS LAST, run_id)) / 4.0 AS weighted_rank
+FROM experiments"""

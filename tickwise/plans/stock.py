@@ -173,3 +173,103 @@ def date_slot_spine(spark: SparkSession, base_dir: str, date_from: str | None =
     out = days.select("date", F.explode(minutes).alias("m"))
     return out.select("date", (F.col("m") / 60).cast("int").alias("hour"), (F.col("m") % 60).cast("int").alias("minute"),
                       clock.at_minute("date", F.col("m")).alias("slot_ts"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views by
+# name; tests compare the Spark jobs above with these independent statements.
+SESSION_BARS_CTE = """
+local_bars AS (
+  SELECT *, timezone('America/New_York', to_timestamp(floor(t / 1000)::BIGINT)) AS ts FROM stock_bars
+),
+ranked_bars AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, t
+    ORDER BY fetched_at DESC, v DESC, c DESC, o DESC, h DESC, l DESC, vw DESC NULLS LAST, n DESC NULLS LAST) AS rk
+  FROM local_bars
+  WHERE hour(ts) * 60 + minute(ts) >= 570 AND hour(ts) * 60 + minute(ts) < 960
+),
+session AS (
+  SELECT symbol, t, ts, CAST(ts AS DATE) AS date, o, h, l, c, v, vw, n FROM ranked_bars WHERE rk = 1
+)"""
+
+SESSION_BARS_SQL = f"WITH {SESSION_BARS_CTE} SELECT * FROM session"
+
+DAILY_BARS_SQL = f"""WITH {SESSION_BARS_CTE}
+SELECT symbol, date, arg_min(o, t) AS o, max(h) AS h, min(l) AS l, arg_max(c, t) AS c, sum(v) AS v,
+       count(*) AS bar_count
+FROM session GROUP BY symbol, date"""
+
+HOURLY_BARS_SQL = f"""WITH {SESSION_BARS_CTE}
+SELECT symbol, date, hour(ts) AS hour, CAST(date AS TIMESTAMP) + to_hours(hour(ts)) AS hour_start,
+       arg_min(o, t) AS o, max(h) AS h, min(l) AS l, arg_max(c, t) AS c, sum(v) AS v, count(*) AS bar_count
+FROM session GROUP BY symbol, date, hour(ts)"""
+
+VOL_ADJUSTED_MOVERS_SQL = f"""WITH {SESSION_BARS_CTE},
+daily AS (SELECT symbol, date, arg_max(c, t) AS c FROM session GROUP BY symbol, date),
+chg AS (
+  SELECT symbol, date, c, c / NULLIF(lag(c) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS pc FROM daily
+),
+vol AS (
+  SELECT *, CASE WHEN count(pc) OVER w = 5 THEN avg(abs(pc)) OVER w END AS rv
+  FROM chg WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+),
+scored AS (
+  SELECT *, round_even(round_even(pc, 6) / NULLIF(round_even(rv, 6), 0), 3) AS cd_vol FROM vol
+)
+SELECT symbol, date, CASE WHEN cd_vol > 0.36 THEN 'cdvol_gainers' ELSE 'cdvol_losers' END AS alert_type,
+       c AS close, pc AS price_change_D, rv AS return_vol_5D, cd_vol
+FROM scored WHERE cd_vol > 0.36 OR cd_vol < -0.21"""
+
+DAILY_INDICATORS_SQL = f"""WITH {SESSION_BARS_CTE},
+daily AS (
+  SELECT symbol, date, max(h) AS h, min(l) AS l, arg_max(c, t) AS c, sum(v) AS v FROM session GROUP BY symbol, date
+),
+base AS (
+  SELECT *, coalesce(c - lag(c) OVER (PARTITION BY symbol ORDER BY date), 0) AS d,
+         lag(c) OVER (PARTITION BY symbol ORDER BY date) AS pc,
+         lag(c, 10) OVER (PARTITION BY symbol ORDER BY date) AS c10,
+         v * (h + l + c) / 3 AS mf,
+         row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn
+  FROM daily
+),
+win AS (
+  SELECT *,
+    avg(greatest(d, 0)) OVER w14 AS up, avg(greatest(-d, 0)) OVER w14 AS down,
+    sum(CASE WHEN d > 0 THEN mf ELSE 0 END) OVER w20 AS pos, sum(CASE WHEN d < 0 THEN mf ELSE 0 END) OVER w20 AS neg,
+    avg(c) OVER w20 AS m20, stddev_samp(c) OVER w20 AS s20
+  FROM base
+  WINDOW w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date,
+  CASE WHEN rn >= 14 THEN 100 * up / NULLIF(up + down, 0) END AS rsi,
+  100 * (c / NULLIF(c10, 0) - 1) AS roc,
+  CASE WHEN rn >= 20 THEN pos / NULLIF(pos + neg, 0) END AS cmf,
+  CASE WHEN rn >= 20 THEN m20 END AS bbm,
+  CASE WHEN rn >= 20 THEN m20 + 2 * s20 END AS bbu,
+  CASE WHEN rn >= 20 THEN m20 - 2 * s20 END AS bbl,
+  CAST(CASE WHEN rn >= 20 AND c > m20 + 2 * s20 THEN 1 WHEN rn >= 20 AND c < m20 - 2 * s20 THEN -1 ELSE 0 END AS INTEGER)
+    AS bb_category,
+  greatest(h - l, coalesce(abs(h - pc), h - l), coalesce(abs(l - pc), h - l)) AS TR
+FROM win"""
+
+LATEST_BAR_PER_SYMBOL_SQL = f"""WITH {SESSION_BARS_CTE}
+SELECT symbol, max(t) AS t, arg_max(ts, t) AS ts, arg_max(o, t) AS o, arg_max(h, t) AS h, arg_max(l, t) AS l,
+       arg_max(c, t) AS c, arg_max(v, t) AS v
+FROM session GROUP BY symbol"""
+
+DATE_SLOT_SPINE_SQL = """WITH bounds AS (
+  SELECT min(CAST(timezone('America/New_York', to_timestamp(floor(t / 1000)::BIGINT)) AS DATE)) AS d0,
+         max(CAST(timezone('America/New_York', to_timestamp(floor(t / 1000)::BIGINT)) AS DATE)) AS d1
+  FROM stock_bars
+),
+days AS (
+  SELECT CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds
+),
+slots AS (
+  SELECT date, unnest(generate_series(600, 930, 30)) AS m FROM days
+  WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM holidays)
+)
+SELECT date, CAST(m // 60 AS INTEGER) AS hour, CAST(m % 60 AS INTEGER) AS minute,
+       CAST(date AS TIMESTAMP) + to_minutes(CAST(m AS INTEGER)) AS slot_ts
+FROM slots"""
