@@ -201,3 +201,47 @@ def relative_volatility(daily: DataFrame, long_rows: int = 70, short_rows: int =
     out = a.select("symbol", "date", *cols, "range_vol", *mas)
     order = [f"ret_{k}_stddev100" for k in (1, 3, 5)] + [f"ret_{k}_stddev50" for k in (1, 3, 5)]
     return out.select("symbol", "date", *order, "range_vol", *[f"range_vol_{n}MA" for n in ma_lengths])
+
+
+MINUTE_SCALES = {"15M": 3, "30M": 6, "60M": 12, "120M": 24, "240M": 48, "450M": 90}
+HOUR_SCALES = {"4H": 4, "8H": 8, "16H": 16}
+DAY_SCALES = {"3D": 3, "5D": 5, "10D": 10, "30D": 30}
+PRICE_SPREADS = [("15M", "240M"), ("30M", "240M"), ("4H", "16H"), ("3D", "10D"), ("3D", "30D")]
+VOLUME_SPREADS = [("240M", "450M"), ("8H", "16H"), ("3D", "10D"), ("3D", "30D")]
+
+
+def _scale_means(bars: DataFrame, order: list[str], scales: dict[str, int], keys: list[str]) -> DataFrame:
+    w = Window.partitionBy("symbol").orderBy(*order)
+    a = bars.select(*keys, *order, F.abs(R.pct("c", 1, w)).alias("_ap"), F.abs(R.pct("v", 1, w)).alias("_av"))
+    cols = []
+    for label, n in scales.items():
+        cols += [R.ma("_ap", n, w).alias(f"price_vol_{label}"), R.ma("_av", n, w).alias(f"volume_vol_{label}")]
+    return a.select(*keys, *order, *cols)
+
+
+def _last_per_date(df: DataFrame, order: list[str]) -> DataFrame:
+    w = Window.partitionBy("symbol", "date").orderBy(*[F.col(c).desc() for c in order])
+    return df.select("*", F.row_number().over(w).alias("_k")).filter(F.col("_k") == 1).drop("_k", *order)
+
+
+def multi_scale_volatility(five_minute: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Mean absolute price and volume change over minute, hour and day scales with short-long spreads.
+
+    Each scale is a trailing mean on its own bar series (5-minute bars from the
+    vendor pages, clock-hour bars, daily bars); the row of a (symbol, date)
+    holds each scale as of that date's last bar.
+    """
+    minutes = five_minute.select("symbol", F.to_date("ts").alias("date"), "t", "c", "v")
+    m = _last_per_date(_scale_means(minutes, ["t"], MINUTE_SCALES, ["symbol", "date"]), ["t"])
+    h = _last_per_date(_scale_means(hourly.select("symbol", "date", "hour", "c", "v"), ["date", "hour"],
+                                    HOUR_SCALES, ["symbol"]).withColumnRenamed("hour", "_hour"), ["_hour"])
+    d = _scale_means(daily.select("symbol", "date", "c", "v"), ["date"], DAY_SCALES, ["symbol"])
+    j = d.join(h, ["symbol", "date"], "left").join(m, ["symbol", "date"], "left")
+    spreads = []
+    for kind, pairs in (("price", PRICE_SPREADS), ("volume", VOLUME_SPREADS)):
+        for short, long in pairs:
+            a, b = F.col(f"{kind}_vol_{short}"), F.col(f"{kind}_vol_{long}")
+            spreads += [(a - b).alias(f"{kind}_spread_{short}_{long}"), rel(a, b).alias(f"{kind}_spread_{short}_{long}_rel")]
+    labels = list(MINUTE_SCALES) + list(HOUR_SCALES) + list(DAY_SCALES)
+    return j.select("symbol", "date", *[f"price_vol_{x}" for x in labels], *[f"volume_vol_{x}" for x in labels],
+                    *spreads)

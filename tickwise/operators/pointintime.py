@@ -35,7 +35,10 @@ from tickwise.functions.numeric import div, rel
 
 @dataclass(frozen=True)
 class Stat:
-    """Trailing statistic of ``x`` over the last ``n`` rows (NULL unless all n present)."""
+    """Trailing statistic of ``x`` over the last ``n`` rows (NULL unless all n present).
+
+    ``n = 0`` means every row so far, skipping NULLs (an SD needs two values).
+    """
 
     kind: str  # avg | sd | sum | max | min
     x: str
@@ -131,9 +134,12 @@ def closed_features(series: DataFrame, spec: Spec, key: str, order: list[str]) -
         for name in layer:
             how = how_of[name]
             if isinstance(how, Stat):
-                frame = w.rowsBetween(-(how.n - 1), 0)
                 agg = {"avg": F.avg, "sd": F.stddev_samp, "sum": F.sum, "max": F.max, "min": F.min}[how.kind]
-                expr = F.when(F.count(how.x).over(frame) == how.n, agg(how.x).over(frame))
+                if how.n == 0:
+                    expr = agg(how.x).over(w.rowsBetween(Window.unboundedPreceding, 0))
+                else:
+                    frame = w.rowsBetween(-(how.n - 1), 0)
+                    expr = F.when(F.count(how.x).over(frame) == how.n, agg(how.x).over(frame))
             elif isinstance(how, Ema):
                 expr = F.col(name)
             else:
@@ -144,7 +150,7 @@ def closed_features(series: DataFrame, spec: Spec, key: str, order: list[str]) -
     _, lags, stats = _deps(spec)
     carries = []
     for name, st in stats:
-        prev = w.rowsBetween(-(st.n - 1), -1)
+        prev = w.rowsBetween(Window.unboundedPreceding if st.n == 0 else -(st.n - 1), -1)
         carries.append(F.count(st.x).over(prev).alias(_carry("n", name)))
         if st.kind in ("avg", "sd", "sum"):
             carries.append(F.sum(st.x).over(prev).alias(_carry("sum", name)))
@@ -164,7 +170,7 @@ def _fold(st: Stat, name: str) -> Column:
     x = F.col(st.x)
     has = x.isNotNull().cast("int")
     n_prev = F.coalesce(F.col(_carry("n", name)), F.lit(0))
-    full = (n_prev + has) == st.n
+    full = (n_prev + has) == st.n if st.n else (n_prev + has) >= (2 if st.kind == "sd" else 1)
     if st.kind == "avg":
         val = (F.coalesce(F.col(_carry("sum", name)), F.lit(0.0)) + x) / float(st.n)
     elif st.kind == "sum":
@@ -177,8 +183,9 @@ def _fold(st: Stat, name: str) -> Column:
         mean = F.coalesce(F.col(_carry("mean", name)), F.lit(0.0))
         m2 = F.coalesce(F.col(_carry("m2", name)), F.lit(0.0))
         delta = x - mean
-        total_m2 = m2 + delta * delta * n_prev / (n_prev + 1)
-        val = F.sqrt(F.greatest(total_m2, F.lit(0.0)) / float(st.n - 1))
+        total_m2 = m2 + F.when(x.isNotNull(), delta * delta * n_prev / (n_prev + 1)).otherwise(0.0)
+        count = (n_prev + has) if st.n == 0 else F.lit(st.n)
+        val = F.sqrt(F.greatest(total_m2, F.lit(0.0)) / (count - 1))
     return F.when(full, val)
 
 
@@ -334,3 +341,79 @@ def daily_spec() -> Spec:
 
 def feature_names(spec: Spec) -> list[str]:
     return [n for n, _ in spec.steps if not n.startswith("_")]
+
+
+def legacy_spec(hour: int) -> Spec:
+    """Legacy daily set at hour H: slopes, RSI 3/5/14, ROC 3/5/10, returns, range and volume averages,
+    whole-series return dispersion, money flow, ADX, MACD, Bollinger bands and volume pace.
+
+    ``_r`` is the row number of the closed daily series; the slope over rows
+    r-n+1..r uses the closed forms of sum(r) and the constant n^2 (n^2 - 1) / 12.
+    Slopes, like the reference set, start on row n + 1.
+    """
+    k = float(abs(9 - hour))
+    s = Spec(inputs=("o", "h", "l", "c", "v", "_r", "_ema12", "_ema26", "_signal"))
+    s.add("_adj_volume", lambda e: div(F.lit(7.0) * e("v"), F.lit(k)))
+    for y, name in (("c", "close"), ("_adj_volume", "volume")):
+        s.add(f"_ry_{name}", lambda e, y=y: e("_r").cast("double") * e(y))
+        for n in (7, 14):
+            s.add(f"_sy_{name}{n}", Stat("sum", y, n))
+            s.add(f"_sry_{name}{n}", Stat("sum", f"_ry_{name}", n))
+
+            def slope(e, n=n, name=name):
+                r = e("_r").cast("double")
+                sum_r = F.lit(float(n)) * r - n * (n - 1) / 2.0
+                num = F.lit(float(n)) * e(f"_sry_{name}{n}") - sum_r * e(f"_sy_{name}{n}")
+                return F.when(e("_r") > n, num / (n * n * (n * n - 1) / 12.0))
+
+            s.add(f"{name}_slope_{n}", slope)
+    s.add("_d", lambda e: F.coalesce(e("c") - e.lag("c", 1), F.lit(0.0)))
+    s.add("_gain", lambda e: F.greatest(e("_d"), F.lit(0.0)))
+    s.add("_loss", lambda e: F.greatest(-e("_d"), F.lit(0.0)))
+    for n in (3, 5, 14):
+        s.add(f"_up{n}", Stat("avg", "_gain", n))
+        s.add(f"_down{n}", Stat("avg", "_loss", n))
+        s.add(f"rsi{n}", lambda e, n=n: F.lit(100.0) * div(e(f"_up{n}"), e(f"_up{n}") + e(f"_down{n}")))
+    for n in (3, 5, 10):
+        s.add(f"roc{n}", lambda e, n=n: F.lit(100.0) * _pct(e, "c", n))
+    for n in (1, 3, 5):
+        s.add(f"ret_{n}d", lambda e, n=n: _pct(e, "c", n))
+    s.add("_range", lambda e: div(e("h") - e("l"), e("c")))
+    for n in (5, 10, 25):
+        s.add(f"range_{n}MA", Stat("avg", "_range", n))
+    s.add("ret_1d_sd_all", Stat("sd", "ret_1d", 0))
+    s.add("ret_3d_sd_all", Stat("sd", "ret_3d", 0))
+    for n in (10, 25):
+        s.add(f"price_{n}MA", Stat("avg", "c", n))
+        s.add(f"price_{n}MA_pct", lambda e, n=n: F.lit(100.0) * rel(e("c"), e(f"price_{n}MA")))
+        s.add(f"volume_{n}MA", Stat("avg", "v", n))
+        s.add(f"volume_{n}MA_pct", lambda e, n=n: F.lit(100.0) * rel(e("v"), e(f"volume_{n}MA")))
+    s.add("_mf", lambda e: e("v") * (e("h") + e("l") + e("c")) / 3.0)
+    s.add("_mf_up", lambda e: F.when(e("_d") > 0, e("_mf")).otherwise(0.0))
+    s.add("_mf_down", lambda e: F.when(e("_d") < 0, e("_mf")).otherwise(0.0))
+    s.add("_pos", Stat("sum", "_mf_up", 20))
+    s.add("_neg", Stat("sum", "_mf_down", 20))
+    s.add("cmf", lambda e: div(e("_pos"), e("_pos") + e("_neg")))
+    s.add("_hp", lambda e: e("h") - e.lag("c", 1))
+    s.add("_pl", lambda e: e.lag("c", 1) - e("l"))
+    s.add("_plus", lambda e: F.when((e("_hp") > e("_pl")) & (e("_hp") > 0), div(e("_hp"), e("h") - e("l")))
+          .otherwise(0.0))
+    s.add("_minus", lambda e: F.when((e("_pl") > e("_hp")) & (e("_pl") > 0), div(e("_pl"), e("h") - e("l")))
+          .otherwise(0.0))
+    s.add("_diplus", Stat("avg", "_plus", 14))
+    s.add("_diminus", Stat("avg", "_minus", 14))
+    s.add("_dx100", lambda e: F.lit(100.0) * F.abs(div(e("_diplus"), e("_diminus"))))
+    s.add("adx", Stat("avg", "_dx100", 14))
+    s.add("_ema12", Ema("c", 12))
+    s.add("_ema26", Ema("c", 26))
+    s.add("_macd_line", lambda e: e("_ema12") - e("_ema26"))
+    s.add("_signal", Ema("_macd_line", 9))
+    s.add("macd", lambda e: e("_macd_line") - e("_signal"))
+    s.add("bbm", Stat("avg", "c", 20))
+    s.add("_sd20", Stat("sd", "c", 20))
+    s.add("bbu", lambda e: e("bbm") + F.lit(2.0) * e("_sd20"))
+    s.add("bbl", lambda e: e("bbm") - F.lit(2.0) * e("_sd20"))
+    s.add("bb_category", lambda e: F.when(e("c") > e("bbu"), 1).when(e("c") < e("bbl"), -1).otherwise(0))
+    s.add("adjusted_volume", lambda e: F.when(e("_r") > 2, e("_adj_volume")))
+    s.add("v_diff_pct", lambda e: F.when(e("_r") > 2, div(div(e("v"), F.lit(k)), e.lag("v", 1) / 7.0) - 1.0))
+    return s

@@ -17,7 +17,7 @@ from tickwise import BENCHMARK_SYMBOL
 from tickwise.functions.numeric import div, rnd
 from tickwise.operators import pointintime as PT
 from tickwise.operators.alerts import MIN_HISTORY_BARS, _history_counts, cd_vol
-from tickwise.operators.bars import daily_bars, hourly_bars, slot_states
+from tickwise.operators.bars import daily_bars, hourly_bars, partial_day_rows, slot_states
 from tickwise.operators.features import bar_volume_features
 from tickwise.operators.indicators import _ema
 
@@ -141,3 +141,16 @@ def model_inputs(features: DataFrame, keys: list[str]) -> DataFrame:
     """
     cols = [F.col(c).cast("int").alias(c) if c in ("DMplus", "DMminus") else F.col(c) for c in MODEL_INPUT_COLUMNS]
     return features.select(*[k for k in keys if k not in MODEL_INPUT_COLUMNS], *cols)
+
+
+def legacy_daily_analytics(hourly: DataFrame, daily: DataFrame, hour: int = 15) -> DataFrame:
+    """The legacy daily set per (symbol, date) as it stood at ``hour``: closed history plus the partial day."""
+    w = Window.partitionBy("symbol").orderBy("date")
+    closed = (daily.select("symbol", "date", "o", "h", "l", "c", "v", F.row_number().over(w).alias("_r"))
+              .join(daily_ema_inputs(daily), ["symbol", "date"]))
+    spec = PT.legacy_spec(hour)
+    carried = PT.closed_features(closed, spec, "symbol", ["date"])
+    asof = partial_day_rows(hourly, daily, (hour,)).select("symbol", "date", "o", "h", "l", "c", "v")
+    asof = asof.join(closed.select("symbol", "date", "_r"), ["symbol", "date"])
+    out = PT.asof_features(asof, carried, spec, ["symbol", "date"])
+    return out.select("symbol", "date", F.lit(hour).alias("hour"), *PT.feature_names(spec))

@@ -12,6 +12,8 @@ from tickwise.operators import alerts as A
 from tickwise.operators import bars as B
 from tickwise.operators import features as FE
 from tickwise.operators import indicators as I
+from tickwise.operators import snapshot as SN
+from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
 
 
@@ -175,6 +177,19 @@ def date_slot_spine(spark: SparkSession, base_dir: str, date_from: str | None =
                       clock.at_minute("date", F.col("m")).alias("slot_ts"))
 
 
+def legacy_daily_analytics(spark: SparkSession, base_dir: str, hour: int = 15) -> DataFrame:
+    """Legacy daily feature set per symbol and date as it stood at ``hour``."""
+    _, hourly, daily = load_bars(spark, base_dir)
+    return SN.legacy_daily_analytics(hourly, daily, hour)
+
+
+def multi_scale_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minute, hour and day scale volatility per symbol and date, minutes from the vendor page bars."""
+    _, hourly, daily = load_bars(spark, base_dir)
+    five = bar_page_ingest(read_table(spark, base_dir, "bar_pages")).filter(clock.in_session("ts"))
+    return FE.multi_scale_volatility(five, hourly, daily)
+
+
 # Reference SQL (DuckDB dialect) over the stored tables registered as views by
 # name; tests compare the Spark jobs above with these independent statements.
 SESSION_BARS_CTE = """
