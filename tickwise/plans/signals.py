@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.operators import decompose as D
 from tickwise.operators import signals as S
 from tickwise.plans.stock import load_session_bars
 
@@ -46,3 +47,11 @@ def component_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def volume_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.volume_cycles(_series(spark, base_dir))
+
+
+def wavelet_features(spark: SparkSession, base_dir: str, levels: int = 4) -> DataFrame:
+    return D.wavelet_features(load_session_bars(spark, base_dir), levels)
+
+
+def mode_decomposition(spark: SparkSession, base_dir: str, max_modes: int = 5) -> DataFrame:
+    return D.mode_decomposition(load_session_bars(spark, base_dir), max_modes)
