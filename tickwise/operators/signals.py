@@ -33,19 +33,19 @@ def _centered(series: DataFrame) -> DataFrame:
 def autocorrelation(series: DataFrame, max_lag: int = 98) -> DataFrame:
     """ACF at lags 0..min(max_lag, n-1) with one mean per series (not per-lag Pearson).
 
-    Each row emits its products with the next ``max_lag`` rows (a forward
-    frame), and the products are summed per (symbol, lag) with map-side
-    partial aggregation.
+    Each row carries its products with the next ``max_lag`` rows (``lead``
+    values, O(1) each); a grouped sum per symbol adds them up with map-side
+    partial aggregation, and the lag columns are unpivoted to rows.
     """
     c = _centered(series)
-    w = Window.partitionBy("symbol").orderBy("i").rowsBetween(0, max_lag)
-    ahead = c.select("symbol", "d", F.collect_list("d").over(w).alias("ahead"))
-    prod = ahead.select("symbol", F.posexplode("ahead").alias("lag", "d2"), "d") \
-        .select("symbol", "lag", (F.col("d") * F.col("d2")).alias("p"))
-    sums = prod.groupBy("symbol", "lag").agg(F.sum("p").alias("num"))
-    den = sums.filter(F.col("lag") == 0).select("symbol", F.col("num").alias("den"))
-    return sums.join(den, "symbol").select("symbol", F.col("lag").cast("int").alias("lag"),
-                                           div("num", "den").alias("acf"))
+    w = Window.partitionBy("symbol").orderBy("i")
+    prods = c.select("symbol", "n", *[(F.col("d") * (F.col("d") if k == 0 else F.lead("d", k).over(w))).alias(f"p{k}")
+                                      for k in range(max_lag + 1)])
+    sums = prods.groupBy("symbol").agg(F.first("n").alias("n"), *[F.sum(f"p{k}").alias(f"p{k}") for k in range(max_lag + 1)])
+    long = sums.select("symbol", "n", "p0", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("lag"), F.col(f"p{k}").alias("num")) for k in range(max_lag + 1)])).alias("e"))
+    return long.filter(F.col("e.lag") < F.col("n")).select(
+        "symbol", F.col("e.lag").cast("int").alias("lag"), div(F.col("e.num"), F.col("p0")).alias("acf"))
 
 
 def period_detection(acf: DataFrame, min_height: float = 0.1, min_distance: int = 13,
@@ -142,28 +142,43 @@ def window_anomalies(series: DataFrame, size: int = 65, max_lag: int = 32, expec
 
     Within a window starting at s the lag-k autocovariance is
     sum(x_a x_{a+k}) - mu (sum x_a + sum x_{a+k}) + (size - k) mu^2 over
-    a = s .. s+size-1-k, each term a forward frame sum of the series or of its
-    lag-k product. The z-score denominator is the same for every k, so the
+    a = s .. s+size-1-k. Every term is a difference of running sums read at
+    two row offsets (``lead``), so each bar costs O(max_lag) regardless of the
+    window size. The z-score denominator is the same for every k, so the
     argmax of the autocovariance is the window's dominant lag.
     """
     c = _centered(series)
     w = Window.partitionBy("symbol").orderBy("i")
-    prods = c.select("symbol", "t", "i", "d", *[(F.col("d") * F.lead("d", k).over(w)).alias(f"p{k}")
-                                                for k in range(1, max_lag + 1)])
-    win = w.rowsBetween(0, size - 1)
-    cols: list[Column] = [F.count(F.lit(1)).over(win).alias("m"), F.avg("d").over(win).alias("mu"),
-                          F.stddev_pop("d").over(win).alias("sd")]
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    a = c.select("symbol", "t", "i", "n", "d", *[(F.col("d") * F.lead("d", k).over(w)).alias(f"p{k}")
+                                                 for k in range(1, max_lag + 1)])
+    # Running sums through the row before each window start: S(s-1); window sums are lead(S, m) - S(s-1).
+    b = a.select("symbol", "t", "i", "n",
+                 (F.sum("d").over(run) - F.col("d")).alias("s_before"),
+                 F.sum("d").over(run).alias("s_run"),
+                 (F.sum(F.col("d") * F.col("d")).over(run) - F.col("d") * F.col("d")).alias("q_before"),
+                 F.sum(F.col("d") * F.col("d")).over(run).alias("q_run"),
+                 *[(F.coalesce(F.sum(f"p{k}").over(run), F.lit(0.0)) - F.coalesce(F.col(f"p{k}"), F.lit(0.0)))
+                   .alias(f"b{k}") for k in range(1, max_lag + 1)],
+                 *[F.coalesce(F.sum(f"p{k}").over(run), F.lit(0.0)).alias(f"r{k}") for k in range(1, max_lag + 1)])
+
+    def ahead(col: str, m: int):
+        return F.lead(col, m).over(w) if m else F.col(col)
+
+    total = ahead("s_run", size - 1) - F.col("s_before")
+    mu = total / float(size)
+    var = (ahead("q_run", size - 1) - F.col("q_before")) / float(size) - mu * mu
+    cov = []
     for k in range(1, max_lag + 1):
-        cols += [F.sum(f"p{k}").over(w.rowsBetween(0, size - 1 - k)).alias(f"P{k}"),
-                 F.sum("d").over(w.rowsBetween(0, size - 1 - k)).alias(f"A{k}"),
-                 F.sum("d").over(w.rowsBetween(k, size - 1)).alias(f"B{k}")]
-    a = prods.select("symbol", "t", *cols).filter(F.col("m") == size)
-    mu = F.col("mu")
-    cov = [F.struct((F.col(f"P{k}") - mu * (F.col(f"A{k}") + F.col(f"B{k}")) + (size - k) * mu * mu).alias("c"),
-                    F.lit(-k).alias("neg_k")) for k in range(1, max_lag + 1)]
+        pk = ahead(f"r{k}", size - 1 - k) - F.col(f"b{k}")
+        first = ahead("s_run", size - 1 - k) - F.col("s_before")
+        last = total - (ahead("s_run", k - 1) - F.col("s_before"))
+        cov.append(F.struct((pk - mu * (first + last) + (size - k) * mu * mu).alias("c"), F.lit(-k).alias("neg_k")))
     best = F.greatest(*cov)
-    score = F.when(F.col("sd") > 0, -best["neg_k"]).cast("int")
-    out = a.select("symbol", F.col("t").alias("window_start"), score.alias("score"))
+    full = F.col("i") + size <= F.col("n")
+    flat = var <= F.lit(1e-12) * (F.abs(mu) * F.abs(mu) + F.lit(1.0))
+    scored = b.select("symbol", "t", full.alias("full"), F.when(~flat, -best["neg_k"]).cast("int").alias("score"))
+    out = scored.filter("full").select("symbol", F.col("t").alias("window_start"), "score")
     return out.select("symbol", "window_start", "score",
                       (F.col("score").isNull() | (F.abs(F.col("score") - expected) > tolerance)).alias("anomaly"))
 

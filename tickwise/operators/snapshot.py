@@ -9,14 +9,14 @@ from the benchmark's own row at the same slot, a calendar-bounded side.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import BENCHMARK_SYMBOL
 from tickwise.functions.numeric import div, rnd
 from tickwise.operators import pointintime as PT
-from tickwise.operators.alerts import MIN_HISTORY_BARS, _history_counts, cd_vol
+from tickwise.operators.alerts import MIN_HISTORY_BARS, _history_counts, alert_types, cd_vol
 from tickwise.operators.bars import daily_bars, hourly_bars, partial_day_rows, slot_states
 from tickwise.operators.features import bar_volume_features
 from tickwise.operators.indicators import _ema
@@ -74,35 +74,51 @@ def _running(session: DataFrame, bucket: list[str]) -> DataFrame:
     )
 
 
-def bar_asof_features(session: DataFrame) -> DataFrame:
-    """Hourly, daily and volume features of every session bar as of its close."""
+def bar_asof_features(session: DataFrame, bar_filter: Column | None = None) -> DataFrame:
+    """Hourly, daily and volume features of session bars as of their close.
+
+    ``bar_filter`` (a predicate on session columns) limits the as-of
+    evaluation to the bars it keeps; the closed series and running in-bucket
+    aggregates still cover all bars.
+    """
     hourly = hourly_bars(session)
     daily = daily_bars(session)
     hspec, dspec = PT.hourly_spec(), PT.daily_spec()
 
     h_closed = PT.closed_features(hourly.select("symbol", "date", "hour", "o", "h", "l", "c", "v"),
                                   hspec, "symbol", ["date", "hour"])
+    keep = session.filter(bar_filter) if bar_filter is not None else session
     h_rows = _running(session.withColumn("hour", F.hour("ts")), ["date", "hour"])
+    h_rows = h_rows.join(keep.select("symbol", "t"), ["symbol", "t"], "left_semi") if bar_filter is not None else h_rows
     h_asof = PT.asof_features(h_rows, h_closed, hspec, ["symbol", "date", "hour"])
     h_asof = h_asof.select("symbol", "t", *HOURLY_COLUMNS)
 
     d_in = daily.select("symbol", "date", "o", "h", "l", "c", "v").join(daily_ema_inputs(daily), ["symbol", "date"])
     d_closed = PT.closed_features(d_in, dspec, "symbol", ["date"])
     d_rows = _running(session, ["date"])
+    d_rows = d_rows.join(keep.select("symbol", "t"), ["symbol", "t"], "left_semi") if bar_filter is not None else d_rows
     d_asof = PT.asof_features(d_rows, d_closed, dspec, ["symbol", "date"])
     d_asof = d_asof.select("symbol", "t", *DAILY_COLUMNS)
 
     vol = bar_volume_features(session)
-    bars = session.select("symbol", "t", "vw", "n")
-    return bars.join(h_asof, ["symbol", "t"]).join(d_asof, ["symbol", "t"]).join(vol, ["symbol", "t"])
+    extra = keep.select("symbol", "t", "vw", "n")
+    return extra.join(h_asof, ["symbol", "t"]).join(d_asof, ["symbol", "t"]).join(vol, ["symbol", "t"])
 
 
 def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_history: int = MIN_HISTORY_BARS,
-                 digits: int = 6) -> DataFrame:
-    """One wide feature row per (symbol, date, slot) with at least ``min_history`` bars in 112 days."""
+                 digits: int = 6, slot_filter: Column | None = None, bar_filter: Column | None = None) -> DataFrame:
+    """One wide feature row per (symbol, date, slot) with at least ``min_history`` bars in 112 days.
+
+    ``slot_filter`` (on slot columns) and ``bar_filter`` (on session columns,
+    a superset of the bars the kept slots use) restrict the work to, e.g., one
+    decision time. Rows also carry ``alert_types``: the threshold screens the
+    row passes, on unrounded inputs exactly as the slot alert job applies them.
+    """
     slots = slot_states(session)
+    if slot_filter is not None:
+        slots = slots.filter(slot_filter)
     history = _history_counts(session, slots)
-    per_bar = bar_asof_features(session)
+    per_bar = bar_asof_features(session, bar_filter)
     rows = (slots.join(history, ["symbol", "date", "hour", "minute"])
             .filter(F.col("history_bars") >= min_history)
             .join(per_bar, ["symbol", "t"]))
@@ -125,8 +141,10 @@ def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_hist
     calendar = [F.dayofmonth("date").alias("day"), F.month("date").alias("month"),
                 F.weekday("date").alias("day_of_week"), F.dayofmonth("date").alias("day_of_month"),
                 F.year("date").alias("year")]
+    screens = alert_types(cd_vol(F.col("price_change_D"), F.col("return_vol_5D")), F.col("volume_14_56MA_diff"))
     out = j.select("symbol", "date", "hour", "minute", "slot_ts", "alert_price", "vw", "n", "history_bars",
-                   *calendar, *VOLUME_COLUMNS, *HOURLY_COLUMNS, *DAILY_COLUMNS, *bench_cols)
+                   *calendar, *VOLUME_COLUMNS, *HOURLY_COLUMNS, *DAILY_COLUMNS, *bench_cols,
+                   screens.alias("alert_types"))
     rounded = [rnd(F.col(c), digits).alias(c) if isinstance(out.schema[c].dataType, T.DoubleType) and
                c != "alert_price" else F.col(c) for c in out.columns]
     out = out.select(*rounded)

@@ -14,6 +14,7 @@ from tickwise.functions import clock
 from tickwise.operators import alerts as A
 from tickwise.operators import routing as RT
 from tickwise.operators import snapshot as S
+from tickwise.operators import bars as B
 from tickwise.operators.bars import slot_states
 from tickwise.operators.universes import members
 from tickwise.plans.stock import load_bars, load_session_bars
@@ -42,8 +43,8 @@ def feature_snapshot(spark: SparkSession, base_dir: str, slot: str | None = None
     start = s - F.make_dt_interval(F.lit(lookback_weeks * 7))
     window = session.filter((F.col("ts") < s) & (F.col("ts") >= start)
                             & (F.col("date") >= F.to_date(start)) & (F.col("date") <= F.to_date(s)))
-    rows = S.feature_rows(window, benchmark)
-    return rows.filter(F.col("slot_ts") == s)
+    day_bars = (F.col("date") == F.to_date(s)) & (F.col("ts") <= s - F.expr("INTERVAL 30 MINUTES"))
+    return S.feature_rows(window, benchmark, slot_filter=F.col("slot_ts") == s, bar_filter=day_bars)
 
 
 def run_feature_snapshot(spark: SparkSession, base_dir: str, out: str, slot: str | None = None) -> None:
@@ -80,14 +81,20 @@ def run_labelled_history(spark: SparkSession, base_dir: str, out: str, date_from
     sinks.write_partitioned(rows, out, ["date"])
 
 
+def alert_feature_rows(spark: SparkSession, base_dir: str, universe: str = "trend") -> DataFrame:
+    """Feature rows of the universe's alerts, one per (alert_type, symbol, slot).
+
+    Alerts are the feature rows passing a threshold screen (the slot alert
+    rows are a subset of the feature rows), so no second slot pipeline runs.
+    """
+    feats = S.feature_rows(load_session_bars(spark, base_dir))
+    m = members(read_table(spark, base_dir, "universes")).filter(F.col("universe") == universe).select("symbol")
+    return feats.join(m, "symbol", "left_semi").select("*", F.explode("alert_types").alias("alert_type"))
+
+
 def model_input_vectors(spark: SparkSession, base_dir: str, universe: str = "trend") -> DataFrame:
     """The ordered model input columns for every alert of the universe."""
-    session, _, daily = load_bars(spark, base_dir)
-    alerts = A.universe_alerts(A.slot_alerts(A.slot_alert_inputs(session, daily)),
-                               members(read_table(spark, base_dir, "universes")))
-    alerts = alerts.filter(F.col("universe") == universe).select(*ALERT_KEYS)
-    feats = S.feature_rows(session)
-    return S.model_inputs(alerts.join(feats, ["symbol", "date", "hour", "minute"]), ALERT_KEYS)
+    return S.model_inputs(alert_feature_rows(spark, base_dir, universe), ALERT_KEYS)
 
 
 def train_classifier(labelled: DataFrame, target: float) -> PipelineModel:
@@ -106,25 +113,22 @@ def score_alerts(spark: SparkSession, base_dir: str, model: PipelineModel | None
     Without a supplied model one is trained on the labelled history against the
     mean configured target, so the job runs end to end on stored tables.
     """
-    session, _, daily = load_bars(spark, base_dir)
-    inputs = A.slot_alert_inputs(session, daily)
-    alerts = A.universe_alerts(A.slot_alerts(inputs), members(read_table(spark, base_dir, "universes")))
-    alerts = alerts.filter((F.col("universe") == universe)
-                           & F.col("alert_type").isin("cdvol_gainers", "cdvol_losers"))
-    feats = S.feature_rows(session)
-    vectors = S.model_inputs(alerts.select(*ALERT_KEYS).join(feats, ["symbol", "date", "hour", "minute"]),
-                             ALERT_KEYS)
+    session = load_session_bars(spark, base_dir)
+    rows = alert_feature_rows(spark, base_dir, universe).filter(
+        F.col("alert_type").isin("cdvol_gainers", "cdvol_losers"))
     config = read_table(spark, base_dir, "model_config")
     if model is None:
         target = config.agg(F.avg("target_value")).first()[0] or 0.0
         labels = A.forward_labels(session).select("symbol", "date", "hour", "minute", "twoH_pct")
-        model = train_classifier(feats.join(labels, ["symbol", "date", "hour", "minute"])
+        model = train_classifier(S.feature_rows(session).join(labels, ["symbol", "date", "hour", "minute"])
                                  .filter(F.col("twoH_pct").isNotNull()), float(target))
+    vectors = S.model_inputs(rows, ALERT_KEYS)
+    vols = A.slot_alert_inputs(session, B.daily_bars(session)).select(
+        "symbol", "date", "hour", "minute", "return_vol_5D", "return_vol_10D")
     scored = model.transform(vectors.fillna(0.0).fillna(0)).select(
         *ALERT_KEYS, vector_to_array("probability")[1].alias("classifier_prediction"))
     strategies = read_table(spark, base_dir, "strategies").filter(F.col("enabled")).select("strategy", "alert_type")
     routed = scored.join(strategies, "alert_type")
-    vols = inputs.select("symbol", "date", "hour", "minute", "return_vol_5D", "return_vol_10D")
     week = clock.monday_of_week("date")
     targets = RT.weekly_targets(config)
     out = (routed.join(vols, ["symbol", "date", "hour", "minute"])
