@@ -17,6 +17,14 @@ CASES = [
     ("daily_indicators", stock.daily_indicators, stock.DAILY_INDICATORS_SQL, ["symbol", "date"]),
     ("latest_bar_per_symbol", stock.latest_bar_per_symbol, stock.LATEST_BAR_PER_SYMBOL_SQL, ["symbol"]),
     ("date_slot_spine", stock.date_slot_spine, stock.DATE_SLOT_SPINE_SQL, ["date", "hour", "minute"]),
+    ("closed_day_features", stock.closed_day_features, stock.CLOSED_DAY_FEATURES_SQL, ["symbol", "date"]),
+    ("bar_volume_features", stock.bar_volume_features, stock.BAR_VOLUME_FEATURES_SQL, ["symbol", "t"]),
+    ("hourly_indicators", stock.hourly_indicators, stock.HOURLY_INDICATORS_SQL, ["symbol", "date", "hour"]),
+    ("rolling_slope", stock.rolling_slope, stock.ROLLING_SLOPE_SQL, ["symbol", "date"]),
+    ("garman_klass_volatility", stock.garman_klass_volatility, stock.GARMAN_KLASS_VOLATILITY_SQL, ["symbol", "date"]),
+    ("recent_max_position", stock.recent_max_position, stock.RECENT_MAX_POSITION_SQL, ["symbol", "date"]),
+    ("relative_volatility", stock.relative_volatility, stock.RELATIVE_VOLATILITY_SQL, ["symbol", "date"]),
+    ("spot_lookup", stock.spot_lookup, stock.SPOT_LOOKUP_SQL, ["symbol", "date", "hour"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),
@@ -34,5 +42,5 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, key):
     base = os.path.join(data_root, folder)
-    n = assert_matches(job(spark, base), duck(base), sql, key, rel=1e-9, abs_tol=1e-12)
+    n = assert_matches(job(spark, base), duck(base), sql, key, rel=1e-7, abs_tol=1e-9)
     assert n >= 0

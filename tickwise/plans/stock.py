@@ -288,3 +288,176 @@ slots AS (
 SELECT date, CAST(m // 60 AS INTEGER) AS hour, CAST(m % 60 AS INTEGER) AS minute,
        CAST(date AS TIMESTAMP) + to_minutes(CAST(m AS INTEGER)) AS slot_ts
 FROM slots"""
+
+DAILY_CTE = f"""{SESSION_BARS_CTE},
+daily AS (
+  SELECT symbol, date, arg_min(o, t) AS o, max(h) AS h, min(l) AS l, arg_max(c, t) AS c, sum(v) AS v
+  FROM session GROUP BY symbol, date
+)"""
+
+CLOSED_DAY_FEATURES_SQL = f"""WITH {DAILY_CTE},
+a AS (
+  SELECT *, c / NULLIF(lag(c) OVER w, 0) - 1 AS pc, (h - l) / NULLIF(c, 0) AS rng,
+    c / NULLIF(lag(c, 3) OVER w, 0) - 1 AS p3, c / NULLIF(lag(c, 5) OVER w, 0) - 1 AS p5,
+    c / NULLIF(lag(c, 10) OVER w, 0) - 1 AS p10, c / NULLIF(lag(c, 20) OVER w, 0) - 1 AS p20,
+    row_number() OVER w AS rn
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+b AS (
+  SELECT *, abs(pc) AS apc,
+    CASE WHEN count(rng) OVER w5 = 5 THEN avg(rng) OVER w5 END AS rng5,
+    CASE WHEN count(rng) OVER w20 = 20 THEN stddev_samp(rng) OVER w20 END AS rngsd20,
+    CASE WHEN rn >= 10 THEN avg(c) OVER w10 END AS c10, CASE WHEN rn >= 20 THEN avg(c) OVER w20 END AS c20,
+    CASE WHEN rn >= 30 THEN max(h) OVER w30 END AS mx30, CASE WHEN rn >= 30 THEN min(l) OVER w30 END AS mn30,
+    100 * (rng / NULLIF(lag(rng, 10) OVER w, 0) - 1) AS roc_vol
+  FROM a WINDOW w AS (PARTITION BY symbol ORDER BY date),
+    w5 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+    w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+    w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+    w30 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+),
+c AS (
+  SELECT *,
+    CASE WHEN count(apc) OVER w5 = 5 THEN avg(apc) OVER w5 END AS rv5,
+    CASE WHEN count(apc) OVER w10 = 10 THEN avg(apc) OVER w10 END AS rv10,
+    CASE WHEN count(apc) OVER w20 = 20 THEN stddev_samp(apc) OVER w20 END AS rvsd20
+  FROM b WINDOW w5 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+    w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+    w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date, pc AS price_change_D, rng AS price_range_D,
+  rng5 AS price_range_5DMA, (rng - rng5) / NULLIF(rng5, 0) AS price_range_5DMA_diff,
+  rv5 AS return_vol_5D, (apc - rv5) / NULLIF(rv5, 0) AS return_vol_5D_diff,
+  rv10 AS return_vol_10D, (apc - rv10) / NULLIF(rv10, 0) AS return_vol_10D_diff,
+  rvsd20 AS ret_vol_stddev20D, (pc - rvsd20) / NULLIF(rvsd20, 0) AS ret_vol_stddev20D_diff,
+  rngsd20 AS range_vol_stddev20D, (rng - rngsd20) / NULLIF(rngsd20, 0) AS range_vol_stddev20D_diff,
+  p3 AS price_3Ddiff, p5 AS price_5Ddiff, p10 AS price_10Ddiff, p20 AS price_20Ddiff,
+  (p3 - p20) / NULLIF(p20, 0) AS price_3D20D_diff,
+  c10 AS close_10DMA, (c - c10) / NULLIF(c10, 0) AS close_10DMA_diff,
+  c20 AS close_20DMA, (c - c20) / NULLIF(c20, 0) AS close_20DMA_diff,
+  mx30 AS max_30, mn30 AS min_30, (h - mx30) / NULLIF(mx30, 0) AS max_30_diff, (l - mn30) / NULLIF(mn30, 0) AS min_30_diff,
+  roc_vol
+FROM c"""
+
+BAR_VOLUME_FEATURES_SQL = f"""WITH {SESSION_BARS_CTE},
+a AS (
+  SELECT symbol, t, row_number() OVER w AS rn,
+    avg(v) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS m5,
+    avg(v) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS m10,
+    avg(v) OVER (w ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS m14,
+    avg(v) OVER (w ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS m28,
+    avg(v) OVER (w ROWS BETWEEN 55 PRECEDING AND CURRENT ROW) AS m56,
+    avg(v) OVER (w ROWS BETWEEN 83 PRECEDING AND CURRENT ROW) AS m84,
+    sum(v) OVER (w ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) AS s15
+  FROM session WINDOW w AS (PARTITION BY symbol ORDER BY t)
+),
+b AS (
+  SELECT symbol, t,
+    CASE WHEN rn >= 5 THEN m5 END AS volume_5MA, CASE WHEN rn >= 14 THEN m14 END AS volume_14MA,
+    CASE WHEN rn >= 28 THEN m28 END AS volume_28MA, CASE WHEN rn >= 56 THEN m56 END AS volume_56MA,
+    CASE WHEN rn >= 84 THEN m84 END AS volume_84MA, CASE WHEN rn >= 15 THEN s15 END AS volume_sum15,
+    CASE WHEN rn >= 5 THEN m5 END AS volume_sum15_5DMA, CASE WHEN rn >= 10 THEN m10 END AS volume_sum15_10DMA
+  FROM a
+)
+SELECT *, (volume_14MA - volume_56MA) / NULLIF(volume_56MA, 0) AS volume_14_56MA_diff,
+  (volume_14MA - volume_84MA) / NULLIF(volume_84MA, 0) AS volume_14_84MA_diff,
+  (volume_28MA - volume_84MA) / NULLIF(volume_84MA, 0) AS volume_28_84MA_diff,
+  (volume_sum15 - volume_sum15_5DMA) / NULLIF(volume_sum15_5DMA, 0) AS volume_sum15_5DMA_diff,
+  (volume_sum15 - volume_sum15_10DMA) / NULLIF(volume_sum15_10DMA, 0) AS volume_sum15_10DMA_diff
+FROM b"""
+
+HOURLY_INDICATORS_SQL = f"""WITH {SESSION_BARS_CTE},
+hourly AS (
+  SELECT symbol, date, hour(ts) AS hour, max(h) AS h, min(l) AS l, arg_max(c, t) AS c FROM session
+  GROUP BY symbol, date, hour(ts)
+),
+a AS (
+  SELECT *, c / NULLIF(lag(c) OVER w, 0) - 1 AS pc, (h - l) / NULLIF(c, 0) AS rng,
+    coalesce(c - lag(c) OVER w, 0) AS d, 100 * (c / NULLIF(lag(c, 8) OVER w, 0) - 1) AS roc8H,
+    row_number() OVER w AS rn
+  FROM hourly WINDOW w AS (PARTITION BY symbol ORDER BY date, hour)
+),
+b AS (
+  SELECT *, abs(pc) AS apc,
+    CASE WHEN count(rng) OVER w8 = 8 THEN avg(rng) OVER w8 END AS rng8,
+    CASE WHEN count(rng) OVER w40 = 40 THEN stddev_samp(rng) OVER w40 END AS rngsd40,
+    CASE WHEN rn >= 16 THEN avg(greatest(d, 0)) OVER w16 END AS up,
+    CASE WHEN rn >= 16 THEN avg(greatest(-d, 0)) OVER w16 END AS down
+  FROM a WINDOW w8 AS (PARTITION BY symbol ORDER BY date, hour ROWS BETWEEN 7 PRECEDING AND CURRENT ROW),
+    w16 AS (PARTITION BY symbol ORDER BY date, hour ROWS BETWEEN 15 PRECEDING AND CURRENT ROW),
+    w40 AS (PARTITION BY symbol ORDER BY date, hour ROWS BETWEEN 39 PRECEDING AND CURRENT ROW)
+),
+c AS (
+  SELECT *, CASE WHEN count(apc) OVER w8 = 8 THEN avg(apc) OVER w8 END AS rv8,
+    CASE WHEN count(apc) OVER w40 = 40 THEN stddev_samp(apc) OVER w40 END AS rvsd40
+  FROM b WINDOW w8 AS (PARTITION BY symbol ORDER BY date, hour ROWS BETWEEN 7 PRECEDING AND CURRENT ROW),
+    w40 AS (PARTITION BY symbol ORDER BY date, hour ROWS BETWEEN 39 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date, hour, pc AS price_change_H, rng AS price_range_H,
+  rng8 AS price_range_8MA, (rng - rng8) / NULLIF(rng8, 0) AS price_range_8MA_diff,
+  rv8 AS return_vol_8H, (apc - rv8) / NULLIF(rv8, 0) AS return_vol_8H_diff,
+  rvsd40 AS ret_vol_stddev40H, (pc - rvsd40) / NULLIF(rvsd40, 0) AS ret_vol_stddev40H_diff,
+  rngsd40 AS range_vol_stddev40H, (rng - rngsd40) / NULLIF(rngsd40, 0) AS range_vol_stddev40H_diff,
+  100 * up / NULLIF(up + down, 0) AS rsiH, roc8H
+FROM c"""
+
+ROLLING_SLOPE_SQL = f"""WITH {DAILY_CTE},
+a AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn FROM daily)
+SELECT symbol, date,
+  CASE WHEN rn > 7 THEN regr_slope(c, rn) OVER w7 END AS close_slope_7,
+  CASE WHEN rn > 14 THEN regr_slope(c, rn) OVER w14 END AS close_slope_14,
+  CASE WHEN rn > 7 THEN regr_slope(v, rn) OVER w7 END AS volume_slope_7,
+  CASE WHEN rn > 14 THEN regr_slope(v, rn) OVER w14 END AS volume_slope_14
+FROM a WINDOW w7 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+  w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)"""
+
+GARMAN_KLASS_VOLATILITY_SQL = f"""WITH {DAILY_CTE},
+a AS (
+  SELECT symbol, date, 0.5 * ln(h / l) ^ 2 - (2 * ln(2) - 1) * ln(c / o) ^ 2 AS g,
+    row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn
+  FROM daily
+),
+b AS (
+  SELECT symbol, date,
+    CASE WHEN rn >= 20 THEN 252 * avg(g) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS m20,
+    252 * avg(g) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mall
+  FROM a
+)
+SELECT symbol, date, CASE WHEN m20 >= 0 THEN sqrt(m20) END AS gk_20, CASE WHEN mall >= 0 THEN sqrt(mall) END AS gk_all
+FROM b"""
+
+RECENT_MAX_POSITION_SQL = f"""WITH {DAILY_CTE},
+a AS (SELECT symbol, date, h, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn FROM daily)
+SELECT symbol, date, CASE WHEN rn >= 30 THEN max(h) OVER w END AS max_30,
+  CAST(CASE WHEN rn >= 30 THEN rn - arg_min(rn, (-h, rn)) OVER w END AS INTEGER) AS bars_since_max
+FROM a WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+RELATIVE_VOLATILITY_SQL = f"""WITH {DAILY_CTE},
+a AS (
+  SELECT symbol, date, (h - l) / NULLIF(c, 0) AS range_vol,
+    c / NULLIF(lag(c, 1) OVER w, 0) - 1 AS r1, c / NULLIF(lag(c, 3) OVER w, 0) - 1 AS r3,
+    c / NULLIF(lag(c, 5) OVER w, 0) - 1 AS r5
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+b AS (
+  SELECT *, count(*) OVER d145 AS n_days, count(*) OVER r70 AS n70, count(*) OVER r50 AS n50,
+    stddev_pop(r1) OVER d145 AS d1, stddev_pop(r3) OVER d145 AS d3, stddev_pop(r5) OVER d145 AS d5,
+    stddev_pop(r1) OVER r70 AS a1, stddev_pop(r3) OVER r70 AS a3, stddev_pop(r5) OVER r70 AS a5,
+    stddev_pop(r1) OVER r50 AS b1, stddev_pop(r3) OVER r50 AS b3, stddev_pop(r5) OVER r50 AS b5,
+    avg(range_vol) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS m5,
+    avg(range_vol) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS m10,
+    avg(range_vol) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 24 PRECEDING AND CURRENT ROW) AS m25
+  FROM a WINDOW d145 AS (PARTITION BY symbol ORDER BY date RANGE BETWEEN INTERVAL 145 DAY PRECEDING AND CURRENT ROW),
+    r70 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 69 PRECEDING AND CURRENT ROW),
+    r50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date,
+  CASE WHEN n_days < n70 THEN d1 ELSE a1 END AS ret_1_stddev100, CASE WHEN n_days < n70 THEN d3 ELSE a3 END AS ret_3_stddev100,
+  CASE WHEN n_days < n70 THEN d5 ELSE a5 END AS ret_5_stddev100, CASE WHEN n_days < n50 THEN d1 ELSE b1 END AS ret_1_stddev50,
+  CASE WHEN n_days < n50 THEN d3 ELSE b3 END AS ret_3_stddev50, CASE WHEN n_days < n50 THEN d5 ELSE b5 END AS ret_5_stddev50,
+  range_vol, m5 AS range_vol_5MA, m10 AS range_vol_10MA, m25 AS range_vol_25MA
+FROM b"""
+
+SPOT_LOOKUP_SQL = f"""WITH {DAILY_CTE},
+hourly AS (SELECT symbol, date, hour(ts) AS hour, arg_min(o, t) AS hour_open FROM session GROUP BY 1, 2, 3)
+SELECT h.symbol, h.date, h.hour, h.hour_open, d.c AS day_close FROM hourly h LEFT JOIN daily d USING (symbol, date)"""
