@@ -33,6 +33,14 @@ CASES = [
     ("trailing_pcr", options.trailing_pcr, options.TRAILING_PCR_SQL, ["underlying", "date", "hour"]),
     ("option_snapshot_backfill", options.option_snapshot_backfill, options.OPTION_SNAPSHOTS_SQL,
      ["underlying", "date", "hour", "ticker"]),
+    ("pcr_history", options.pcr_history, options.PCR_HISTORY_SQL, ["underlying", "date", "hour"]),
+    ("option_ticker_decode", options.option_ticker_decode, options.OPTION_TICKER_DECODE_SQL, ["ticker", "date"]),
+    ("chain_ingest", options.chain_ingest, options.CHAIN_INGEST_SQL, ["underlying", "ticker", "snapshot_at"]),
+    ("live_pcr_snapshot", options.live_pcr_snapshot, options.LIVE_PCR_SNAPSHOT_SQL, ["underlying", "date", "hour"]),
+    ("bar_page_rejects", ingest.bar_page_rejects, ingest.BAR_PAGE_REJECTS_SQL, ["page_id"]),
+    ("bar_page_ingest", ingest.bar_page_ingest, ingest.BAR_PAGE_INGEST_SQL, ["symbol", "t"]),
+    ("feature_importance_rank", research.feature_importance_rank, research.FEATURE_IMPORTANCE_RANK_SQL,
+     ["strategy", "feature"]),
     ("vendor_pcr_series", options.vendor_pcr_series, options.VENDOR_PCR_SERIES_SQL, ["symbol", "date"]),
     ("run_rank_ensemble", research.run_rank_ensemble, research.RUN_RANK_ENSEMBLE_SQL, ["run_id"]),
 ]

@@ -180,3 +180,72 @@ WHERE try_strptime(substr(x, 1, 10), '%Y-%m-%d') IS NOT NULL
   AND isodow(CAST(try_strptime(substr(x, 1, 10), '%Y-%m-%d') AS DATE)) <= 5
   AND CAST(try_strptime(substr(x, 1, 10), '%Y-%m-%d') AS DATE) NOT IN (SELECT date FROM holidays)
 GROUP BY 1, 2"""
+
+SIDE_SQL = "CASE substr(ticker, length(ticker) - 8, 1) WHEN 'C' THEN 'call' WHEN 'P' THEN 'put' END"
+EXPIRY_SQL = "CAST(try_strptime(substr(ticker, length(ticker) - 14, 6), '%y%m%d') AS DATE)"
+
+PCR_HISTORY_SQL = f"""WITH {OPTION_ROWS_CTE},
+hours AS (SELECT unnest(generate_series(10, 15)) AS snap_hour),
+traded AS (
+  SELECT underlying, ticker, date, hour, v FROM option_rows
+  WHERE hour BETWEEN 9 AND 15 AND date NOT IN (SELECT date FROM holidays)
+),
+snaps AS (
+  SELECT t.underlying, t.date, s.snap_hour AS hour, t.ticker, sum(t.v) AS volume
+  FROM traded t JOIN hours s ON t.hour <= s.snap_hour GROUP BY t.underlying, t.date, s.snap_hour, t.ticker
+),
+active AS (SELECT *, {SIDE_SQL} AS side FROM snaps WHERE {EXPIRY_SQL} > date AND volume > 0),
+hourly AS (
+  SELECT underlying, date, hour, sum(volume) FILTER (WHERE side = 'call') AS call_volume_H,
+    sum(volume) FILTER (WHERE side = 'put') AS put_volume_H, sum(volume) AS total_volume_H
+  FROM active GROUP BY 1, 2, 3
+),
+daily AS (
+  SELECT *, put_volume_H / NULLIF(call_volume_H, 0) AS PCR_H,
+    sum(call_volume_H) OVER d AS call_volume_D, sum(put_volume_H) OVER d AS put_volume_D,
+    sum(total_volume_H) OVER d AS total_volume_D
+  FROM hourly WINDOW d AS (PARTITION BY underlying, date ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+r AS (SELECT *, put_volume_D / NULLIF(call_volume_D, 0) AS PCR_D FROM daily)
+SELECT underlying, date, hour, call_volume_H, put_volume_H, total_volume_H, PCR_H, call_volume_D, put_volume_D,
+  total_volume_D, PCR_D, PCR_H - PCR_D AS PCR_HD_diff,
+  PCR_H / NULLIF(lag(PCR_H) OVER w, 0) - 1 AS PCR_H_change,
+  CASE WHEN count(PCR_H) OVER w10 = 10 THEN avg(PCR_H) OVER w10 END AS PCR_H_10MA,
+  PCR_D / NULLIF(lag(PCR_D) OVER w, 0) - 1 AS PCR_D_change,
+  CASE WHEN count(PCR_D) OVER w10 = 10 THEN avg(PCR_D) OVER w10 END AS PCR_D_10MA
+FROM r WINDOW w AS (PARTITION BY underlying ORDER BY date, hour),
+  w10 AS (PARTITION BY underlying ORDER BY date, hour ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+OPTION_TICKER_DECODE_SQL = f"""WITH {OPTION_ROWS_CTE},
+k AS (SELECT DISTINCT ticker, date FROM option_rows),
+m AS (SELECT *, regexp_matches(ticker, '^O:(.*)(\\d{{6}})([CP])(\\d{{8}})$') AS ok FROM k)
+SELECT ticker, date,
+  CASE WHEN ok THEN substr(ticker, 3, length(ticker) - 17) END AS root,
+  CASE WHEN ok THEN {EXPIRY_SQL} END AS expiry,
+  CASE WHEN ok THEN {SIDE_SQL} END AS option_type,
+  CASE WHEN ok THEN CAST(right(ticker, 8) AS BIGINT) / 1000.0 END AS strike,
+  CASE WHEN ok THEN CAST(date_diff('day', date, {EXPIRY_SQL}) AS INTEGER) END AS days_to_expiry
+FROM m"""
+
+CHAIN_INGEST_SQL = """WITH rows AS (
+  SELECT page_id, underlying, requested_at AS snapshot_at, unnest(results) AS r FROM chain_pages WHERE status = 'OK'
+),
+flat AS (
+  SELECT page_id, underlying, snapshot_at, r.details.ticker AS ticker, r.details.contract_type AS option_type,
+    CAST(try_strptime(r.details.expiration_date, '%Y-%m-%d') AS DATE) AS expiration, r.details.strike_price AS strike,
+    r.day.open AS open, r.day.high AS high, r.day.low AS low, r.day.close AS close, r.day.volume AS volume,
+    r.day.vwap AS vwap, r.open_interest AS open_interest, r.implied_volatility AS implied_volatility
+  FROM rows
+)
+SELECT underlying, snapshot_at, ticker, option_type, expiration, strike, open, high, low, close, volume, vwap,
+  open_interest, implied_volatility
+FROM flat QUALIFY row_number() OVER (PARTITION BY underlying, date_trunc('hour', snapshot_at), ticker ORDER BY page_id) = 1"""
+
+LIVE_PCR_SNAPSHOT_SQL = f"""WITH c AS ({CHAIN_INGEST_SQL}),
+l AS (SELECT *, timezone('America/New_York', snapshot_at) AS ny FROM c)
+SELECT underlying, CAST(ny AS DATE) AS date, hour(ny) AS hour,
+  sum(volume) FILTER (WHERE option_type = 'call') AS call_volume, sum(volume) FILTER (WHERE option_type = 'put') AS put_volume,
+  sum(volume) AS total_volume,
+  sum(volume) FILTER (WHERE option_type = 'put') / NULLIF(sum(volume) FILTER (WHERE option_type = 'call'), 0) AS pcr
+FROM l WHERE expiration > CAST(ny AS DATE) AND volume > 0
+GROUP BY 1, 2, 3"""

@@ -62,3 +62,14 @@ RUN_RANK_ENSEMBLE_SQL = """SELECT strategy, run_id,
    + row_number() OVER (PARTITION BY strategy ORDER BY tp_avg DESC NULLS LAST, run_id)
    + row_number() OVER (PARTITION BY strategy ORDER BY gross_accuracy DESC NULLS LAST, run_id)) / 4.0 AS weighted_rank
 FROM experiments"""
+
+FEATURE_IMPORTANCE_RANK_SQL = f"""WITH ranks AS ({RUN_RANK_ENSEMBLE_SQL}),
+occ AS (
+  SELECT e.strategy, e.run_id, trim(unnest(regexp_extract_all(e.features, '[''"]([^''"]*)[''"]', 1))) AS feature
+  FROM experiments e
+),
+g AS (
+  SELECT o.strategy, o.feature, avg(r.weighted_rank) AS avg_weighted_rank, count(*) AS runs
+  FROM occ o JOIN ranks r USING (run_id) GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY strategy ORDER BY avg_weighted_rank, feature) AS INTEGER) AS position FROM g"""
