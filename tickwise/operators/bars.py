@@ -43,6 +43,32 @@ def session_bars(stock_bars: DataFrame, tz: str = EXCHANGE_TZ, cluster: bool = T
     )
 
 
+def merge_bars(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored clean bars updated with newly landed session bars, per (symbol, t).
+
+    Both sides carry ``fetched_at``; a landed bar is inserted when new and
+    replaces the stored one only when fetched later (same tie rule as
+    ``session_bars``). Only the dates present in ``landed`` are returned, so a
+    dynamic partition overwrite rewrites exactly those dates.
+    """
+    cols = ["symbol", "t", "ts", "date", *BAR_COLUMNS, "fetched_at"]
+    dates = landed.select("date").distinct()
+    both = stored.select(*cols).join(dates, "date", "left_semi").unionByName(landed.select(*cols))
+    winner = F.max(F.struct("fetched_at", "v", "c", "o", "h", "l", "vw", "n")).alias("w")
+    g = both.groupBy("symbol", "t").agg(winner, F.first("ts").alias("ts"), F.first("date").alias("date"))
+    return g.select("symbol", "t", "ts", "date", *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS],
+                    F.col("w.fetched_at").alias("fetched_at"))
+
+
+def session_bar_versions(stock_bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
+    """Session bars of a landing with their fetch time: the winner per (symbol, t) within the landing."""
+    b = with_local_time(stock_bars.select("symbol", "t", *BAR_COLUMNS, "fetched_at"), tz).filter(clock.in_session("ts"))
+    winner = F.max(F.struct("fetched_at", "v", "c", "o", "h", "l", "vw", "n")).alias("w")
+    g = b.groupBy("symbol", "t").agg(winner, F.first("ts").alias("ts"))
+    return g.select("symbol", "t", "ts", F.to_date("ts").alias("date"), *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS],
+                    F.col("w.fetched_at").alias("fetched_at"))
+
+
 def bar_clock(stock_bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Exchange calendar parts of every distinct (symbol, t)."""
     keys = stock_bars.select("symbol", "t").distinct()

@@ -75,7 +75,6 @@ def run_option_snapshot_backfill(spark: SparkSession, base_dir: str, store: str)
     stopped.
     """
     out = option_snapshot_backfill(spark, base_dir, store)
-    out = out.repartition("underlying", "date")
     sinks.write_partitioned(out, store, ["underlying", "date", "hour"])
     return spark.read.parquet(store).count()
 

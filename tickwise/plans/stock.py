@@ -13,6 +13,7 @@ from tickwise.operators import bars as B
 from tickwise.operators import features as FE
 from tickwise.operators import indicators as I
 from tickwise.operators import snapshot as SN
+from tickwise.sources import sinks
 from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
 
@@ -40,6 +41,21 @@ def session_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_session_bars(spark, base_dir)
 
 
+STORED_BARS_DDL = ("symbol STRING, t BIGINT, ts TIMESTAMP_NTZ, o DOUBLE, h DOUBLE, l DOUBLE, c DOUBLE, v DOUBLE, "
+                   "vw DOUBLE, n BIGINT, fetched_at TIMESTAMP, date DATE")
+
+
+def run_session_bar_merge(spark: SparkSession, base_dir: str, store: str) -> None:
+    """Merge the landed stock bars into the stored bar table, rewriting only the dates they touch.
+
+    New (symbol, t) are inserted; a stored bar is replaced when the landed row
+    was fetched later. The store is partitioned by date.
+    """
+    landed = B.session_bar_versions(read_table(spark, base_dir, "stock_bars"))
+    stored = sinks.read_if_exists(spark, store, STORED_BARS_DDL)
+    sinks.write_partitioned(B.merge_bars(stored, landed), store, ["date"])
+
+
 def bar_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.bar_clock(read_table(spark, base_dir, "stock_bars"))
 

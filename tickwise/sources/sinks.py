@@ -11,8 +11,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Overwrite the partitions of ``path`` that ``df`` holds, leaving the others."""
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                      cluster: bool = True) -> None:
+    """Overwrite the partitions of ``path`` that ``df`` holds, leaving the others.
+
+    With ``cluster`` the rows are rebalanced by the partition columns before
+    writing: each output partition is written by few tasks instead of one
+    small file per task, and adaptive execution splits a partition that holds
+    a large share of the rows (a hot key) across several tasks.
+    """
+    if cluster:
+        df = df.hint("rebalance", *partition_by)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
