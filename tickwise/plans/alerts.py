@@ -13,6 +13,7 @@ from tickwise.operators import quality as Q
 from tickwise.operators import routing as RT
 from tickwise.operators.features import relative_volatility
 from tickwise.operators.indicators import garman_klass
+from tickwise.operators.quantiles import exact_quantiles
 from tickwise.operators.universes import members
 from tickwise.plans.options import market_pcr
 from tickwise.plans.stock import load_bars
@@ -112,12 +113,14 @@ def feature_describe(spark: SparkSession, base_dir: str, metrics: tuple[str, ...
     )
     values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x")) for m in metrics])
     long = _describe_long(r, groupings, values)
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    g = long.groupBy("alert_type", "grouping", "group", "metric").agg(
+    keys = ["alert_type", "grouping", "group", "metric"]
+    stats = long.groupBy(*keys).agg(
         F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), q.alias("_q"), F.max("x").alias("max"))
-    return g.select("alert_type", "grouping", "group", "metric", "count", "mean", "std", "min",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    qs = exact_quantiles(long, keys, "x", (0.25, 0.5, 0.75))
+    j = stats.join(qs, keys, "left")
+    return j.select(*keys, "count", "mean", "std", "min", F.col("q_0").alias("p25"), F.col("q_1").alias("p50"),
+                    F.col("q_2").alias("p75"), "max")
 
 
 def _describe_long(r: DataFrame, groupings, values) -> DataFrame:
