@@ -81,13 +81,14 @@ def run_labelled_history(spark: SparkSession, base_dir: str, out: str, date_from
     sinks.write_partitioned(rows, out, ["date"])
 
 
-def alert_feature_rows(spark: SparkSession, base_dir: str, universe: str = "trend") -> DataFrame:
+def alert_feature_rows(spark: SparkSession, base_dir: str, universe: str = "trend",
+                       feats: DataFrame | None = None) -> DataFrame:
     """Feature rows of the universe's alerts, one per (alert_type, symbol, slot).
 
     Alerts are the feature rows passing a threshold screen (the slot alert
     rows are a subset of the feature rows), so no second slot pipeline runs.
     """
-    feats = S.feature_rows(load_session_bars(spark, base_dir))
+    feats = feats if feats is not None else S.feature_rows(load_session_bars(spark, base_dir))
     m = members(read_table(spark, base_dir, "universes")).filter(F.col("universe") == universe).select("symbol")
     return feats.join(m, "symbol", "left_semi").select("*", F.explode("alert_types").alias("alert_type"))
 
@@ -114,13 +115,15 @@ def score_alerts(spark: SparkSession, base_dir: str, model: PipelineModel | None
     mean configured target, so the job runs end to end on stored tables.
     """
     session = load_session_bars(spark, base_dir)
-    rows = alert_feature_rows(spark, base_dir, universe).filter(
+    # Training and scoring read the same feature rows: materialize them once in the checkpoint folder.
+    feats = S.feature_rows(session).checkpoint(eager=True)
+    rows = alert_feature_rows(spark, base_dir, universe, feats).filter(
         F.col("alert_type").isin("cdvol_gainers", "cdvol_losers"))
     config = read_table(spark, base_dir, "model_config")
     if model is None:
         target = config.agg(F.avg("target_value")).first()[0] or 0.0
         labels = A.forward_labels(session).select("symbol", "date", "hour", "minute", "twoH_pct")
-        model = train_classifier(S.feature_rows(session).join(labels, ["symbol", "date", "hour", "minute"])
+        model = train_classifier(feats.join(labels, ["symbol", "date", "hour", "minute"])
                                  .filter(F.col("twoH_pct").isNotNull()), float(target))
     vectors = S.model_inputs(rows, ALERT_KEYS)
     vols = A.slot_alert_inputs(session, B.daily_bars(session)).select(
