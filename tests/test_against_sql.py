@@ -1,4 +1,4 @@
-"""Spark jobs against independent reference SQL in DuckDB, on the small and odd tables."""
+"""Spark jobs against independent SQL statements in DuckDB, on the small and odd tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, key):
+def test_job_matches_sql_statement(spark, data_root, folder, name, job, sql, key):
     base = os.path.join(data_root, folder)
     n = assert_matches(job(spark, base), duck(base), sql, key, rel=1e-7, abs_tol=1e-9)
     assert n >= 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import experiments as E
 from tickwise.sources import history, sinks
-from tickwise.sources.tables import SCHEMAS
+from tickwise.sources.tables import SCHEMAS, read_key_list
 
 
 def experiments(spark):
@@ -67,3 +67,21 @@ def test_dynamic_overwrite_replaces_only_own_partitions(spark, scratch_dir):
     assert got == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 2): 5}
     empty = sinks.read_if_exists(spark, os.path.join(scratch_dir, "none"), "a int")
     assert empty.count() == 0
+
+
+def test_slot_csv_paths_and_key_list(spark, scratch_dir):
+    # Made-up stored files: two slots of one day, and a ticker list whose first data row is skipped.
+    day = os.path.join(scratch_dir, "slots", "2024-06-18")
+    os.makedirs(day)
+    with open(os.path.join(day, "10.csv"), "w") as f:
+        f.write("Unnamed: 0,symbol,price_x\n0,AAA,1.5\n")
+    with open(os.path.join(day, "10-30.csv"), "w") as f:
+        f.write("Unnamed: 0,symbol,price_x\n0,BBB,2.5\n")
+    rows = {r.symbol: r for r in history.read_slot_csv(spark, os.path.join(scratch_dir, "slots")).collect()}
+    assert (rows["AAA"].date, rows["AAA"].hour, rows["AAA"].minute) == (dt.date(2024, 6, 18), 10, 0)
+    assert (rows["BBB"].hour, rows["BBB"].minute, rows["BBB"].price) == (10, 30, "2.5")
+    keys = os.path.join(scratch_dir, "keys.csv")
+    with open(keys, "w") as f:
+        f.write("ticker,name\nSKIP,first\nAAA,a\nBBB,b\n")
+    got = sorted(r.symbol for r in read_key_list(spark, keys, "trend").collect())
+    assert got == ["AAA", "BBB"]

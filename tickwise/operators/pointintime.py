@@ -349,7 +349,7 @@ def legacy_spec(hour: int) -> Spec:
 
     ``_r`` is the row number of the closed daily series; the slope over rows
     r-n+1..r uses the closed forms of sum(r) and the constant n^2 (n^2 - 1) / 12.
-    Slopes, like the reference set, start on row n + 1.
+    As in the legacy set, a slope first appears on row n + 1.
     """
     k = float(abs(9 - hour))
     s = Spec(inputs=("o", "h", "l", "c", "v", "_r", "_ema12", "_ema26", "_signal"))

@@ -124,7 +124,8 @@ def market_pcr(spark: SparkSession, base_dir: str, benchmark: str = BENCHMARK_SY
     return pcr_history(spark, base_dir).filter(F.col("underlying") == benchmark)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables registered as views by name.
+# The same results stated independently in SQL (DuckDB dialect) over the stored tables as views;
+# tests compare the jobs above with these statements.
 OPTION_ROWS_CTE = """
 option_rows AS (
   SELECT DISTINCT underlying, ticker, t, o, h, l, c, v, vw, n,

@@ -49,7 +49,8 @@ def feature_quantiles_approx(spark: SparkSession, base_dir: str, quantiles: tupl
         "symbol", "metric", F.col("e.q").alias("q"), F.col("e.value").alias("value"), "n")
 
 
-# Reference SQL (DuckDB dialect) over the stored tables registered as views by name.
+# The same results stated independently in SQL (DuckDB dialect) over the stored tables as views;
+# tests compare the jobs above with these statements.
 RUN_RANK_ENSEMBLE_SQL = """SELECT strategy, run_id,
   CAST(row_number() OVER (PARTITION BY strategy ORDER BY median_gross_accuracy DESC NULLS LAST, run_id) AS INTEGER)
     AS gross_acc_median_rank,

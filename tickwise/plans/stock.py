@@ -206,8 +206,8 @@ def multi_scale_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.multi_scale_volatility(five, hourly, daily)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables registered as views by
-# name; tests compare the Spark jobs above with these independent statements.
+# The same results stated independently in SQL (DuckDB dialect) over the stored tables as views;
+# tests compare the jobs above with these statements.
 SESSION_BARS_CTE = """
 local_bars AS (
   SELECT *, timezone('America/New_York', to_timestamp(floor(t / 1000)::BIGINT)) AS ts FROM stock_bars

@@ -8,6 +8,7 @@ filter pushdown apply from the first operator.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BAR_VALUES = "o DOUBLE, h DOUBLE, l DOUBLE, c DOUBLE, v DOUBLE, vw DOUBLE, n BIGINT"
@@ -62,3 +63,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
+
+
+def read_key_list(spark: SparkSession, path: str, universe: str) -> DataFrame:
+    """A ticker list stored as CSV: the first column of every row after the first data row.
+
+    Returns (universe, symbol) rows ready for ``operators.universes.members``;
+    the skipped row is identified by its position in the file, never by value.
+    """
+    raw = spark.read.option("header", "true").csv(path)
+    first = raw.columns[0]
+    numbered = raw.select(F.col(f"`{first}`").alias("symbol"), F.monotonically_increasing_id().alias("_pos"))
+    first_row = numbered.select(F.min("_pos")).scalar()
+    return numbered.filter(F.col("_pos") > first_row).select(F.lit(universe).alias("universe"), "symbol")
