@@ -25,6 +25,13 @@ CASES = [
     ("recent_max_position", stock.recent_max_position, stock.RECENT_MAX_POSITION_SQL, ["symbol", "date"]),
     ("relative_volatility", stock.relative_volatility, stock.RELATIVE_VOLATILITY_SQL, ["symbol", "date"]),
     ("spot_lookup", stock.spot_lookup, stock.SPOT_LOOKUP_SQL, ["symbol", "date", "hour"]),
+    ("fill_gaps", stock.fill_gaps, stock.FILL_GAPS_SQL, ["symbol", "start"]),
+    ("expiry_calendar", options.expiry_calendar, options.EXPIRY_CALENDAR_SQL, ["underlying", "date", "rule", "expiry"]),
+    ("moneyness_distance", options.moneyness_distance, options.MONEYNESS_DISTANCE_SQL, ["ticker", "date"]),
+    ("option_volume_dynamics", options.option_volume_dynamics, options.OPTION_VOLUME_DYNAMICS_SQL,
+     ["underlying", "date", "hour"]),
+    ("leaderboard", research.leaderboard, research.LEADERBOARD_SQL, ["strategy"]),
+    ("top_feature_union", research.top_feature_union, research.TOP_FEATURE_UNION_SQL, ["feature"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),

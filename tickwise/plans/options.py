@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise import BENCHMARK_SYMBOL
 from tickwise.operators import options as O
 from tickwise.operators import pcr as P
-from tickwise.plans.stock import load_bars
+from tickwise.plans.stock import DAILY_CTE, load_bars
 from tickwise.sources import sinks
 from tickwise.sources.pages import chain_ingest as parse_chain
 from tickwise.sources.tables import read_table
@@ -249,3 +249,52 @@ SELECT underlying, CAST(ny AS DATE) AS date, hour(ny) AS hour,
   sum(volume) FILTER (WHERE option_type = 'put') / NULLIF(sum(volume) FILTER (WHERE option_type = 'call'), 0) AS pcr
 FROM l WHERE expiration > CAST(ny AS DATE) AND volume > 0
 GROUP BY 1, 2, 3"""
+
+EXPIRY_CALENDAR_SQL = f"""WITH {OPTION_ROWS_CTE},
+p AS (SELECT DISTINCT underlying, date, CAST(isodow(date) - 1 AS INTEGER) AS w FROM option_rows),
+k AS (SELECT *, CAST(unnest(generate_series(0, 21)) AS INTEGER) AS k FROM p),
+r AS (
+  SELECT underlying, date, 'mwf' AS rule, date + k AS expiry FROM k WHERE isodow(date + k) IN (1, 3, 5)
+  UNION ALL SELECT underlying, date, 'index_live', date + k FROM k WHERE k <= 20 AND isodow(date + k) <= 5 AND underlying = 'QIX'
+  UNION ALL SELECT underlying, date, 'stock_live', date + k FROM k
+    WHERE (w = 4 AND k IN (0, 7, 14, 21)) OR (w <> 4 AND k IN ((11 - w) % 7, (11 - w) % 7 + 7, (11 - w) % 7 + 14))
+  UNION ALL SELECT underlying, date, 'three_fridays', date + k FROM k WHERE w = 0 AND k IN (4, 11, 18)
+  UNION ALL SELECT underlying, date, 'two_weeks', date + k FROM k WHERE w = 0 AND k IN (0, 1, 2, 3, 4, 7, 8, 9, 10, 11)
+  UNION ALL SELECT underlying, date, 'index_backfill', date + k FROM k
+    WHERE k IN (0, 1, 2, 3, 4, 7, 8, 9, 10, 11, 12, 13, 14) AND isodow(date + k) <= 5
+  UNION ALL SELECT underlying, date, 'ladder', date + k FROM k WHERE k = (11 - w) % 7 OR k = (11 - w) % 14
+)
+SELECT DISTINCT underlying, date, rule, CAST(expiry AS DATE) AS expiry FROM r"""
+
+MONEYNESS_DISTANCE_SQL = f"""WITH {OPTION_ROWS_CTE}, {DAILY_CTE},
+snap AS (SELECT DISTINCT underlying, ticker, date FROM option_rows),
+spot AS (SELECT symbol AS underlying, date, c AS spot FROM daily)
+SELECT s.underlying, s.ticker, s.date, {SIDE_SQL.replace("ticker", "s.ticker")} AS option_type,
+  CAST(right(s.ticker, 8) AS BIGINT) / 1000.0 AS strike, p.spot,
+  CASE WHEN p.spot IS NULL THEN NULL WHEN {SIDE_SQL.replace("ticker", "s.ticker")} = 'call'
+       THEN CAST(right(s.ticker, 8) AS BIGINT) / 1000.0 < p.spot
+       ELSE CAST(right(s.ticker, 8) AS BIGINT) / 1000.0 > p.spot END AS in_money,
+  abs(CAST(right(s.ticker, 8) AS BIGINT) / 1000.0 - p.spot) AS distance,
+  abs(CAST(right(s.ticker, 8) AS BIGINT) / 1000.0 - p.spot) / NULLIF(p.spot, 0) AS distance_pct
+FROM snap s LEFT JOIN spot p USING (underlying, date)"""
+
+OPTION_VOLUME_DYNAMICS_SQL = f"""WITH h AS ({PCR_HISTORY_SQL}),
+a AS (
+  SELECT *, total_volume_H / NULLIF(lag(total_volume_H) OVER w, 0) - 1 AS tv_change,
+    total_volume_H / NULLIF(lag(total_volume_H, 8) OVER w, 0) - 1 AS tv_change8,
+    CASE WHEN count(total_volume_H) OVER w8 = 8 THEN avg(total_volume_H) OVER w8 END AS tv_8ma,
+    CASE WHEN count(PCR_H_change) OVER w10 = 10 THEN stddev_samp(PCR_H_change) OVER w10 END AS pcr_sd10,
+    PCR_H / NULLIF(lag(PCR_H, 8) OVER w, 0) - 1 AS pcr_h8, PCR_D / NULLIF(lag(PCR_D, 5) OVER w, 0) - 1 AS pcr_d5
+  FROM h WINDOW w AS (PARTITION BY underlying ORDER BY date, hour),
+    w8 AS (PARTITION BY underlying ORDER BY date, hour ROWS BETWEEN 7 PRECEDING AND CURRENT ROW),
+    w10 AS (PARTITION BY underlying ORDER BY date, hour ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+),
+b AS (
+  SELECT *, CASE WHEN count(tv_change) OVER w10 = 10 THEN stddev_samp(tv_change) OVER w10 END AS tv_sd10
+  FROM a WINDOW w10 AS (PARTITION BY underlying ORDER BY date, hour ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+)
+SELECT underlying, date, hour, tv_change AS total_volume_H_change, tv_change8 AS total_volume_H_change8,
+  tv_8ma AS total_volume_H_8MA, total_volume_H / NULLIF(tv_8ma, 0) - 1 AS total_volume_H_8MA_diff,
+  tv_sd10 AS total_volume_change_10std, tv_change / NULLIF(tv_sd10, 0) - 1 AS total_volume_change_10std_diff,
+  pcr_sd10 AS PCR_H_change_10std, pcr_h8 AS PCR_H_change8, pcr_d5 AS PCR_D_change5
+FROM b"""

@@ -74,3 +74,22 @@ g AS (
   FROM occ o JOIN ranks r USING (run_id) GROUP BY 1, 2
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY strategy ORDER BY avg_weighted_rank, feature) AS INTEGER) AS position FROM g"""
+
+LEADERBOARD_SQL = f"""WITH ranks AS ({RUN_RANK_ENSEMBLE_SQL}),
+imp AS ({FEATURE_IMPORTANCE_RANK_SQL}),
+best AS (
+  SELECT e.*, row_number() OVER (PARTITION BY e.strategy ORDER BY r.weighted_rank, e.run_id) AS k
+  FROM experiments e JOIN ranks r USING (run_id)
+),
+stats AS (
+  SELECT strategy, CAST(count(*) AS INTEGER) AS runs, avg(num_features) AS num_features,
+    avg(gross_accuracy) AS gross_accuracy, avg(median_gross_accuracy) AS median_gross_accuracy,
+    avg(median_tp) AS median_tp, avg(tp_avg) AS tp_avg
+  FROM best WHERE k <= 10 GROUP BY strategy
+),
+tops AS (SELECT strategy, list(feature ORDER BY position) AS top_features FROM imp WHERE position <= 25 GROUP BY strategy)
+SELECT s.*, coalesce(t.top_features, []) AS top_features FROM stats s LEFT JOIN tops t USING (strategy)"""
+
+TOP_FEATURE_UNION_SQL = f"""WITH b AS ({LEADERBOARD_SQL})
+SELECT feature, count(DISTINCT strategy) AS strategies FROM (SELECT strategy, unnest(top_features) AS feature FROM b)
+GROUP BY feature"""

@@ -477,3 +477,20 @@ FROM b"""
 SPOT_LOOKUP_SQL = f"""WITH {DAILY_CTE},
 hourly AS (SELECT symbol, date, hour(ts) AS hour, arg_min(o, t) AS hour_open FROM session GROUP BY 1, 2, 3)
 SELECT h.symbol, h.date, h.hour, h.hour_open, d.c AS day_close FROM hourly h LEFT JOIN daily d USING (symbol, date)"""
+
+FILL_GAPS_SQL = f"""WITH {SESSION_BARS_CTE},
+span AS (SELECT symbol, min(date) AS d0, max(date) AS d1 FROM session GROUP BY symbol),
+days AS (
+  SELECT symbol, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS date FROM span
+),
+grid AS (
+  SELECT symbol, date, CAST(date AS TIMESTAMP) + to_minutes(CAST(570 + 30 * unnest(generate_series(0, 12)) AS INTEGER))
+    AS start
+  FROM days WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM holidays)
+),
+g AS (SELECT grid.*, s.c, s.v, s.c IS NULL AS filled FROM grid LEFT JOIN session s ON s.symbol = grid.symbol AND s.ts = grid.start)
+SELECT symbol, date, start,
+  coalesce(last_value(c IGNORE NULLS) OVER fwd, first_value(c IGNORE NULLS) OVER bwd) AS c,
+  coalesce(last_value(v IGNORE NULLS) OVER fwd, first_value(v IGNORE NULLS) OVER bwd) AS v, filled
+FROM g WINDOW fwd AS (PARTITION BY symbol ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+  bwd AS (PARTITION BY symbol ORDER BY start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
