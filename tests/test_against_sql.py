@@ -27,7 +27,8 @@ CASES = [
     ("spot_lookup", stock.spot_lookup, stock.SPOT_LOOKUP_SQL, ["symbol", "date", "hour"]),
     ("fill_gaps", stock.fill_gaps, stock.FILL_GAPS_SQL, ["symbol", "start"]),
     ("expiry_calendar", options.expiry_calendar, options.EXPIRY_CALENDAR_SQL, ["underlying", "date", "rule", "expiry"]),
-    ("moneyness_distance", options.moneyness_distance, options.MONEYNESS_DISTANCE_SQL, ["ticker", "date"]),
+    ("moneyness_distance", options.moneyness_distance, options.MONEYNESS_DISTANCE_SQL,
+     ["underlying", "ticker", "date"]),
     ("option_volume_dynamics", options.option_volume_dynamics, options.OPTION_VOLUME_DYNAMICS_SQL,
      ["underlying", "date", "hour"]),
     ("leaderboard", research.leaderboard, research.LEADERBOARD_SQL, ["strategy"]),
@@ -36,7 +37,8 @@ CASES = [
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),
     ("universe_difference", ingest.universe_difference, ingest.UNIVERSE_DIFFERENCE_SQL, ["direction", "symbol"]),
-    ("option_daily_snapshots", options.option_daily_snapshots, options.OPTION_DAILY_SNAPSHOTS_SQL, ["ticker", "date"]),
+    ("option_daily_snapshots", options.option_daily_snapshots, options.OPTION_DAILY_SNAPSHOTS_SQL,
+     ["underlying", "ticker", "date"]),
     ("trailing_pcr", options.trailing_pcr, options.TRAILING_PCR_SQL, ["underlying", "date", "hour"]),
     ("option_snapshot_backfill", options.option_snapshot_backfill, options.OPTION_SNAPSHOTS_SQL,
      ["underlying", "date", "hour", "ticker"]),
