@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_matches, duck
-from tickwise.plans import ingest, options, research, stock
+from tickwise.plans import alerts, ingest, options, research, stock
 
 CASES = [
     ("session_bars", stock.session_bars, stock.SESSION_BARS_SQL, ["symbol", "t"]),
@@ -33,6 +33,14 @@ CASES = [
      ["underlying", "date", "hour"]),
     ("leaderboard", research.leaderboard, research.LEADERBOARD_SQL, ["strategy"]),
     ("top_feature_union", research.top_feature_union, research.TOP_FEATURE_UNION_SQL, ["feature"]),
+    ("alert_datasets", alerts.alert_datasets, alerts.ALERT_DATASETS_SQL,
+     ["universe", "alert_type", "symbol", "date", "hour", "minute"]),
+    ("strategy_routing", alerts.strategy_routing, alerts.STRATEGY_ROUTING_SQL,
+     ["strategy", "symbol", "date", "hour", "minute"]),
+    ("weekly_target_config", alerts.weekly_target_config, alerts.WEEKLY_TARGET_CONFIG_SQL,
+     ["strategy", "symbol", "date", "hour", "minute"]),
+    ("latest_prediction_batch", alerts.latest_prediction_batch, alerts.LATEST_PREDICTION_BATCH_SQL,
+     ["strategy", "symbol", "date", "hour", "minute"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),

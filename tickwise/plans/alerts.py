@@ -16,7 +16,7 @@ from tickwise.operators.indicators import garman_klass
 from tickwise.operators.quantiles import exact_quantiles
 from tickwise.operators.universes import members
 from tickwise.plans.options import market_pcr
-from tickwise.plans.stock import load_bars
+from tickwise.plans.stock import SESSION_BARS_CTE, load_bars
 from tickwise.sources import sinks
 from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
@@ -164,3 +164,72 @@ def run_validation(spark: SparkSession, base_dir: str, out: str) -> dict[str, in
     if result["FAIL"] > 0:
         raise ValidationFailed(f"{result['FAIL']} alert prices failed validation ({result['PASS']} passed)")
     return result
+
+
+# The same results stated independently in SQL (DuckDB dialect) over the stored tables as views;
+# tests compare the jobs above with these statements.
+ALERT_DATASETS_SQL = f"""WITH {SESSION_BARS_CTE},
+bars AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY t) AS k,
+    CASE WHEN count(v) OVER w14 = 14 THEN avg(v) OVER w14 END AS m14,
+    CASE WHEN count(v) OVER w56 = 56 THEN avg(v) OVER w56 END AS m56
+  FROM session
+  WINDOW w14 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+    w56 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 55 PRECEDING AND CURRENT ROW)
+),
+daily AS (
+  SELECT symbol, date, arg_max(c, t) AS c FROM session GROUP BY symbol, date
+),
+carry AS (
+  SELECT symbol, date, lag(c) OVER w AS prev_c,
+    sum(abs(pc)) OVER p4 AS s4, count(pc) OVER p4 AS n4
+  FROM (SELECT *, c / NULLIF(lag(c) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS pc FROM daily)
+  WINDOW w AS (PARTITION BY symbol ORDER BY date), p4 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+),
+slots AS (
+  SELECT symbol, date, m, CAST(date AS TIMESTAMP) + to_minutes(CAST(m AS INTEGER)) AS slot_ts
+  FROM (SELECT DISTINCT symbol, date, unnest(generate_series(600, 930, 30)) AS m FROM session)
+),
+state AS (
+  SELECT s.*, b.c AS alert_price, b.k, b.m14, b.m56
+  FROM slots s ASOF JOIN bars b ON s.symbol = b.symbol AND s.date = b.date AND s.slot_ts - INTERVAL 30 MINUTE >= b.ts
+),
+hist AS (
+  SELECT st.*, coalesce(a.k, 0) - coalesce(z.k, 0) AS history_bars
+  FROM state st
+  ASOF LEFT JOIN bars a ON st.symbol = a.symbol AND st.slot_ts - INTERVAL 30 MINUTE >= a.ts
+  ASOF LEFT JOIN bars z ON st.symbol = z.symbol AND st.slot_ts - INTERVAL 112 DAY > z.ts
+),
+scored AS (
+  SELECT h.*, h.alert_price / NULLIF(c.prev_c, 0) - 1 AS pc, c.s4, c.n4 FROM hist h JOIN carry c USING (symbol, date)
+),
+screens AS (
+  SELECT *, round_even(round_even(pc, 6) / NULLIF(round_even(CASE WHEN n4 = 4 AND pc IS NOT NULL
+      THEN (s4 + abs(pc)) / 5 END, 6), 0), 3) AS cd_vol,
+    m14 / NULLIF(m56, 0) - 1 AS volume_14_56MA_diff
+  FROM scored WHERE history_bars >= 100
+),
+typed AS (
+  SELECT *, unnest(list_filter([CASE WHEN cd_vol > 0.36 THEN 'cdvol_gainers' END,
+    CASE WHEN cd_vol < -0.21 THEN 'cdvol_losers' END,
+    CASE WHEN volume_14_56MA_diff > 0.078 THEN 'volume_diff' END], lambda x: x IS NOT NULL)) AS alert_type
+  FROM screens
+),
+members AS (SELECT DISTINCT universe, upper(trim(symbol)) AS symbol FROM universes)
+SELECT m.universe, t.alert_type, t.symbol, t.date, CAST(t.m // 60 AS INTEGER) AS hour, CAST(t.m % 60 AS INTEGER) AS minute,
+  t.alert_price, t.cd_vol, t.volume_14_56MA_diff
+FROM typed t JOIN members m USING (symbol)"""
+
+STRATEGY_ROUTING_SQL = f"""WITH a AS ({ALERT_DATASETS_SQL})
+SELECT s.strategy, a.symbol, a.date, a.hour, a.minute, a.alert_type, s.side, s.horizon, a.alert_price
+FROM a JOIN strategies s ON s.alert_type = a.alert_type AND s.enabled WHERE a.universe = 'trend'"""
+
+WEEKLY_TARGET_CONFIG_SQL = f"""WITH r AS ({STRATEGY_ROUTING_SQL}),
+cfg AS (SELECT strategy, week, arg_min(target_value, config_id) AS target_value FROM model_config GROUP BY 1, 2)
+SELECT r.strategy, r.symbol, r.date, r.hour, r.minute, CAST(r.date - CAST(isodow(r.date) - 1 AS INTEGER) AS DATE) AS week,
+  cfg.target_value
+FROM r LEFT JOIN cfg ON cfg.strategy = r.strategy AND cfg.week = CAST(r.date - CAST(isodow(r.date) - 1 AS INTEGER) AS DATE)"""
+
+LATEST_PREDICTION_BATCH_SQL = f"""WITH r AS ({STRATEGY_ROUTING_SQL})
+SELECT strategy, symbol, date, hour, minute, alert_price FROM r
+QUALIFY (date, hour, minute) = max((date, hour, minute)) OVER (PARTITION BY strategy)"""
