@@ -41,6 +41,10 @@ CASES = [
      ["strategy", "symbol", "date", "hour", "minute"]),
     ("latest_prediction_batch", alerts.latest_prediction_batch, alerts.LATEST_PREDICTION_BATCH_SQL,
      ["strategy", "symbol", "date", "hour", "minute"]),
+    ("alerts_with_pcr", alerts.alerts_with_pcr, alerts.ALERTS_WITH_PCR_SQL,
+     ["alert_type", "symbol", "date", "hour", "minute"]),
+    ("validate_alerts", alerts.validate_alerts, alerts.VALIDATE_ALERTS_SQL,
+     ["universe", "alert_type", "symbol", "date", "hour"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),

@@ -15,7 +15,8 @@ from tickwise.operators.features import relative_volatility
 from tickwise.operators.indicators import garman_klass
 from tickwise.operators.quantiles import exact_quantiles
 from tickwise.operators.universes import members
-from tickwise.plans.options import market_pcr
+from tickwise.plans.ingest import BAR_PAGE_INGEST_SQL
+from tickwise.plans.options import PCR_HISTORY_SQL, market_pcr
 from tickwise.plans.stock import SESSION_BARS_CTE, load_bars
 from tickwise.sources import sinks
 from tickwise.sources.pages import bar_page_ingest
@@ -233,3 +234,22 @@ FROM r LEFT JOIN cfg ON cfg.strategy = r.strategy AND cfg.week = CAST(r.date - C
 LATEST_PREDICTION_BATCH_SQL = f"""WITH r AS ({STRATEGY_ROUTING_SQL})
 SELECT strategy, symbol, date, hour, minute, alert_price FROM r
 QUALIFY (date, hour, minute) = max((date, hour, minute)) OVER (PARTITION BY strategy)"""
+
+ALERTS_WITH_PCR_SQL = f"""WITH a AS ({ALERT_DATASETS_SQL}),
+p AS ({PCR_HISTORY_SQL}),
+m AS (SELECT * FROM p WHERE underlying = 'QIX'),
+t AS (SELECT * FROM a WHERE universe = 'trend')
+SELECT t.alert_type, t.symbol, t.date, t.hour, t.minute, t.alert_price, t.cd_vol,
+  m.PCR_H, m.PCR_D, m.PCR_HD_diff, m.total_volume_H, m.total_volume_D
+FROM t ASOF LEFT JOIN m ON t.date = m.date AND t.hour > m.hour"""
+
+VALIDATE_ALERTS_SQL = f"""WITH a AS ({ALERT_DATASETS_SQL}),
+five AS ({BAR_PAGE_INGEST_SQL}),
+j AS (
+  SELECT a.universe, a.alert_type, a.symbol, a.date, a.hour, a.alert_price, f.o AS validation_price
+  FROM a LEFT JOIN five f ON f.symbol = a.symbol AND f.ts = CAST(a.date AS TIMESTAMP) + to_hours(a.hour)
+  WHERE a.minute = 0
+)
+SELECT *, abs(validation_price - alert_price) / NULLIF(alert_price, 0) AS validation_pct,
+  CASE WHEN abs(validation_price - alert_price) / NULLIF(alert_price, 0) < 0.01 THEN 'PASS' ELSE 'FAIL' END AS validation
+FROM j"""
