@@ -45,6 +45,12 @@ CASES = [
      ["alert_type", "symbol", "date", "hour", "minute"]),
     ("validate_alerts", alerts.validate_alerts, alerts.VALIDATE_ALERTS_SQL,
      ["universe", "alert_type", "symbol", "date", "hour"]),
+    ("benchmark_relative_features", stock.benchmark_relative_features, stock.BENCHMARK_RELATIVE_FEATURES_SQL,
+     ["symbol", "date"]),
+    ("legacy_index_features", stock.legacy_index_features, stock.LEGACY_INDEX_FEATURES_SQL, ["symbol", "date"]),
+    ("bar_clock", stock.bar_clock, stock.BAR_CLOCK_SQL, ["symbol", "t"]),
+    ("pcr_reconciliation", options.pcr_reconciliation, options.PCR_RECONCILIATION_SQL, ["symbol", "date"]),
+    ("snapshot_gaps", options.snapshot_gaps, options.SNAPSHOT_GAPS_SQL, ["underlying", "date"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),
@@ -73,3 +79,16 @@ def test_job_matches_sql_statement(spark, data_root, folder, name, job, sql, key
     base = os.path.join(data_root, folder)
     n = assert_matches(job(spark, base), duck(base), sql, key, rel=1e-7, abs_tol=1e-9)
     assert n >= 0
+
+
+SIGNAL_CASES = [
+    ("feature_scaling", stock.FEATURE_SCALING_SQL, ["symbol", "t"]),
+    ("seasonal_decomposition", stock.SEASONAL_DECOMPOSITION_SQL, ["symbol", "t"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", SIGNAL_CASES, ids=[c[0] for c in SIGNAL_CASES])
+def test_signal_jobs_match_sql_statement(spark, data_root, name, sql, key):
+    from tickwise.plans import signals
+    base = os.path.join(data_root, "sf0.01")
+    assert_matches(getattr(signals, name)(spark, base), duck(base), sql, key, rel=1e-7, abs_tol=1e-7)

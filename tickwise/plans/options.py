@@ -298,3 +298,19 @@ SELECT underlying, date, hour, tv_change AS total_volume_H_change, tv_change8 AS
   tv_sd10 AS total_volume_change_10std, tv_change / NULLIF(tv_sd10, 0) - 1 AS total_volume_change_10std_diff,
   pcr_sd10 AS PCR_H_change_10std, pcr_h8 AS PCR_H_change8, pcr_d5 AS PCR_D_change5
 FROM b"""
+
+PCR_RECONCILIATION_SQL = f"""WITH vendor AS ({VENDOR_PCR_SERIES_SQL}),
+snap AS ({OPTION_DAILY_SNAPSHOTS_SQL}),
+comp AS (
+  SELECT underlying AS symbol, date,
+    sum(volume) FILTER (WHERE option_type = 'put') / NULLIF(sum(volume) FILTER (WHERE option_type = 'call'), 0) AS computed_pcr
+  FROM snap GROUP BY 1, 2
+)
+SELECT coalesce(v.symbol, c.symbol) AS symbol, coalesce(v.date, c.date) AS date, v.pcr AS vendor_pcr, c.computed_pcr,
+  abs(c.computed_pcr - v.pcr) AS abs_diff,
+  CASE WHEN v.symbol IS NOT NULL AND c.symbol IS NOT NULL THEN 'both' WHEN v.symbol IS NOT NULL THEN 'vendor_only'
+       ELSE 'computed_only' END AS status
+FROM vendor v FULL OUTER JOIN comp c ON v.symbol = c.symbol AND v.date = c.date"""
+
+SNAPSHOT_GAPS_SQL = f"""WITH {OPTION_ROWS_CTE}
+SELECT DISTINCT underlying, date FROM option_rows WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM holidays)"""

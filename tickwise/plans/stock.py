@@ -494,3 +494,55 @@ SELECT symbol, date, start,
   coalesce(last_value(v IGNORE NULLS) OVER fwd, first_value(v IGNORE NULLS) OVER bwd) AS v, filled
 FROM g WINDOW fwd AS (PARTITION BY symbol ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
   bwd AS (PARTITION BY symbol ORDER BY start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
+
+BENCHMARK_RELATIVE_FEATURES_SQL = f"""WITH {DAILY_CTE},
+own AS (
+  SELECT symbol, date, c / NULLIF(lag(c) OVER w, 0) - 1 AS pc, c / NULLIF(lag(c, 5) OVER w, 0) - 1 AS p5,
+    c / NULLIF(lag(c, 20) OVER w, 0) - 1 AS p20, (h - l) / NULLIF(c, 0) AS rng
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+b AS (SELECT date, pc AS b_pc, p5 AS IDX_5d, p20 AS IDX_20d, rng AS IDX_range_vol FROM own WHERE symbol = 'QIX')
+SELECT o.symbol, o.date, b.IDX_5d, b.IDX_20d, b.IDX_range_vol,
+  (abs(o.pc) - abs(b.b_pc)) / NULLIF(abs(o.pc), 0) AS IDX_diff_D,
+  (o.p5 - b.IDX_5d) / NULLIF(o.p5, 0) AS IDX_5d_diff, (o.p20 - b.IDX_20d) / NULLIF(o.p20, 0) AS IDX_20d_diff
+FROM own o LEFT JOIN b USING (date)"""
+
+LEGACY_INDEX_FEATURES_SQL = f"""WITH {DAILY_CTE},
+b AS (
+  SELECT date, c / NULLIF(lag(c) OVER w, 0) - 1 AS IDX_1D, c / NULLIF(lag(c, 3) OVER w, 0) - 1 AS IDX_3D,
+    c / NULLIF(lag(c, 5) OVER w, 0) - 1 AS IDX_5D
+  FROM daily WHERE symbol = 'QIX' WINDOW w AS (ORDER BY date)
+),
+o AS (SELECT symbol, date, 100 * (c / NULLIF(lag(c) OVER (PARTITION BY symbol ORDER BY date), 0) - 1) AS close_diff FROM daily)
+SELECT o.symbol, o.date, o.close_diff, b.IDX_1D, b.IDX_3D, b.IDX_5D,
+  (o.close_diff / 100 - b.IDX_1D) / NULLIF(b.IDX_1D, 0) AS IDX_diff,
+  (o.close_diff / 100 - b.IDX_3D) / NULLIF(b.IDX_3D, 0) AS IDX_diff3,
+  (o.close_diff / 100 - b.IDX_5D) / NULLIF(b.IDX_5D, 0) AS IDX_diff5
+FROM o LEFT JOIN b USING (date)"""
+
+BAR_CLOCK_SQL = """WITH k AS (SELECT DISTINCT symbol, t FROM stock_bars),
+l AS (SELECT *, timezone('America/New_York', to_timestamp(floor(t / 1000)::BIGINT)) AS ts FROM k)
+SELECT symbol, t, ts, CAST(ts AS DATE) AS date, year(ts) AS year, month(ts) AS month, day(ts) AS day, hour(ts) AS hour,
+  minute(ts) AS minute, isodow(ts) - 1 AS day_of_week, CASE WHEN minute(ts) < 30 THEN 0 ELSE 30 END AS slot_minute,
+  hour(ts) * 60 + minute(ts) BETWEEN 570 AND 959 AS in_session
+FROM l"""
+
+FEATURE_SCALING_SQL = f"""WITH {SESSION_BARS_CTE},
+a AS (SELECT symbol, t, c, v, (h - l) / NULLIF(c, 0) AS r FROM session)
+SELECT symbol, t,
+  CASE WHEN max(t) OVER s = min(t) OVER s THEN 0.0 ELSE (t - min(t) OVER s) / (max(t) OVER s - min(t) OVER s) END AS elapsed,
+  (c - avg(c) OVER s) / NULLIF(stddev_pop(c) OVER s, 0) AS c_z, (v - avg(v) OVER s) / NULLIF(stddev_pop(v) OVER s, 0) AS v_z,
+  (r - avg(r) OVER s) / NULLIF(stddev_pop(r) OVER s, 0) AS range_z
+FROM a WINDOW s AS (PARTITION BY symbol)"""
+
+SEASONAL_DECOMPOSITION_SQL = f"""WITH {SESSION_BARS_CTE},
+a AS (
+  SELECT symbol, t, v, row_number() OVER (PARTITION BY symbol ORDER BY t) - 1 AS i,
+    CASE WHEN count(v) OVER c13 = 13 THEN avg(v) OVER c13 END AS trend
+  FROM session WINDOW c13 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)
+),
+ph AS (SELECT symbol, i % 13 AS phase, avg(v - trend) AS pm FROM a GROUP BY 1, 2),
+sea AS (SELECT symbol, phase, pm - avg(pm) OVER (PARTITION BY symbol) AS seasonal FROM ph)
+SELECT a.symbol, a.t, a.v, a.trend, s.seasonal, a.v - a.trend - s.seasonal AS resid,
+  a.trend / NULLIF(lag(a.trend) OVER (PARTITION BY a.symbol ORDER BY a.t), 0) - 1 AS trend_change
+FROM a LEFT JOIN sea s ON s.symbol = a.symbol AND s.phase = a.i % 13"""
