@@ -15,7 +15,6 @@ from tickwise.operators import alerts as A
 from tickwise.operators import routing as RT
 from tickwise.operators import snapshot as S
 from tickwise.operators import bars as B
-from tickwise.operators.bars import slot_states
 from tickwise.operators.universes import members
 from tickwise.plans.stock import load_bars, load_session_bars
 from tickwise.sources import sinks
@@ -27,8 +26,14 @@ ALERT_KEYS = ["alert_type", "symbol", "date", "hour", "minute"]
 
 
 def latest_slot(session: DataFrame):
-    """Scalar subquery: the latest decision slot any bar has reached."""
-    return slot_states(session).select(F.max("slot_ts")).scalar()
+    """Scalar subquery: the latest decision slot any bar has reached.
+
+    The latest bar start plus 30 minutes, capped at the day's last slot
+    (15:30), found with one aggregate over the session bars.
+    """
+    last = F.max("ts")
+    cap = clock.at_minute(F.to_date(last), clock.LAST_SLOT_MINUTE)
+    return session.select(F.least(last + F.expr("INTERVAL 30 MINUTES"), cap)).scalar()
 
 
 def feature_snapshot(spark: SparkSession, base_dir: str, slot: str | None = None, lookback_weeks: int = 16,
