@@ -51,6 +51,10 @@ CASES = [
     ("bar_clock", stock.bar_clock, stock.BAR_CLOCK_SQL, ["symbol", "t"]),
     ("pcr_reconciliation", options.pcr_reconciliation, options.PCR_RECONCILIATION_SQL, ["symbol", "date"]),
     ("snapshot_gaps", options.snapshot_gaps, options.SNAPSHOT_GAPS_SQL, ["underlying", "date"]),
+    ("partial_day_bars", stock.partial_day_bars, stock.PARTIAL_DAY_BARS_SQL, ["symbol", "date"]),
+    ("volume_pace", stock.volume_pace, stock.VOLUME_PACE_SQL, ["symbol", "date"]),
+    ("move_screens", stock.move_screens, stock.MOVE_SCREENS_SQL, ["screen", "symbol", "date", "hour"]),
+    ("top_movers_per_slot", stock.top_movers_per_slot, stock.TOP_MOVERS_PER_SLOT_SQL, ["date", "hour", "list", "rank"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),

@@ -546,3 +546,69 @@ sea AS (SELECT symbol, phase, pm - avg(pm) OVER (PARTITION BY symbol) AS seasona
 SELECT a.symbol, a.t, a.v, a.trend, s.seasonal, a.v - a.trend - s.seasonal AS resid,
   a.trend / NULLIF(lag(a.trend) OVER (PARTITION BY a.symbol ORDER BY a.t), 0) - 1 AS trend_change
 FROM a LEFT JOIN sea s ON s.symbol = a.symbol AND s.phase = a.i % 13"""
+
+PARTIAL_ROWS_CTE = f"""{DAILY_CTE},
+hourly AS (
+  SELECT symbol, date, hour(ts) AS hour, arg_min(o, t) AS o, max(h) AS h, min(l) AS l, arg_max(c, t) AS c, sum(v) AS v
+  FROM session GROUP BY 1, 2, 3
+),
+hours AS (SELECT unnest(generate_series(10, 15)) AS at_hour),
+cand AS (
+  SELECT hb.*, hs.at_hour, count(*) OVER p AS cnt, max(hb.hour) OVER p AS latest
+  FROM hourly hb JOIN hours hs ON hb.hour < hs.at_hour
+  WINDOW p AS (PARTITION BY hb.symbol, hb.date, hs.at_hour)
+),
+partial AS (
+  SELECT symbol, date, at_hour, arg_min(o, hour) AS o, max(h) AS h, min(l) AS l, arg_max(c, hour) AS c, sum(v) AS v
+  FROM cand WHERE cnt = 1 OR hour < latest GROUP BY 1, 2, 3
+),
+dh AS (
+  SELECT *, lag(c) OVER w AS prev_c, lag(v) OVER w AS prev_v, row_number() OVER w AS row_no
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+rows_at AS (
+  SELECT d.symbol, d.date, hs.at_hour AS hour, coalesce(p.o, d.o) AS o, coalesce(p.h, d.h) AS h,
+    coalesce(p.l, d.l) AS l, coalesce(p.c, d.c) AS c, coalesce(p.v, d.v) AS v, d.prev_c, d.prev_v, d.row_no
+  FROM dh d JOIN hours hs ON TRUE
+  LEFT JOIN partial p ON p.symbol = d.symbol AND p.date = d.date AND p.at_hour = hs.at_hour
+)"""
+
+PARTIAL_DAY_BARS_SQL = f"""WITH {PARTIAL_ROWS_CTE},
+d AS (SELECT max(date) AS d FROM daily),
+series AS (
+  SELECT symbol, date, o, h, l, c, v FROM daily WHERE date < (SELECT d FROM d)
+  UNION ALL SELECT symbol, date, o, h, l, c, v FROM rows_at WHERE date = (SELECT d FROM d) AND hour = 15
+)
+SELECT *, round_even(c / NULLIF(lag(c) OVER (PARTITION BY symbol ORDER BY date), 0) - 1, 4) AS close_diff FROM series"""
+
+VOLUME_PACE_SQL = f"""WITH b AS ({PARTIAL_DAY_BARS_SQL}),
+r AS (SELECT *, lag(v) OVER w AS pv, row_number() OVER w AS rn FROM b WINDOW w AS (PARTITION BY symbol ORDER BY date))
+SELECT symbol, date, 15 AS hour, v, CASE WHEN rn > 2 THEN 7 * v / 6.0 END AS adjusted_volume,
+  CASE WHEN rn > 2 THEN (v / 6.0) / NULLIF(pv / 7.0, 0) - 1 END AS v_diff_pct
+FROM r"""
+
+MOVE_SCREENS_SQL = f"""WITH {PARTIAL_ROWS_CTE},
+t AS (
+  SELECT symbol, date, hour, round_even(c / NULLIF(prev_c, 0) - 1, 4) AS close_diff FROM rows_at
+  WHERE date = (SELECT max(date) FROM daily)
+)
+SELECT 'all_alerts' AS screen, * FROM t
+UNION ALL SELECT 'gt', * FROM t WHERE close_diff > 0.025
+UNION ALL SELECT 'lt', * FROM t WHERE close_diff < -0.025"""
+
+TOP_MOVERS_PER_SLOT_SQL = f"""WITH {PARTIAL_ROWS_CTE},
+m AS (
+  SELECT date, hour, symbol, round_even(c / NULLIF(prev_c, 0) - 1, 4) AS cd, v,
+    CASE WHEN row_no > 2 THEN (v / abs(9 - hour)) / NULLIF(prev_v / 7.0, 0) - 1 END AS vd
+  FROM rows_at
+),
+l AS (
+  SELECT date, hour, 'gainers' AS list, symbol, cd AS value, -cd AS k FROM m WHERE cd IS NOT NULL
+  UNION ALL SELECT date, hour, 'losers', symbol, cd, cd FROM m WHERE cd IS NOT NULL
+  UNION ALL SELECT date, hour, 'most_actives', symbol, v, -v FROM m WHERE v IS NOT NULL
+  UNION ALL SELECT date, hour, 'vdiff_gain', symbol, vd, -vd FROM m WHERE vd IS NOT NULL
+  UNION ALL SELECT date, hour, 'vdiff_loss', symbol, vd, vd FROM m WHERE vd IS NOT NULL
+)
+SELECT date, hour, list, CAST(rank AS INTEGER) AS rank, symbol, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, hour, list ORDER BY k, symbol) AS rank FROM l
+) WHERE rank <= 50"""
