@@ -55,6 +55,11 @@ CASES = [
     ("volume_pace", stock.volume_pace, stock.VOLUME_PACE_SQL, ["symbol", "date"]),
     ("move_screens", stock.move_screens, stock.MOVE_SCREENS_SQL, ["screen", "symbol", "date", "hour"]),
     ("top_movers_per_slot", stock.top_movers_per_slot, stock.TOP_MOVERS_PER_SLOT_SQL, ["date", "hour", "list", "rank"]),
+    ("forward_labels", stock.forward_labels, stock.FORWARD_LABELS_SQL, ["symbol", "date", "hour", "minute"]),
+    ("alert_outcome_summary", alerts.alert_outcome_summary, alerts.ALERT_OUTCOME_SUMMARY_SQL, ["alert_type", "month"]),
+    ("feature_describe", alerts.feature_describe, alerts.FEATURE_DESCRIBE_SQL, ["alert_type", "grouping", "group", "metric"]),
+    ("alert_enrichment", alerts.alert_enrichment, alerts.ALERT_ENRICHMENT_SQL,
+     ["alert_type", "symbol", "date", "hour", "minute"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),

@@ -17,7 +17,8 @@ from tickwise.operators.quantiles import exact_quantiles
 from tickwise.operators.universes import members
 from tickwise.plans.ingest import BAR_PAGE_INGEST_SQL
 from tickwise.plans.options import PCR_HISTORY_SQL, market_pcr
-from tickwise.plans.stock import SESSION_BARS_CTE, load_bars
+from tickwise.plans.stock import (FORWARD_LABELS_SQL, GARMAN_KLASS_VOLATILITY_SQL, RELATIVE_VOLATILITY_SQL,
+                                  SESSION_BARS_CTE, load_bars)
 from tickwise.sources import sinks
 from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
@@ -253,3 +254,44 @@ j AS (
 SELECT *, abs(validation_price - alert_price) / NULLIF(alert_price, 0) AS validation_pct,
   CASE WHEN abs(validation_price - alert_price) / NULLIF(alert_price, 0) < 0.01 THEN 'PASS' ELSE 'FAIL' END AS validation
 FROM j"""
+
+_BACKFILL_LABELLED = f"""a AS ({ALERT_DATASETS_SQL}),
+f AS ({FORWARD_LABELS_SQL}),
+r AS (
+  SELECT a.*, f.twoH_pct, f.one_pct, f.three_pct FROM a LEFT JOIN f USING (symbol, date, hour, minute)
+  WHERE a.universe = 'backfill'
+)"""
+
+ALERT_OUTCOME_SUMMARY_SQL = f"""WITH {_BACKFILL_LABELLED}
+SELECT alert_type, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS alerts, count(twoH_pct) AS labelled,
+  CAST(count(*) FILTER (WHERE CASE WHEN alert_type = 'cdvol_losers' THEN twoH_pct < 0 ELSE twoH_pct > 0 END) AS DOUBLE)
+    / NULLIF(count(twoH_pct), 0) AS hit_rate_2h,
+  avg(twoH_pct) AS mean_twoH_pct, avg(one_pct) AS mean_one_pct, avg(three_pct) AS mean_three_pct
+FROM r GROUP BY 1, 2"""
+
+FEATURE_DESCRIBE_SQL = f"""WITH {_BACKFILL_LABELLED},
+g AS (
+  SELECT alert_type, 'hour' AS grouping, CAST(hour AS VARCHAR) AS grp, cd_vol, twoH_pct, one_pct FROM r
+  UNION ALL SELECT alert_type, 'weekday', CAST(isodow(date) - 1 AS VARCHAR), cd_vol, twoH_pct, one_pct FROM r
+  UNION ALL SELECT alert_type, 'year', CAST(year(date) AS VARCHAR), cd_vol, twoH_pct, one_pct FROM r
+  UNION ALL SELECT alert_type, 'all', 'all', cd_vol, twoH_pct, one_pct FROM r
+),
+long AS (
+  SELECT alert_type, grouping, grp, 'cd_vol' AS metric, cd_vol AS x FROM g
+  UNION ALL SELECT alert_type, grouping, grp, 'twoH_pct', twoH_pct FROM g
+  UNION ALL SELECT alert_type, grouping, grp, 'one_pct', one_pct FROM g
+)
+SELECT alert_type, grouping, grp AS "group", metric, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std,
+  min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM long GROUP BY 1, 2, 3, 4"""
+
+ALERT_ENRICHMENT_SQL = f"""WITH a AS ({ALERT_DATASETS_SQL}),
+rv AS ({RELATIVE_VOLATILITY_SQL}),
+gk AS ({GARMAN_KLASS_VOLATILITY_SQL}),
+ctx AS (
+  SELECT rv.symbol, rv.date, lag(rv.ret_1_stddev50) OVER w AS ret_1_stddev50,
+    lag(rv.range_vol_5MA) OVER w AS range_vol_5MA, lag(gk.gk_20) OVER w AS gk_20
+  FROM rv JOIN gk USING (symbol, date) WINDOW w AS (PARTITION BY rv.symbol ORDER BY rv.date)
+)
+SELECT a.alert_type, a.symbol, a.date, a.hour, a.minute, a.cd_vol, ctx.ret_1_stddev50, ctx.range_vol_5MA, ctx.gk_20
+FROM a LEFT JOIN ctx USING (symbol, date) WHERE a.universe = 'backfill'"""

@@ -612,3 +612,47 @@ l AS (
 SELECT date, hour, list, CAST(rank AS INTEGER) AS rank, symbol, value FROM (
   SELECT *, row_number() OVER (PARTITION BY date, hour, list ORDER BY k, symbol) AS rank FROM l
 ) WHERE rank <= 50"""
+
+FORWARD_LABELS_SQL = f"""WITH {SESSION_BARS_CTE},
+bars AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY t) AS k FROM session),
+fwd AS (
+  SELECT symbol, k, lead(o) OVER w AS o1,
+    max(h) OVER (w ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING) AS h4, min(l) OVER (w ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING) AS l4,
+    last_value(c) OVER (w ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING) AS c4,
+    count(*) OVER (w ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING) AS n4,
+    max(h) OVER (w ROWS BETWEEN 1 FOLLOWING AND 8 FOLLOWING) AS h8, min(l) OVER (w ROWS BETWEEN 1 FOLLOWING AND 8 FOLLOWING) AS l8,
+    last_value(c) OVER (w ROWS BETWEEN 1 FOLLOWING AND 8 FOLLOWING) AS c8,
+    max(h) OVER (d ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS rh,
+    min(l) OVER (d ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS rl,
+    last_value(c) OVER (d ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS rc
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY t), d AS (PARTITION BY symbol, date ORDER BY t)
+),
+daily AS (
+  SELECT symbol, date, max(h) AS h, min(l) AS l, arg_max(c, t) AS c,
+    (date_diff('day', DATE '1970-01-05', date) // 7) * 5 + least(isodow(date) - 1, 5) AS wdn
+  FROM session GROUP BY symbol, date
+),
+dfw AS (
+  SELECT symbol, date,
+    max(h) OVER (x RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS h1, min(l) OVER (x RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS l1,
+    last_value(c) OVER (x RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS c1,
+    max(h) OVER (x RANGE BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS h3, min(l) OVER (x RANGE BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS l3,
+    last_value(c) OVER (x RANGE BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS c3
+  FROM daily WINDOW x AS (PARTITION BY symbol ORDER BY wdn)
+),
+slots AS (
+  SELECT symbol, date, m, CAST(date AS TIMESTAMP) + to_minutes(CAST(m AS INTEGER)) AS slot_ts
+  FROM (SELECT DISTINCT symbol, date, unnest(generate_series(600, 930, 30)) AS m FROM session)
+),
+state AS (
+  SELECT s.*, b.c AS alert_price, b.k
+  FROM slots s ASOF JOIN bars b ON s.symbol = b.symbol AND s.date = b.date AND s.slot_ts - INTERVAL 30 MINUTE >= b.ts
+),
+j AS (SELECT * FROM state JOIN fwd USING (symbol, k) JOIN dfw USING (symbol, date))
+SELECT symbol, date, CAST(m // 60 AS INTEGER) AS hour, CAST(m % 60 AS INTEGER) AS minute, alert_price,
+  h4 / o1 - 1 AS twoH_max, l4 / o1 - 1 AS twoH_min, c4 / alert_price - 1 AS twoH_pct,
+  h8 / o1 - 1 AS fourH_max, l8 / o1 - 1 AS fourH_min, c8 / alert_price - 1 AS fourH_pct,
+  greatest(rh, h1) / o1 - 1 AS one_max, least(rl, l1) / o1 - 1 AS one_min, coalesce(c1, rc) / alert_price - 1 AS one_pct,
+  greatest(rh, h3) / o1 - 1 AS three_max, least(rl, l3) / o1 - 1 AS three_min, coalesce(c3, rc) / alert_price - 1 AS three_pct,
+  n4 >= 4 AS complete
+FROM j"""
