@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_matches, duck
-from tickwise.plans import alerts, ingest, options, research, stock
+from tickwise.plans import alerts, ingest, options, research, stock, streams
 
 CASES = [
     ("session_bars", stock.session_bars, stock.SESSION_BARS_SQL, ["symbol", "t"]),
@@ -60,6 +60,8 @@ CASES = [
     ("feature_describe", alerts.feature_describe, alerts.FEATURE_DESCRIBE_SQL, ["alert_type", "grouping", "group", "metric"]),
     ("alert_enrichment", alerts.alert_enrichment, alerts.ALERT_ENRICHMENT_SQL,
      ["alert_type", "symbol", "date", "hour", "minute"]),
+    ("macd_series", stock.macd_series, stock.MACD_SERIES_SQL, ["symbol", "date"]),
+    ("stream_half_hour_bars", streams.stream_half_hour_bars, ingest.STREAM_HALF_HOUR_BARS_SQL, ["symbol", "window_start"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),

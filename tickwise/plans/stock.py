@@ -656,3 +656,18 @@ SELECT symbol, date, CAST(m // 60 AS INTEGER) AS hour, CAST(m % 60 AS INTEGER) A
   greatest(rh, h3) / o1 - 1 AS three_max, least(rl, l3) / o1 - 1 AS three_min, coalesce(c3, rc) / alert_price - 1 AS three_pct,
   n4 >= 4 AS complete
 FROM j"""
+
+MACD_SERIES_SQL = f"""WITH RECURSIVE {DAILY_CTE},
+d AS (SELECT symbol, date, c, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn FROM daily),
+ema (symbol, rn, date, e12, e26, sig) AS (
+  SELECT symbol, rn, date, CAST(c AS DOUBLE), CAST(c AS DOUBLE), CAST(0 AS DOUBLE) FROM d WHERE rn = 1
+  UNION ALL
+  SELECT d.symbol, d.rn, d.date,
+    2.0 / 13 * d.c + 11.0 / 13 * ema.e12, 2.0 / 27 * d.c + 25.0 / 27 * ema.e26,
+    2.0 / 10 * ((2.0 / 13 * d.c + 11.0 / 13 * ema.e12) - (2.0 / 27 * d.c + 25.0 / 27 * ema.e26)) + 8.0 / 10 * ema.sig
+  FROM ema JOIN d ON d.symbol = ema.symbol AND d.rn = ema.rn + 1
+)
+SELECT symbol, date, e12 - e26 AS macd_line, sig AS macd_signal, e12 - e26 - sig AS macd,
+  CASE WHEN rn >= 15 THEN avg(e12 - e26 - sig) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) END
+    AS macd_15MA
+FROM ema"""
