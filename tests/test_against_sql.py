@@ -60,6 +60,7 @@ CASES = [
     ("feature_describe", alerts.feature_describe, alerts.FEATURE_DESCRIBE_SQL, ["alert_type", "grouping", "group", "metric"]),
     ("alert_enrichment", alerts.alert_enrichment, alerts.ALERT_ENRICHMENT_SQL,
      ["alert_type", "symbol", "date", "hour", "minute"]),
+    ("adx_series", stock.adx_series, stock.ADX_SERIES_SQL, ["symbol", "date"]),
     ("macd_series", stock.macd_series, stock.MACD_SERIES_SQL, ["symbol", "date"]),
     ("stream_half_hour_bars", streams.stream_half_hour_bars, ingest.STREAM_HALF_HOUR_BARS_SQL, ["symbol", "window_start"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
@@ -95,6 +96,7 @@ def test_job_matches_sql_statement(spark, data_root, folder, name, job, sql, key
 SIGNAL_CASES = [
     ("feature_scaling", stock.FEATURE_SCALING_SQL, ["symbol", "t"]),
     ("seasonal_decomposition", stock.SEASONAL_DECOMPOSITION_SQL, ["symbol", "t"]),
+    ("abnormal_volatility", stock.ABNORMAL_VOLATILITY_SQL, ["symbol", "t"]),
 ]
 
 

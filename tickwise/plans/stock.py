@@ -671,3 +671,37 @@ SELECT symbol, date, e12 - e26 AS macd_line, sig AS macd_signal, e12 - e26 - sig
   CASE WHEN rn >= 15 THEN avg(e12 - e26 - sig) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) END
     AS macd_15MA
 FROM ema"""
+
+ABNORMAL_VOLATILITY_SQL = f"""WITH d AS ({SEASONAL_DECOMPOSITION_SQL}),
+y AS (SELECT symbol, t, CASE WHEN trend IS NOT NULL THEN resid END AS y FROM d),
+r AS (
+  SELECT symbol, t, CASE WHEN count(y) OVER w = 20 THEN stddev_samp(y) OVER w END AS rolling_sd
+  FROM y WINDOW w AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, t, rolling_sd, avg(rolling_sd) OVER s + 2 * stddev_samp(rolling_sd) OVER s AS threshold,
+  coalesce(rolling_sd > avg(rolling_sd) OVER s + 2 * stddev_samp(rolling_sd) OVER s, false) AS abnormal
+FROM r WINDOW s AS (PARTITION BY symbol)"""
+
+ADX_SERIES_SQL = f"""WITH {DAILY_CTE},
+a AS (
+  SELECT symbol, date, h - l AS H_L, h - lag(c) OVER w AS H_PrevClose, lag(c) OVER w - l AS PrevClose_L,
+    row_number() OVER w AS rn
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+b AS (
+  SELECT *, coalesce(H_PrevClose > PrevClose_L AND H_PrevClose > 0, false) AS DMplus,
+    coalesce(PrevClose_L > H_PrevClose AND PrevClose_L > 0, false) AS DMminus
+  FROM a
+),
+c AS (
+  SELECT *,
+    CASE WHEN count(pv) OVER w14 = 14 THEN avg(pv) OVER w14 END AS DIplus,
+    CASE WHEN count(mv) OVER w14 = 14 THEN avg(mv) OVER w14 END AS DIminus
+  FROM (SELECT *, CASE WHEN DMplus THEN H_PrevClose / NULLIF(H_L, 0) ELSE 0 END AS pv,
+               CASE WHEN DMminus THEN PrevClose_L / NULLIF(H_L, 0) ELSE 0 END AS mv FROM b)
+  WINDOW w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+d AS (SELECT *, abs(DIplus / NULLIF(DIminus, 0)) AS DX FROM c)
+SELECT symbol, date, H_L, H_PrevClose, PrevClose_L, DMplus, DMminus, DIplus, DIminus, DX,
+  CASE WHEN count(DX) OVER w14 = 14 THEN avg(100 * DX) OVER w14 END AS adx
+FROM d WINDOW w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)"""
