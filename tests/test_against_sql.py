@@ -97,6 +97,7 @@ SIGNAL_CASES = [
     ("feature_scaling", stock.FEATURE_SCALING_SQL, ["symbol", "t"]),
     ("seasonal_decomposition", stock.SEASONAL_DECOMPOSITION_SQL, ["symbol", "t"]),
     ("abnormal_volatility", stock.ABNORMAL_VOLATILITY_SQL, ["symbol", "t"]),
+    ("autocorrelation", stock.AUTOCORRELATION_SQL, ["symbol", "lag"]),
 ]
 
 

@@ -705,3 +705,14 @@ d AS (SELECT *, abs(DIplus / NULLIF(DIminus, 0)) AS DX FROM c)
 SELECT symbol, date, H_L, H_PrevClose, PrevClose_L, DMplus, DMminus, DIplus, DIminus, DX,
   CASE WHEN count(DX) OVER w14 = 14 THEN avg(100 * DX) OVER w14 END AS adx
 FROM d WINDOW w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)"""
+
+AUTOCORRELATION_SQL = f"""WITH {SESSION_BARS_CTE},
+s AS (SELECT symbol, v, row_number() OVER (PARTITION BY symbol ORDER BY t) - 1 AS i FROM session),
+c AS (SELECT symbol, i, v - avg(v) OVER (PARTITION BY symbol) AS d FROM s),
+lagged AS (SELECT symbol, i, d, unnest(generate_series(0, 98)) AS lag FROM c),
+p AS (
+  SELECT l.symbol, l.lag, sum(l.d * c2.d) AS num
+  FROM lagged l JOIN c c2 ON c2.symbol = l.symbol AND c2.i = l.i + l.lag GROUP BY 1, 2
+),
+den AS (SELECT symbol, num AS den FROM p WHERE lag = 0)
+SELECT p.symbol, CAST(p.lag AS INTEGER) AS lag, p.num / NULLIF(den.den, 0) AS acf FROM p JOIN den USING (symbol)"""
