@@ -63,6 +63,7 @@ CASES = [
     ("adx_series", stock.adx_series, stock.ADX_SERIES_SQL, ["symbol", "date"]),
     ("macd_series", stock.macd_series, stock.MACD_SERIES_SQL, ["symbol", "date"]),
     ("stream_half_hour_bars", streams.stream_half_hour_bars, ingest.STREAM_HALF_HOUR_BARS_SQL, ["symbol", "window_start"]),
+    ("otm_contract_ladder", alerts.otm_contract_ladder, alerts.OTM_CONTRACT_LADDER_SQL, ["strategy", "symbol", "date"]),
     ("bar_quality_report", ingest.bar_quality_report, ingest.BAR_QUALITY_REPORT_SQL, ["symbol", "date"]),
     ("feature_coverage", ingest.feature_coverage, ingest.FEATURE_COVERAGE_SQL, ["month"]),
     ("universe_members", ingest.universe_members, ingest.UNIVERSE_MEMBERS_SQL, ["universe", "symbol"]),

@@ -18,7 +18,7 @@ from tickwise.operators.universes import members
 from tickwise.plans.ingest import BAR_PAGE_INGEST_SQL
 from tickwise.plans.options import PCR_HISTORY_SQL, market_pcr
 from tickwise.plans.stock import (FORWARD_LABELS_SQL, GARMAN_KLASS_VOLATILITY_SQL, RELATIVE_VOLATILITY_SQL,
-                                  SESSION_BARS_CTE, load_bars)
+                                  SESSION_BARS_CTE, VOL_ADJUSTED_MOVERS_SQL, load_bars)
 from tickwise.sources import sinks
 from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
@@ -295,3 +295,30 @@ ctx AS (
 )
 SELECT a.alert_type, a.symbol, a.date, a.hour, a.minute, a.cd_vol, ctx.ret_1_stddev50, ctx.range_vol_5MA, ctx.gk_20
 FROM a LEFT JOIN ctx USING (symbol, date) WHERE a.universe = 'backfill'"""
+
+OTM_CONTRACT_LADDER_SQL = f"""WITH mv AS ({VOL_ADJUSTED_MOVERS_SQL}),
+a AS (
+  SELECT s.strategy, m.symbol, m.date, m.close, s.side
+  FROM mv m JOIN strategies s ON s.alert_type = m.alert_type AND s.enabled
+),
+listing AS (SELECT DISTINCT symbol, as_of FROM listed_chain),
+a2 AS (SELECT a.*, l.as_of FROM a ASOF LEFT JOIN listing l ON l.symbol = a.symbol AND a.date >= l.as_of),
+k AS (
+  SELECT a2.strategy, a2.symbol, a2.date, a2.close, a2.side,
+    list_sort(list(DISTINCT c.strike) FILTER (WHERE (a2.side = 'call' AND c.strike > a2.close)
+                                            OR (a2.side = 'put' AND c.strike < a2.close))) AS ks
+  FROM a2 LEFT JOIN listed_chain c ON c.symbol = a2.symbol AND c.as_of = a2.as_of AND c.option_type = a2.side
+  GROUP BY 1, 2, 3, 4, 5
+),
+o AS (
+  SELECT *, CASE WHEN side = 'put' THEN list_reverse(coalesce(ks, [])) ELSE coalesce(ks, []) END AS ordered,
+    CAST(isodow(date) - 1 AS INTEGER) AS w, CASE WHEN side = 'call' THEN 'C' ELSE 'P' END AS letter
+  FROM k
+)
+SELECT strategy, symbol, date, close,
+  list_concat(
+    list_transform(ordered, lambda x: symbol || strftime(date + CAST((11 - w) % 14 AS INTEGER), '%y%m%d') || letter
+      || lpad(CAST(CAST(round(x * 1000) AS BIGINT) AS VARCHAR), 8, '0')),
+    list_transform(ordered, lambda x: symbol || strftime(date + CAST((11 - w) % 7 AS INTEGER), '%y%m%d') || letter
+      || lpad(CAST(CAST(round(x * 1000) AS BIGINT) AS VARCHAR), 8, '0'))) AS contracts
+FROM o"""
