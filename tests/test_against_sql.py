@@ -99,6 +99,7 @@ SIGNAL_CASES = [
     ("seasonal_decomposition", stock.SEASONAL_DECOMPOSITION_SQL, ["symbol", "t"]),
     ("abnormal_volatility", stock.ABNORMAL_VOLATILITY_SQL, ["symbol", "t"]),
     ("autocorrelation", stock.AUTOCORRELATION_SQL, ["symbol", "lag"]),
+    ("volume_cycles", stock.VOLUME_CYCLES_SQL, ["symbol", "t"]),
 ]
 
 

@@ -716,3 +716,35 @@ p AS (
 ),
 den AS (SELECT symbol, num AS den FROM p WHERE lag = 0)
 SELECT p.symbol, CAST(p.lag AS INTEGER) AS lag, p.num / NULLIF(den.den, 0) AS acf FROM p JOIN den USING (symbol)"""
+
+VOLUME_CYCLES_SQL = f"""WITH {SESSION_BARS_CTE},
+s AS (
+  SELECT symbol, t, v, row_number() OVER (PARTITION BY symbol ORDER BY t) - 1 AS i,
+    count(*) OVER (PARTITION BY symbol) AS n, stddev_pop(v) OVER (PARTITION BY symbol) AS sdx
+  FROM session
+),
+c AS (
+  SELECT *, sum(v) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 7 PRECEDING AND 6 FOLLOWING) / 14.0 AS short_cycle,
+    sum(v) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 35 PRECEDING AND 34 FOLLOWING) / 70.0 AS long_cycle
+  FROM s
+),
+d AS (
+  SELECT *, short_cycle - long_cycle AS diff, n // 10 AS wn,
+    sum(short_cycle - long_cycle) OVER run AS s1, sum((short_cycle - long_cycle) ^ 2) OVER run AS s2
+  FROM c WINDOW run AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+w AS (
+  SELECT d.*, d.s1 - coalesce(b.s1, 0) AS ws1, d.s2 - coalesce(b.s2, 0) AS ws2
+  FROM d LEFT JOIN d b ON b.symbol = d.symbol AND b.i = d.i - d.wn
+),
+z AS (
+  SELECT *, CASE WHEN wn >= 2 AND i >= wn - 1 THEN
+      (diff - ws1 / wn) / (sqrt(greatest((ws2 - ws1 * ws1 / wn) / (wn - 1), 0)) + 1e-8) END AS z0
+  FROM w
+)
+SELECT symbol, t, short_cycle, long_cycle, diff AS cycle_difference,
+  coalesce(last_value(z0 IGNORE NULLS) OVER f, first_value(z0 IGNORE NULLS) OVER b) AS cycle_z,
+  abs(short_cycle) / NULLIF(sdx, 0) AS short_strength, abs(long_cycle) / NULLIF(sdx, 0) AS long_strength,
+  n < 70 AS short_series
+FROM z WINDOW f AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+  b AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
