@@ -108,3 +108,10 @@ def test_signal_jobs_match_sql_statement(spark, data_root, name, sql, key):
     from tickwise.plans import signals
     base = os.path.join(data_root, "sf0.01")
     assert_matches(getattr(signals, name)(spark, base), duck(base), sql, key, rel=1e-7, abs_tol=1e-7)
+
+
+def test_contract_grid_matches_sql_statement(spark, data_root):
+    # The grid is large by definition (strikes x expiries x sides per symbol-day): compare on the smallest tables.
+    base = os.path.join(data_root, "sf0.001")
+    n = assert_matches(options.contract_grid(spark, base), duck(base), options.CONTRACT_GRID_SQL, ["date", "ticker"])
+    assert n > 0

@@ -314,3 +314,17 @@ FROM vendor v FULL OUTER JOIN comp c ON v.symbol = c.symbol AND v.date = c.date"
 
 SNAPSHOT_GAPS_SQL = f"""WITH {OPTION_ROWS_CTE}
 SELECT DISTINCT underlying, date FROM option_rows WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM holidays)"""
+
+CONTRACT_GRID_SQL = f"""WITH {DAILY_CTE},
+d AS (SELECT symbol, date, c FROM daily WHERE date NOT IN (SELECT date FROM holidays)),
+s AS (
+  SELECT symbol, date,
+    unnest(generate_series(CAST(floor(c * 0.7) * 1000 AS BIGINT), CAST(ceil(c * 1.3) * 1000 AS BIGINT) - 500, 500)) AS k
+  FROM d
+),
+e AS (SELECT symbol, date, k, CAST(unnest(generate_series(0, 21)) AS INTEGER) AS off FROM s),
+x AS (SELECT symbol, date, k, CAST(date + off AS DATE) AS expiry FROM e WHERE isodow(date + off) IN (1, 3, 5)),
+sided AS (SELECT *, unnest(['C', 'P']) AS side FROM x)
+SELECT symbol, date, expiry, side, k / 1000.0 AS strike,
+  'O:' || symbol || strftime(expiry, '%y%m%d') || side || lpad(CAST(k AS VARCHAR), 8, '0') AS ticker
+FROM sided"""
