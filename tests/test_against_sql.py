@@ -100,6 +100,7 @@ SIGNAL_CASES = [
     ("abnormal_volatility", stock.ABNORMAL_VOLATILITY_SQL, ["symbol", "t"]),
     ("autocorrelation", stock.AUTOCORRELATION_SQL, ["symbol", "lag"]),
     ("volume_cycles", stock.VOLUME_CYCLES_SQL, ["symbol", "t"]),
+    ("period_detection", stock.PERIOD_DETECTION_SQL, ["symbol"]),
 ]
 
 

@@ -748,3 +748,24 @@ SELECT symbol, t, short_cycle, long_cycle, diff AS cycle_difference,
   n < 70 AS short_series
 FROM z WINDOW f AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
   b AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
+
+PERIOD_DETECTION_SQL = f"""WITH RECURSIVE a AS ({AUTOCORRELATION_SQL}),
+cand AS (
+  SELECT symbol, lag, acf FROM (
+    SELECT *, lag(acf) OVER w AS prev, lead(acf) OVER w AS nxt FROM a WINDOW w AS (PARTITION BY symbol ORDER BY lag))
+  WHERE lag >= 1 AND acf > prev AND acf > nxt AND acf >= 0.1
+),
+ranked AS (SELECT symbol, lag, row_number() OVER (PARTITION BY symbol ORDER BY acf DESC, lag) AS rn FROM cand),
+greedy (symbol, rn, kept) AS (
+  SELECT DISTINCT symbol, CAST(0 AS BIGINT), CAST([] AS INTEGER[]) FROM a
+  UNION ALL
+  SELECT g.symbol, r.rn,
+    CASE WHEN coalesce(list_bool_and(list_transform(g.kept, lambda p: abs(p - r.lag) >= 13)), true)
+      THEN list_append(g.kept, CAST(r.lag AS INTEGER)) ELSE g.kept END
+  FROM greedy g JOIN ranked r ON r.symbol = g.symbol AND r.rn = g.rn + 1
+),
+final AS (SELECT symbol, arg_max(kept, rn) AS kept FROM greedy GROUP BY symbol)
+SELECT symbol, list_sort(kept) AS peaks,
+  CASE WHEN len(kept) >= 2 THEN (list_max(kept) - list_min(kept)) / (len(kept) - 1.0) END AS period_bars,
+  CASE WHEN len(kept) >= 2 THEN (list_max(kept) - list_min(kept)) / (len(kept) - 1.0) / 13 END AS period_days
+FROM final"""
