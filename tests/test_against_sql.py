@@ -61,6 +61,7 @@ CASES = [
     ("alert_enrichment", alerts.alert_enrichment, alerts.ALERT_ENRICHMENT_SQL,
      ["alert_type", "symbol", "date", "hour", "minute"]),
     ("adx_series", stock.adx_series, stock.ADX_SERIES_SQL, ["symbol", "date"]),
+    ("multi_scale_volatility", stock.multi_scale_volatility, stock.MULTI_SCALE_VOLATILITY_SQL, ["symbol", "date"]),
     ("macd_series", stock.macd_series, stock.MACD_SERIES_SQL, ["symbol", "date"]),
     ("stream_half_hour_bars", streams.stream_half_hour_bars, ingest.STREAM_HALF_HOUR_BARS_SQL, ["symbol", "window_start"]),
     ("otm_contract_ladder", alerts.otm_contract_ladder, alerts.OTM_CONTRACT_LADDER_SQL, ["strategy", "symbol", "date"]),

@@ -14,6 +14,7 @@ from tickwise.operators import features as FE
 from tickwise.operators import indicators as I
 from tickwise.operators import snapshot as SN
 from tickwise.sources import sinks
+from tickwise.plans.ingest import PAGE_BARS_CTE
 from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
 
@@ -769,3 +770,43 @@ SELECT symbol, list_sort(kept) AS peaks,
   CASE WHEN len(kept) >= 2 THEN (list_max(kept) - list_min(kept)) / (len(kept) - 1.0) END AS period_bars,
   CASE WHEN len(kept) >= 2 THEN (list_max(kept) - list_min(kept)) / (len(kept) - 1.0) / 13 END AS period_days
 FROM final"""
+
+
+def _scale_sql(name: str, src: str, order: str, scales: dict[str, int], keys: str) -> str:
+    """Trailing means of |price change| and |volume change| on one bar series, NULL until n values exist."""
+    cols = []
+    for label, n in scales.items():
+        frame = f"(PARTITION BY symbol ORDER BY {order} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+        cols.append(f"CASE WHEN count(ap) OVER {frame} = {n} THEN avg(ap) OVER {frame} END AS price_vol_{label}")
+        cols.append(f"CASE WHEN count(av) OVER {frame} = {n} THEN avg(av) OVER {frame} END AS volume_vol_{label}")
+    return f"""{name} AS (
+  SELECT {keys}, {", ".join(cols)} FROM (
+    SELECT *, abs(c / NULLIF(lag(c) OVER w, 0) - 1) AS ap, abs(v / NULLIF(lag(v) OVER w, 0) - 1) AS av
+    FROM {src} WINDOW w AS (PARTITION BY symbol ORDER BY {order}))
+)"""
+
+
+_MINUTES = {"15M": 3, "30M": 6, "60M": 12, "120M": 24, "240M": 48, "450M": 90}
+_HOURS = {"4H": 4, "8H": 8, "16H": 16}
+_DAYS = {"3D": 3, "5D": 5, "10D": 10, "30D": 30}
+_LABELS = list(_MINUTES) + list(_HOURS) + list(_DAYS)
+_SPREADS = [("price", a, b) for a, b in (("15M", "240M"), ("30M", "240M"), ("4H", "16H"), ("3D", "10D"), ("3D", "30D"))] + \
+    [("volume", a, b) for a, b in (("240M", "450M"), ("8H", "16H"), ("3D", "10D"), ("3D", "30D"))]
+
+MULTI_SCALE_VOLATILITY_SQL = f"""WITH {SESSION_BARS_CTE}, {PAGE_BARS_CTE},
+five AS (
+  SELECT symbol, t, CAST(ts AS DATE) AS date, c, v FROM page_bars
+  WHERE hour(ts) * 60 + minute(ts) BETWEEN 570 AND 959
+  QUALIFY row_number() OVER (PARTITION BY symbol, t ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+hourly AS (SELECT symbol, date, hour(ts) AS hour, arg_max(c, t) AS c, sum(v) AS v FROM session GROUP BY 1, 2, 3),
+daily_cv AS (SELECT symbol, date, arg_max(c, t) AS c, sum(v) AS v FROM session GROUP BY 1, 2),
+{_scale_sql("m_all", "five", "t", _MINUTES, "symbol, date, t")},
+{_scale_sql("h_all", "hourly", "date, hour", _HOURS, "symbol, date, hour")},
+{_scale_sql("d", "daily_cv", "date", _DAYS, "symbol, date")},
+m AS (SELECT * EXCLUDE (t) FROM m_all QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY t DESC) = 1),
+h AS (SELECT * EXCLUDE (hour) FROM h_all QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY hour DESC) = 1),
+j AS (SELECT * FROM d LEFT JOIN h USING (symbol, date) LEFT JOIN m USING (symbol, date))
+SELECT symbol, date, {", ".join(f"price_vol_{x}" for x in _LABELS)}, {", ".join(f"volume_vol_{x}" for x in _LABELS)},
+  {", ".join(f"{k}_vol_{a} - {k}_vol_{b} AS {k}_spread_{a}_{b}, ({k}_vol_{a} - {k}_vol_{b}) / NULLIF({k}_vol_{b}, 0) AS {k}_spread_{a}_{b}_rel" for k, a, b in _SPREADS)}
+FROM j"""
