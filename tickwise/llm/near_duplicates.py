@@ -51,7 +51,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = members.join(crowded, "bucket").transform(stored)
     reach = members.groupBy("id").agg(F.sum("crowd").alias("reach"))
     members = members.join(reach, "id").select("id", "size", "bucket", "reach")
-    bags = texts.join(reach.select("id"), "id").mapInArrow(
+    # The ids grow with the corpus: the plan is the one for many of them, whatever their number.
+    bags = texts.join(reach.select("id").hint("merge"), "id").mapInArrow(
         _bags, f"id {id_type}, bag binary").dropDuplicates(["id"]).transform(stored)
 
     links = None
