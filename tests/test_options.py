@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def test_backfill_builds_only_missing_days(spark, data_root, scratch_dir):
     assert option_jobs.snapshot_gaps(spark, base, store).count() == 0
     assert option_jobs.option_snapshot_backfill(spark, base, store).count() == 0
     again = option_jobs.run_option_snapshot_backfill(spark, base, store)
-    assert again == first
+    assert first == spark.read.parquet(store).count() and again == 0
     stored = spark.read.parquet(store)
     full = option_jobs.option_snapshot_backfill(spark, base)
     cols = ["underlying", "date", "hour", "ticker", "option_type", "high", "low", "volume"]
@@ -109,3 +110,36 @@ def test_attach_market_pcr_takes_last_completed_hour(spark):
     got = {(r.date, r.hour): r.PCR_H for r in P.attach_market_pcr(alerts, market, ("PCR_H",)).collect()}
     assert got == {(dt.date(2024, 6, 18), 10): None, (dt.date(2024, 6, 18), 12): 2.0,
                    (dt.date(2024, 6, 19), 11): None}
+
+
+def test_market_pcr_features(spark):
+    """Against a plain recomputation on made-up snapshots with a day that has no puts."""
+    rows, volume = [], {}
+    for i in range(14):
+        day = dt.date(2024, 6, 3) + dt.timedelta(days=i)
+        for hour in (10, 11, 12):
+            put, call = (None if i == 1 else 10.0 + (i * 7 + hour * 3) % 11), 20.0 + (i * 5 + hour) % 13
+            volume[day, hour] = put, call
+            rows += [("Q", day, hour, f"O:Q240920{s}00010000", k, 1.0, 1.0, v)
+                     for s, k, v in (("P", "put", put), ("C", "call", call)) if v is not None]
+    got = {(r.date, r.hour): r for r in P.market_pcr_features(spark.createDataFrame(
+        rows, "underlying string, date date, hour int, ticker string, option_type string, high double, low double, volume double")).collect()}
+    assert len(got) == 42 and len(next(iter(got.values()))) == 26
+    days = sorted({d for d, _ in volume})
+
+    def pcr(day, upto):
+        held = [volume[day, h] for h in (10, 11, 12) if h <= upto]
+        return None if held[0][0] is None else sum(p for p, _ in held) / sum(c for _, c in held)
+
+    last, r = days[13], got[days[13], 11]
+    series = [pcr(d, 12) for d in days[4:13]] + [pcr(last, 11)]
+    changes = [b / a - 1 for a, b in zip([pcr(days[3], 12), *series], series)]
+    assert r.PCR_D == pytest.approx(series[-1]) and r.PCR_D_change == pytest.approx(changes[-1])
+    assert r.PCR_D_change5 == pytest.approx(series[-1] / series[-6] - 1)
+    assert r.PCR_D_10MA == pytest.approx(sum(series) / 10)
+    assert r.PCR_D_change_10std == pytest.approx(statistics.stdev(changes))
+    hours = [volume[d, h][0] / volume[d, h][1] for d in days[2:] for h in (10, 11, 12)][:-1]
+    assert r.PCR_H_10MA_diff == pytest.approx(hours[-1] / (sum(hours[-10:]) / 10) - 1)
+    assert r.PCR_H_change8 == pytest.approx(hours[-1] / hours[-9] - 1)
+    assert got[days[1], 11].PCR_D is None and got[days[1], 11].total_volume_H is None
+    assert got[days[10], 12].PCR_D_10MA is None  # the day without puts is among the ten

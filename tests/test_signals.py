@@ -121,3 +121,11 @@ def test_wavelets_reconstruct_and_modes_sum(spark, session):
     assert sums.filter(F.abs(F.col("v") - F.col("s")) > 1e-6 * F.greatest(F.abs("v"), F.lit(1.0))).count() == 0
     wf = D.wavelet_features(session).groupBy("symbol", "t", "series").agg(F.sum("value").alias("s"))
     assert wf.count() == 2 * session.count()
+
+
+def test_flat_windows_have_no_score_after_a_long_history(spark):
+    """A made-up series: large uneven volumes for 20,000 bars, then 80 equal ones."""
+    values = [1e6 * ((i * 37) % 101) + i % 7 for i in range(20_000)] + [5.0] * 80
+    rows = spark.createDataFrame([("A", i, i, v) for i, v in enumerate(values)], "symbol string, t bigint, i int, v double")
+    got = {r.window_start: r.score for r in S.window_anomalies(rows).collect()}
+    assert all(got[i] is None for i in range(20_000, 20_016)) and got[19_000] is not None

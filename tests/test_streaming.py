@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tickwise.operators import alerts as A
 from tickwise.operators import bars as B
 from tickwise.operators import live as L
 from tickwise.operators.universes import members
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import SCHEMAS, read_table
 from tickwise.streaming import half_hour_bars as H
 from tickwise.streaming import live_alerts as LA
 
@@ -64,28 +65,29 @@ def test_half_hour_stream_equals_batch_after_restart(spark, base, scratch_dir):
     H.start(spark, src, out, ckpt).awaitTermination()
     _move_in(files[6:], src)
     H.start(spark, src, out, ckpt).awaitTermination()
-    streamed = spark.read.parquet(out).drop("date")
-    batch = H.final_bars(pages)
-    # The stream appends a window once the watermark passes its end; compare those windows.
-    done = streamed.agg(F.max("window_start")).first()[0]
-    expected = batch.filter(F.col("window_start") <= F.lit(done))
+    streamed, batch = spark.read.parquet(out).drop("date"), H.final_bars(pages)
     assert streamed.count() > 0
-    assert streamed.exceptAll(expected).count() == 0
-    missing = expected.exceptAll(streamed)
-    # Windows within the final 24 hours of event time are still open in the stream.
-    assert missing.filter(F.col("window_start") < F.lit(done) - F.expr("INTERVAL 24 HOURS")).count() == 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_lateness_rule_drops_old_bars(spark):
+def test_lateness_rule_drops_old_bars(spark, scratch_dir):
     # Made-up pages for the test: the second page, fetched later, holds a bar 30 hours older.
     body = '{{"status":"OK","results":[{{"v":1.0,"vw":1.0,"o":1.0,"c":1.0,"h":1.0,"l":1.0,"t":{t},"n":1}}]}}'
     t_new = 1718890200000
     t_old = t_new - 30 * 3600 * 1000
     rows = [(1, "AAA", 5, "minute", dt.date(2024, 6, 20), dt.datetime(2024, 6, 20, 20), 200, body.format(t=t_new)),
             (2, "AAA", 5, "minute", dt.date(2024, 6, 19), dt.datetime(2024, 6, 20, 21), 200, body.format(t=t_old))]
-    pages = spark.createDataFrame(rows, read_table.__globals__["SCHEMAS"]["bar_pages"])
+    pages = spark.createDataFrame(rows, SCHEMAS["bar_pages"])
     kept = {r.t for r in H.accepted_bars(pages).collect()}
     assert kept == {t_new}
+    # The stream drops it too, whether both pages come in one file or in two.
+    for files in (1, 2):
+        folder = os.path.join(scratch_dir, f"files-{files}")
+        os.makedirs(os.path.join(folder, "src"))
+        os.makedirs(os.path.join(folder, "staged"))
+        _move_in(_split_by_fetch(pages, "fetched_at", files, os.path.join(folder, "staged")), os.path.join(folder, "src"))
+        H.start(spark, os.path.join(folder, "src"), os.path.join(folder, "out"), os.path.join(folder, "ckpt")).awaitTermination()
+        assert [r.bar_count for r in spark.read.parquet(os.path.join(folder, "out")).collect()] == [1]
 
 
 def _visible_slot_alerts(spark, stock_bars, trend, slot):
@@ -134,3 +136,41 @@ def test_live_stream_equals_batch_after_restart(spark, base, scratch_dir):
     expected = batch.filter(slot_instant + F.expr("INTERVAL 3 MINUTES") < F.lit(last))
     assert streamed.count() > 0
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+
+def _landed(symbol, day, hour, minute, close, volume, delay_minutes):
+    """A made-up half-hour bar that starts at an exchange time and lands some minutes after its end."""
+    start = dt.datetime.combine(day, dt.time(hour, minute), ZoneInfo("America/New_York"))
+    fetched = start + dt.timedelta(minutes=30 + delay_minutes)
+    return (symbol, int(start.timestamp() * 1000), close, close, close, close, volume, close, 1,
+            fetched.astimezone(dt.timezone.utc))
+
+
+def test_live_stream_loses_no_slot(spark, scratch_dir):
+    """Rare bars need a long memory; rows that land between a slot and its cutoff must not cost other symbols their alerts."""
+    days = [d for d in (dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(120)) if d.weekday() < 5][:75]
+    rows = []
+    for i, day in enumerate(days):
+        rows.append(_landed("RARE", day, 10, 0, 50.0 + i % 3, 100.0 * (4 if i > 65 else 1), 1))
+    for i, day in enumerate(days[-8:]):
+        for hour in range(10, 15):
+            jump = 1.3 if i == 7 and hour >= 11 else 1.0
+            rows.append(_landed("AAA", day, hour, 30, (100.0 + i) * jump, 10.0, 1))
+            rows.append(_landed("BBB", day, hour, 30, (70.0 + i) * jump, 10.0, 2))
+    stock = spark.createDataFrame(rows, SCHEMAS["stock_bars"])
+    symbols = spark.createDataFrame([("AAA",), ("BBB",), ("RARE",)], "symbol string")
+    staged, src = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "src")
+    os.makedirs(staged)
+    os.makedirs(src)
+    files = _split_by_fetch(stock, "fetched_at", 50, staged)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    for part in (files[:30], files[30:]):
+        _move_in(part, src)
+        LA.start(spark, src, symbols, out, ckpt).awaitTermination()
+    last = max(r[-1] for r in rows)
+    key = lambda r: (r.alert_type, r.symbol, r.date, r.hour, r.minute, r.alert_price, r.cd_vol)
+    local = lambda r: dt.datetime.combine(r.date, dt.time(r.hour, r.minute), ZoneInfo("America/New_York"))
+    want = {key(r) for r in L.live_slot_alerts(stock, symbols).collect() if local(r) + dt.timedelta(minutes=3) < last}
+    got = [key(r) for r in spark.read.parquet(out).collect()]
+    assert {k[1] for k in want} == {"AAA", "BBB", "RARE"}
+    assert len(got) == len(set(got)) and set(got) == want

@@ -144,13 +144,7 @@ def recent_max_position(daily: DataFrame, n: int = 30) -> DataFrame:
 
 
 def _ema(x: np.ndarray, span: int) -> np.ndarray:
-    alpha = 2.0 / (span + 1.0)
-    out = np.empty(len(x))
-    acc = np.nan
-    for i, v in enumerate(x):
-        acc = v if i == 0 else alpha * v + (1.0 - alpha) * acc
-        out[i] = acc
-    return out
+    return pd.Series(x).ewm(span=span, adjust=False).mean().to_numpy()
 
 
 MACD_SCHEMA = "symbol string, date date, macd_line double, macd_signal double, macd double, macd_15MA double"

@@ -23,14 +23,24 @@ LAST_SNAPSHOT_HOUR = 15
 FIRST_BAR_HOUR = 9
 
 
-def option_bar_rows(option_bars: DataFrame) -> DataFrame:
-    """Option bars with exact repeats counted once, plus exchange date and hour."""
+def option_bar_rows(option_bars: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Option bars with exact repeats counted once, plus exchange date and hour.
+
+    ``days``, distinct (underlying, date), limits the bars before they are shuffled.
+    """
     cols = ["underlying", "ticker", "t", "o", "h", "l", "c", "v", "vw", "n"]
-    b = option_bars.select(*cols).repartition("ticker").distinct()
     ts = clock.epoch_ms_to_local("t")
+    if days is not None:
+        option_bars = option_bars.withColumn("date", F.to_date(ts)).join(days, ["underlying", "date"], "left_semi")
+    b = option_bars.select(*cols).repartition("ticker").distinct()
     return b.select(*cols, F.to_date(ts).alias("date"), F.hour(ts).alias("hour"))
 
 
+def option_days(option_bars: DataFrame, *keys: str) -> DataFrame:
+    """Distinct (keys, date) of the option bars; only the keys and times are read and shuffled."""
+    return option_bars.select(*keys, F.to_date(clock.epoch_ms_to_local("t")).alias("date")).distinct()
+
+
 def option_daily_snapshots(rows: DataFrame) -> DataFrame:
     """Daily high, low, total volume and bar count per contract, keyed by the bar's own date."""
     out = rows.groupBy("underlying", "ticker", "date").agg(
@@ -119,11 +129,10 @@ def contract_grid(daily: DataFrame, holidays: DataFrame, band: float = 0.30, rul
                     TK.encode_ticker("symbol", "expiry", "side", "strike").alias("ticker"))
 
 
-def moneyness(snapshots: DataFrame, decoded: DataFrame, daily: DataFrame) -> DataFrame:
+def moneyness(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
     """In/out of the money against the underlying's close, and strike distance."""
     spot = daily.select(F.col("symbol").alias("underlying"), "date", F.col("c").alias("spot"))
-    j = (snapshots.select("underlying", "ticker", "date", "option_type")
-         .join(decoded.select("ticker", "date", "strike"), ["ticker", "date"], "left")
+    j = (snapshots.select("underlying", "ticker", "date", "option_type", TK.decode_strike("ticker").alias("strike"))
          .join(spot, ["underlying", "date"], "left"))
     itm = (F.when(F.col("option_type") == "call", F.col("strike") < F.col("spot"))
            .when(F.col("option_type") == "put", F.col("strike") > F.col("spot")))

@@ -71,6 +71,70 @@ def option_volume_dynamics(history: DataFrame) -> DataFrame:
     )
 
 
+def _ratio_and_total(a: DataFrame, suffix: str) -> DataFrame:
+    """PCR and total volume of put and call sums; both null where a side is missing."""
+    put, call = F.col(f"put_{suffix}"), F.col(f"call_{suffix}")
+    return a.withColumns({f"total_volume_{suffix}": put + call, f"PCR_{suffix}": div(put, call)})
+
+
+def _spread(values):
+    """Sample deviation of an array of ten values; null if one is missing or null."""
+    mean = F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / 10
+    squares = F.aggregate(values, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
+    return F.when(F.size(values) == 10, F.sqrt(squares / 9))
+
+
+def market_pcr_features(snapshots: DataFrame) -> DataFrame:
+    """23 put/call and volume features per (underlying, date, snapshot hour).
+
+    Hourly statistics run over an underlying's snapshot hours. Daily ones run over its
+    dates: earlier dates count with all their hours, the current one up to this hour,
+    so each row compares the day so far with complete days.
+    """
+    active = snapshots.filter((TK.decode_expiry("ticker") > F.col("date")) & (F.col("volume") > 0))
+    a = active.groupBy("underlying", "date", "hour").agg(_side_sum("put").alias("put_H"), _side_sum("call").alias("call_H"))
+    day = Window.partitionBy("underlying", "date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    a = a.withColumns({"put_D": F.sum("put_H").over(day), "call_D": F.sum("call_H").over(day)})
+    a = _ratio_and_total(_ratio_and_total(a, "H"), "D")
+
+    w = Window.partitionBy("underlying").orderBy("date", "hour")
+    a = a.withColumns({
+        "PCR_H_change": R.pct("PCR_H", 1, w), "PCR_H_change8": R.pct("PCR_H", 8, w), "PCR_H_10MA": R.ma("PCR_H", 10, w),
+        "total_volume_H_change": R.pct("total_volume_H", 1, w), "total_volume_H_change8": R.pct("total_volume_H", 8, w),
+        "total_volume_H_8MA": R.ma("total_volume_H", 8, w)})
+    a = a.withColumns({"PCR_H_change_10std": R.sd("PCR_H_change", 10, w),
+                       "total_volume_change_10std": R.sd("total_volume_H_change", 10, w)})
+
+    dates = Window.partitionBy("underlying").orderBy("date")
+    whole = a.groupBy("underlying", "date").agg(F.max_by("PCR_D", "hour").alias("full"))
+    whole = whole.withColumns({"back1": F.lag("full", 1).over(dates), "back5": F.lag("full", 5).over(dates)})
+    whole = whole.withColumn("change", ratio_change("full", "back1"))
+    nine = dates.rowsBetween(-9, -1)
+    whole = whole.select("underlying", "date", "back1", "back5", F.collect_list("full").over(nine).alias("fulls"),
+                         F.collect_list("change").over(nine).alias("changes"))
+    b = a.join(whole, ["underlying", "date"])
+    b = b.withColumns({"PCR_D_change": ratio_change("PCR_D", "back1"), "PCR_D_change5": ratio_change("PCR_D", "back5")})
+    now = F.aggregate("fulls", F.col("PCR_D"), lambda x, y: x + y)
+    b = b.withColumns({"PCR_D_10MA": F.when(F.size("fulls") == 9, now / 10),
+                       "PCR_D_change_10std": _spread(F.concat("changes", F.array("PCR_D_change")))})
+    return b.select(
+        "underlying", "date", "hour", "total_volume_H", "PCR_H", "PCR_H_change", "PCR_H_change_10std",
+        ratio_change("PCR_H_change", "PCR_H_change_10std").alias("PCR_H_change_10std_diff"), "PCR_H_change8", "PCR_H_10MA",
+        ratio_change("PCR_H", "PCR_H_10MA").alias("PCR_H_10MA_diff"), "total_volume_H_change", "total_volume_H_change8",
+        "total_volume_H_8MA", ratio_change("total_volume_H", "total_volume_H_8MA").alias("total_volume_H_8MA_diff"),
+        "total_volume_change_10std",
+        ratio_change("total_volume_H_change", "total_volume_change_10std").alias("total_volume_change_10std_diff"),
+        "total_volume_D", "PCR_D", "PCR_D_change", "PCR_D_change_10std",
+        ratio_change("PCR_D_change", "PCR_D_change_10std").alias("PCR_D_change_10std_diff"), "PCR_D_change5", "PCR_D_10MA",
+        ratio_change("PCR_D", "PCR_D_10MA").alias("PCR_D_10MA_diff"), (F.col("PCR_H") - F.col("PCR_D")).alias("PCR_HD_diff"))
+
+
+ALERT_PCR_COLUMNS = (
+    "PCR_H", "PCR_D", "PCR_HD_diff", "PCR_H_change", "PCR_H_change_10std_diff", "PCR_H_change8", "PCR_H_10MA_diff",
+    "total_volume_H_change", "total_volume_H_change8", "total_volume_H_8MA_diff", "total_volume_change_10std_diff",
+    "PCR_D_change", "PCR_D_change_10std_diff", "PCR_D_change5", "PCR_D_10MA_diff")
+
+
 def trailing_pcr(rows: DataFrame, lengths: tuple[int, int, int] = (1, 6, 60)) -> DataFrame:
     """Sigma put / Sigma call volume over the last 1, 6 and 60 hourly rows per underlying."""
     side = TK.decode_option_type("ticker")

@@ -14,14 +14,12 @@ VALIDATION_TOLERANCE = 0.01
 def bar_quality_report(stock_bars: DataFrame) -> DataFrame:
     """Per symbol and exchange date: repeats, corrections, late arrivals, missing and zero-volume bars.
 
-    Landed rows are clustered by symbol once; the per-copy, per-bar and
-    per-day aggregates then run without further shuffles.
+    Copies are counted within each task before rows move.
     """
     full = ["symbol", "t", "o", "h", "l", "c", "v", "vw", "n", "fetched_at"]
     end = F.timestamp_millis(F.col("t") + 30 * 60 * 1000)
     late = F.col("fetched_at") > end + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-    copies = (stock_bars.select(*full).repartition("symbol")
-              .groupBy(*full).agg(F.count(F.lit(1)).alias("copies")))
+    copies = stock_bars.select(*full).groupBy(*full).agg(F.count(F.lit(1)).alias("copies"))
     per_bar = copies.groupBy("symbol", "t").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("versions"),

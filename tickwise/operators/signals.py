@@ -153,11 +153,11 @@ def window_anomalies(series: DataFrame, size: int = 65, max_lag: int = 32, expec
     a = c.select("symbol", "t", "i", "n", "d", *[(F.col("d") * F.lead("d", k).over(w)).alias(f"p{k}")
                                                  for k in range(1, max_lag + 1)])
     # Running sums through the row before each window start: S(s-1); window sums are lead(S, m) - S(s-1).
-    b = a.select("symbol", "t", "i", "n",
+    # Running sums lose precision over a long history; whether a window is flat is read from its own rows.
+    ahead_rows = w.rowsBetween(0, size - 1)
+    b = a.select("symbol", "t", "i", "n", (F.max("d").over(ahead_rows) == F.min("d").over(ahead_rows)).alias("flat"),
                  (F.sum("d").over(run) - F.col("d")).alias("s_before"),
                  F.sum("d").over(run).alias("s_run"),
-                 (F.sum(F.col("d") * F.col("d")).over(run) - F.col("d") * F.col("d")).alias("q_before"),
-                 F.sum(F.col("d") * F.col("d")).over(run).alias("q_run"),
                  *[(F.coalesce(F.sum(f"p{k}").over(run), F.lit(0.0)) - F.coalesce(F.col(f"p{k}"), F.lit(0.0)))
                    .alias(f"b{k}") for k in range(1, max_lag + 1)],
                  *[F.coalesce(F.sum(f"p{k}").over(run), F.lit(0.0)).alias(f"r{k}") for k in range(1, max_lag + 1)])
@@ -167,7 +167,6 @@ def window_anomalies(series: DataFrame, size: int = 65, max_lag: int = 32, expec
 
     total = ahead("s_run", size - 1) - F.col("s_before")
     mu = total / float(size)
-    var = (ahead("q_run", size - 1) - F.col("q_before")) / float(size) - mu * mu
     cov = []
     for k in range(1, max_lag + 1):
         pk = ahead(f"r{k}", size - 1 - k) - F.col(f"b{k}")
@@ -176,8 +175,7 @@ def window_anomalies(series: DataFrame, size: int = 65, max_lag: int = 32, expec
         cov.append(F.struct((pk - mu * (first + last) + (size - k) * mu * mu).alias("c"), F.lit(-k).alias("neg_k")))
     best = F.greatest(*cov)
     full = F.col("i") + size <= F.col("n")
-    flat = var <= F.lit(1e-12) * (F.abs(mu) * F.abs(mu) + F.lit(1.0))
-    scored = b.select("symbol", "t", full.alias("full"), F.when(~flat, -best["neg_k"]).cast("int").alias("score"))
+    scored = b.select("symbol", "t", full.alias("full"), F.when(~F.col("flat"), -best["neg_k"]).cast("int").alias("score"))
     out = scored.filter("full").select("symbol", F.col("t").alias("window_start"), "score")
     return out.select("symbol", "window_start", "score",
                       (F.col("score").isNull() | (F.abs(F.col("score") - expected) > tolerance)).alias("anomaly"))

@@ -16,7 +16,7 @@ from tickwise.operators.indicators import garman_klass
 from tickwise.operators.quantiles import exact_quantiles
 from tickwise.operators.universes import members
 from tickwise.plans.ingest import BAR_PAGE_INGEST_SQL
-from tickwise.plans.options import PCR_HISTORY_SQL, market_pcr
+from tickwise.plans.options import PCR_HISTORY_SQL, market_pcr, market_pcr_features
 from tickwise.plans.stock import (FORWARD_LABELS_SQL, GARMAN_KLASS_VOLATILITY_SQL, RELATIVE_VOLATILITY_SQL,
                                   SESSION_BARS_CTE, VOL_ADJUSTED_MOVERS_SQL, load_bars)
 from tickwise.sources import sinks
@@ -58,6 +58,20 @@ def alerts_with_pcr(spark: SparkSession, base_dir: str, universe: str = "trend",
                       "PCR_H", "PCR_D", "PCR_HD_diff", "total_volume_H", "total_volume_D")
 
 
+def alerts_with_pcr_features(spark: SparkSession, base_dir: str, universe: str = "trend",
+                             benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
+    """Gainer and loser alerts with the benchmark's fifteen put/call features of the last completed snapshot hour."""
+    alerts = universe_slot_alerts(spark, base_dir, universe).filter(
+        F.col("alert_type").isin("cdvol_gainers", "cdvol_losers"))
+    market = market_pcr_features(spark, base_dir).filter(F.col("underlying") == benchmark)
+    keys = ["alert_type", "symbol", "date", "hour", "minute", "alert_price", "cd_vol"]
+    return P.attach_market_pcr(alerts.select(*keys), market, P.ALERT_PCR_COLUMNS).select(*keys, *P.ALERT_PCR_COLUMNS)
+
+
+def run_alerts_with_pcr_features(spark: SparkSession, base_dir: str, out: str) -> None:
+    sinks.write_partitioned(alerts_with_pcr_features(spark, base_dir), out, ["alert_type", "date", "hour", "minute"])
+
+
 def strategy_routing(spark: SparkSession, base_dir: str, universe: str = "trend") -> DataFrame:
     return RT.strategy_routing(universe_slot_alerts(spark, base_dir, universe),
                                read_table(spark, base_dir, "strategies"))
@@ -157,10 +171,10 @@ def validate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_validation(spark: SparkSession, base_dir: str, out: str) -> dict[str, int]:
     """Write the validation report, count PASS / FAIL, and fail the run on any FAIL."""
-    report = validate_alerts(spark, base_dir)
+    report = validate_alerts(spark, base_dir).checkpoint(eager=True)
     sinks.write_partitioned(report, out, ["date"])
-    stored = spark.read.parquet(out)
-    counts = stored.agg(F.count_if(F.col("validation") == "PASS").alias("PASS"),
+    # Only what this run checked decides; reports of other dates stay in the table.
+    counts = report.agg(F.count_if(F.col("validation") == "PASS").alias("PASS"),
                         F.count_if(F.col("validation") == "FAIL").alias("FAIL")).first()
     result = {"PASS": int(counts["PASS"]), "FAIL": int(counts["FAIL"])}
     if result["FAIL"] > 0:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -9,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise import BENCHMARK_SYMBOL
+from tickwise import BENCHMARK_SYMBOL, EXCHANGE_TZ
 from tickwise.functions import clock
 from tickwise.operators import alerts as A
 from tickwise.operators import routing as RT
@@ -25,29 +28,32 @@ LABEL_COLUMNS = ["twoH_max", "twoH_min", "twoH_pct", "fourH_max", "fourH_min", "
 ALERT_KEYS = ["alert_type", "symbol", "date", "hour", "minute"]
 
 
-def latest_slot(session: DataFrame):
-    """Scalar subquery: the latest decision slot any bar has reached.
+def latest_slot(spark: SparkSession, base_dir: str) -> dt.datetime | None:
+    """The latest decision slot any session bar has reached, in exchange time; None without bars.
 
-    The latest bar start plus 30 minutes, capped at the day's last slot
-    (15:30), found with one aggregate over the session bars.
+    The latest bar start plus 30 minutes, capped at the day's last slot (15:30).
+    Only the stored bar starts are read.
     """
+    starts = B.with_local_time(read_table(spark, base_dir, "stock_bars").select("t")).filter(clock.in_session("ts"))
     last = F.max("ts")
     cap = clock.at_minute(F.to_date(last), clock.LAST_SLOT_MINUTE)
-    return session.select(F.least(last + F.expr("INTERVAL 30 MINUTES"), cap)).scalar()
+    return starts.select(F.least(last + F.expr("INTERVAL 30 MINUTES"), cap)).first()[0]
+
+
+def _epoch_ms(local: dt.datetime) -> int:
+    return int(local.replace(tzinfo=ZoneInfo(EXCHANGE_TZ)).timestamp() * 1000)
 
 
 def feature_snapshot(spark: SparkSession, base_dir: str, slot: str | None = None, lookback_weeks: int = 16,
                      benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
     """Point-in-time feature rows of every symbol at one slot (default: the latest slot).
 
-    Only bars starting before the slot and within the lookback are read, so the
-    date predicate prunes storage; EMAs start at the lookback like a fresh run.
+    Only bars starting before the slot and within the lookback are read: both bounds
+    are filters on the stored bar start. EMAs start at the lookback like a fresh run.
     """
-    session = load_session_bars(spark, base_dir)
-    s = F.lit(slot).cast("timestamp_ntz") if slot else latest_slot(session)
-    start = s - F.make_dt_interval(F.lit(lookback_weeks * 7))
-    window = session.filter((F.col("ts") < s) & (F.col("ts") >= start)
-                            & (F.col("date") >= F.to_date(start)) & (F.col("date") <= F.to_date(s)))
+    at = (dt.datetime.fromisoformat(slot) if slot else latest_slot(spark, base_dir)) or dt.datetime(1970, 1, 1)
+    s = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+    window = load_session_bars(spark, base_dir, _epoch_ms(at - dt.timedelta(weeks=lookback_weeks)), _epoch_ms(at))
     day_bars = (F.col("date") == F.to_date(s)) & (F.col("ts") <= s - F.expr("INTERVAL 30 MINUTES"))
     return S.feature_rows(window, benchmark, slot_filter=F.col("slot_ts") == s, bar_filter=day_bars)
 

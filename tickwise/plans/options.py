@@ -26,11 +26,11 @@ def option_daily_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def option_ticker_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.ticker_decode(load_option_rows(spark, base_dir))
+    return O.ticker_decode(O.option_days(read_table(spark, base_dir, "option_bars"), "ticker"))
 
 
 def expiry_calendar(spark: SparkSession, base_dir: str, index_symbol: str = BENCHMARK_SYMBOL) -> DataFrame:
-    return O.expiry_calendar(load_option_rows(spark, base_dir), index_symbol)
+    return O.expiry_calendar(O.option_days(read_table(spark, base_dir, "option_bars"), "underlying"), index_symbol)
 
 
 def contract_grid(spark: SparkSession, base_dir: str, band: float = 0.30, rule: str = "mwf") -> DataFrame:
@@ -41,7 +41,7 @@ def contract_grid(spark: SparkSession, base_dir: str, band: float = 0.30, rule:
 def moneyness_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = load_option_rows(spark, base_dir)
     daily = load_bars(spark, base_dir)[2]
-    return O.moneyness(O.option_daily_snapshots(rows), O.ticker_decode(rows), daily)
+    return O.moneyness(O.option_daily_snapshots(rows), daily)
 
 
 def option_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,20 +51,17 @@ def option_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_gaps(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """(underlying, date) pairs with option bars but no stored snapshot under ``store``."""
-    rows = load_option_rows(spark, base_dir)
-    cands = O.snapshot_candidates(rows, read_table(spark, base_dir, "holidays"))
+    days = O.option_days(read_table(spark, base_dir, "option_bars"), "underlying")
+    cands = O.snapshot_candidates(days, read_table(spark, base_dir, "holidays"))
     stored = sinks.read_if_exists(spark, store, SNAPSHOT_DDL) if store else spark.createDataFrame([], SNAPSHOT_DDL)
     return O.snapshot_gaps(cands, stored)
 
 
 def option_snapshot_backfill(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Snapshots for the (underlying, date) pairs missing from ``store`` (all pairs when none)."""
-    rows = load_option_rows(spark, base_dir)
-    holidays = read_table(spark, base_dir, "holidays")
-    if store:
-        gaps = O.snapshot_gaps(O.snapshot_candidates(rows, holidays), sinks.read_if_exists(spark, store, SNAPSHOT_DDL))
-        rows = rows.join(gaps, ["underlying", "date"], "left_semi")
-    return O.cumulative_snapshots(rows, holidays)
+    gaps = snapshot_gaps(spark, base_dir, store) if store else None
+    rows = O.option_bar_rows(read_table(spark, base_dir, "option_bars"), gaps)
+    return O.cumulative_snapshots(rows, read_table(spark, base_dir, "holidays"))
 
 
 def run_option_snapshot_backfill(spark: SparkSession, base_dir: str, store: str) -> int:
@@ -74,15 +71,24 @@ def run_option_snapshot_backfill(spark: SparkSession, base_dir: str, store: str)
     rewritten, so the job can be re-run after a failure and resumes where it
     stopped.
     """
-    out = option_snapshot_backfill(spark, base_dir, store)
+    out = option_snapshot_backfill(spark, base_dir, store).checkpoint(eager=True)
     sinks.write_partitioned(out, store, ["underlying", "date", "hour"])
-    return spark.read.parquet(store).count()
+    return out.count()
 
 
 def pcr_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.pcr_history(option_snapshots(spark, base_dir))
 
 
+def market_pcr_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All put/call and option-volume features per underlying and snapshot hour."""
+    return P.market_pcr_features(option_snapshots(spark, base_dir))
+
+
+def run_market_pcr_features(spark: SparkSession, base_dir: str, out: str) -> None:
+    sinks.write_partitioned(market_pcr_features(spark, base_dir), out, ["date", "hour"])
+
+
 def run_pcr_history(spark: SparkSession, base_dir: str, out: str) -> None:
     sinks.write_partitioned(pcr_history(spark, base_dir), out, ["date", "hour"])
 

@@ -19,8 +19,15 @@ from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
 
 
-def load_session_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.session_bars(read_table(spark, base_dir, "stock_bars"))
+def load_session_bars(spark: SparkSession, base_dir: str, start_ms: int | None = None,
+                      end_ms: int | None = None) -> DataFrame:
+    """Clean session bars; a range of bar starts is applied to the stored times, so other bars are not read."""
+    landed = read_table(spark, base_dir, "stock_bars")
+    if start_ms is not None:
+        landed = landed.filter(F.col("t") >= start_ms)
+    if end_ms is not None:
+        landed = landed.filter(F.col("t") < end_ms)
+    return B.session_bars(landed)
 
 
 def load_bars(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

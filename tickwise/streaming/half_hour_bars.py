@@ -2,9 +2,9 @@
 
 Lateness rule: a five-minute bar is dropped when some page fetched strictly
 earlier already held a bar (of any symbol) starting more than 24 hours after
-it. In Structured Streaming that is an event-time watermark of 24 hours with
-pages arriving in fetch order; ``final_bars`` states the same result as a
-batch query so the stream can be checked against it and backfilled with it.
+it. A stream's watermark only moves between micro-batches, so the rule is applied
+page by page inside each batch, with the latest bar start of earlier batches
+kept beside the accepted bars. ``final_bars`` gives the same result as a batch query.
 """
 
 from __future__ import annotations
@@ -32,35 +32,45 @@ def page_bars(pages: DataFrame) -> DataFrame:
 def _earlier_page_max(bars: DataFrame) -> DataFrame:
     """Per page: the latest bar start held by any page fetched strictly earlier.
 
-    A running maximum over fetch time, in two levels so no single task sees
-    all pages: hour buckets get an exclusive prefix maximum over the
-    (calendar-bounded) bucket table, and pages within a bucket a running
-    maximum over strictly earlier fetch times.
+    A running maximum over fetch time. Pages are dealt out by ranges of fetch time
+    of about equal size, however many were fetched within an hour; each range takes
+    the maximum of the ranges before it from a table with one row per range.
     """
+    spark = bars.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pages = bars.groupBy("page_id", "fetched_at").agg(F.max("t").alias("page_max"))
-    pages = pages.select("*", F.date_trunc("hour", "fetched_at").alias("bucket"),
-                         F.unix_micros("fetched_at").alias("fu"))
-    buckets = pages.groupBy("bucket").agg(F.max("page_max").alias("bucket_max"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("bucket", F.max("bucket_max").over(before).alias("prior_buckets"))
-    within = Window.partitionBy("bucket").orderBy("fu").rangeBetween(Window.unboundedPreceding, -1)
-    p = pages.select("page_id", "bucket", F.max("page_max").over(within).alias("prior_in_bucket"))
-    p = p.join(buckets, "bucket")
-    return p.select("page_id", F.greatest("prior_in_bucket", "prior_buckets").alias("earlier_max"))
-
-
-def accepted_bars(pages: DataFrame) -> DataFrame:
-    """Session five-minute bars that pass the lateness rule, one per (symbol, t): the first accepted copy."""
-    bars = page_bars(pages)
+    pages = pages.select("page_id", "page_max", F.unix_micros("fetched_at").alias("fu"))
+    pages = pages.repartitionByRange(parts, "fu").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    prior, latest = [], None
+    for r in pages.groupBy("part").agg(F.max("page_max").alias("m")).orderBy("part").collect():
+        prior.append((r["part"], latest))
+        latest = r["m"] if latest is None else max(latest, r["m"])
+    before = spark.createDataFrame(prior, "part int, prior_parts bigint")
+    within = Window.partitionBy("part").orderBy("fu").rangeBetween(Window.unboundedPreceding, -1)
+    p = pages.select("page_id", "part", F.max("page_max").over(within).alias("prior_in_part"))
+    return p.join(before, "part").select("page_id", F.greatest("prior_in_part", "prior_parts").alias("earlier_max"))
+
+
+def timely_bars(bars: DataFrame, earlier_max: int | None = None) -> DataFrame:
+    """Session bars that pass the lateness rule; ``earlier_max`` is the latest bar start of pages before these."""
     late_ms = LATENESS_HOURS * 3600 * 1000
+    known = F.greatest("earlier_max", F.lit(earlier_max).cast("bigint"))
     b = bars.join(_earlier_page_max(bars), "page_id")
-    b = b.filter(F.col("earlier_max").isNull() | (F.col("earlier_max") - F.col("t") <= late_ms))
-    b = b.filter(clock.in_session("ts"))
+    return b.filter(known.isNull() | (known - F.col("t") <= late_ms)).filter(clock.in_session("ts"))
+
+
+def first_copies(bars: DataFrame) -> DataFrame:
+    """One bar per (symbol, t): the copy fetched first."""
     first = F.min_by(F.struct("o", "h", "l", "c", "v"), F.struct("fetched_at", "page_id")).alias("f")
-    g = b.groupBy("symbol", "t").agg(first)
+    g = bars.groupBy("symbol", "t").agg(first)
     return g.select("symbol", "t", *[F.col(f"f.{c}").alias(c) for c in ("o", "h", "l", "c", "v")])
 
 
+def accepted_bars(pages: DataFrame) -> DataFrame:
+    """Session five-minute bars that pass the lateness rule, one per (symbol, t): the first accepted copy."""
+    return first_copies(timely_bars(page_bars(pages)))
+
+
 def aggregate_windows(bars: DataFrame) -> DataFrame:
     w = F.window(F.timestamp_millis("t"), WINDOW)
     g = bars.groupBy("symbol", w.alias("w")).agg(
@@ -74,29 +84,46 @@ def final_bars(pages: DataFrame) -> DataFrame:
     return aggregate_windows(accepted_bars(pages))
 
 
-def stream_bars(page_stream: DataFrame) -> DataFrame:
-    """Streaming half-hour bars: watermark, de-duplication within it, tumbling windows."""
-    bars = page_bars(page_stream)
-    bars = bars.filter(clock.in_session("ts")).withWatermark("bar_time", f"{LATENESS_HOURS} hours")
-    bars = bars.dropDuplicatesWithinWatermark(["symbol", "t"])
-    w = F.window("bar_time", WINDOW)
-    g = bars.groupBy("symbol", w.alias("w")).agg(
-        F.min_by("o", "t").alias("o"), F.max("h").alias("h"), F.min("l").alias("l"),
-        F.max_by("c", "t").alias("c"), F.sum("v").alias("v"), F.count(F.lit(1)).alias("bar_count"))
-    return g.select("symbol", F.col("w.start").alias("window_start"), "o", "h", "l", "c", "v", "bar_count")
+ACCEPTED = "symbol string, t bigint, o double, h double, l double, c double, v double, fetched_at timestamp, page_id bigint"
+
+
+def add_pages(pages: DataFrame, batch_id: int, out: str, store: str) -> None:
+    """Apply one micro-batch: keep its timely bars and rebuild the half-hour bars of their dates.
+
+    ``store`` holds the accepted five-minute bars by date and batch, and the latest
+    bar start of every batch. Running a batch again replaces what it wrote.
+    """
+    spark = pages.sparkSession
+    bars = page_bars(pages).checkpoint(eager=True)
+    seen = sinks.read_if_exists(spark, f"{store}/latest", "latest bigint, batch bigint")
+    earlier = seen.filter(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+    day = F.to_date("ts").alias("date")
+    timely = timely_bars(bars, earlier).select(
+        *[c.split()[0] for c in ACCEPTED.split(", ")], day, F.lit(batch_id).cast("bigint").alias("batch"))
+    sinks.write_partitioned(timely, f"{store}/bars", ["date", "batch"])
+    latest = bars.agg(F.max("t").alias("latest")).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    sinks.write_partitioned(latest, f"{store}/latest", ["batch"])
+    kept = sinks.read_if_exists(spark, f"{store}/bars", f"{ACCEPTED}, date date, batch bigint")
+    touched = bars.select(day).distinct()
+    windows = aggregate_windows(first_copies(kept.filter(F.col("batch") <= batch_id).join(touched, "date", "left_semi")))
+    windows = windows.withColumn("date", F.to_date(clock.instant_to_local("window_start")))
+    sinks.write_partitioned(windows, out, ["date"])
 
 
 def start(spark: SparkSession, pages_dir: str, out: str, checkpoint: str | None = None,
           files_per_trigger: int = 1, available_now: bool = True):
-    """Append finished half-hour windows to a Parquet bar table; restartable from the checkpoint.
+    """Keep a Parquet table of half-hour bars, partitioned by date, up to date with arriving pages.
 
-    The checkpoint defaults to a folder under the cluster's ``spark.checkpoint.dir``.
+    Files must arrive in fetch order. Restartable: progress and accepted bars lie in
+    the checkpoint, by default a folder under the cluster's ``spark.checkpoint.dir``.
     """
     checkpoint = checkpoint or f"{sinks.checkpoint_dir(spark).rstrip('/')}/half_hour_bars"
     src = (spark.readStream.schema(SCHEMAS["bar_pages"])
            .option("maxFilesPerTrigger", files_per_trigger).parquet(pages_dir))
-    writer = (stream_bars(src).withColumn("date", F.to_date(clock.instant_to_local("window_start")))
-              .writeStream.format("parquet").outputMode("append").partitionBy("date")
-              .option("path", out).option("checkpointLocation", checkpoint))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_pages(batch, batch_id, out, f"{checkpoint}/accepted")
+
+    writer = src.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/progress")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
