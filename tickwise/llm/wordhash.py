@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20  # texts handled together; one longer text forms a chunk of its own
+CHUNK_BYTES = 1 << 20  # texts handled together; one longer text forms a chunk of its own
 CHUNK_ROWS = 4096
 SHINGLE_WORDS = 5
 
