@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickwise.llm import bagminhash, markov_lm, sharding
+from tickwise.llm import near_duplicates as near_duplicates_module
 from tickwise.llm.components import connected_components
 from tickwise.llm.decontamination import find_passages
 from tickwise.llm.exact_duplicates import exact_duplicates
@@ -78,6 +79,33 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == dict(enumerate(parent))
 
 
+def test_near_duplicates_beyond_the_hubs(spark):
+    """Many texts that each resemble only a few others, yet meet in the same buckets."""
+    draw = random.Random(3)
+    words = prose(draw, 700)
+    texts = [" ".join(words[at: at + 90]) for at in sorted(draw.sample(range(600), 110))]
+    core = prose(draw, 100)
+    for _ in range(60):
+        copy = list(core)
+        for _ in range(draw.randint(1, 6)):
+            copy[draw.randrange(100)] = draw.choice(words)
+        texts.append(" ".join(copy))
+    texts += [" ".join(["over", "and", "over", "again"] * n) for n in range(20, 60, 3)]
+    bags = [shingles(t) for t in texts]
+    close = {(i, j) for i, j in itertools.combinations(range(len(texts)), 2) if similarity(bags[i], bags[j]) >= 0.8}
+    rows = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    apart = rows.mapInArrow(near_duplicates_module._bags, "id bigint, bag binary").select("id", F.col("id").alias("class"), "bag")
+    found = {tuple(r) for r in near_duplicates_module._rare_pairs(apart, 0.8).collect()}
+    assert close and close <= found  # no link is missing,
+    assert len(found) < math.comb(len(texts), 2) / 10  # and few other pairs are compared
+
+    parent = list(range(len(texts)))
+    for _ in texts:
+        for i, j in close:
+            parent[i] = parent[j] = min(parent[i], parent[j])
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates(rows_of(spark, texts)).collect()} == dict(enumerate(parent))
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates(rows_of(spark, [])).count() == 0
     same = "the very same words in every row of this table"

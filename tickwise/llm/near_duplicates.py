@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,8 @@ from tickwise.llm.storage import stored
 
 SIMILARITY = 0.8
 PER_BAND = 5  # signature components in a band: 25 bands miss a pair of similarity 0.8 once in 20,000
-HUBS = 4  # documents of a bucket that all others of it are compared with
-PASSES = 2
+HUBS = 4  # documents of a bucket that all others of it are compared with first
+COUNTERS = 1 << 20  # of shingle frequencies; their number is fixed, whatever the corpus
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -28,10 +29,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lower case, punctuation ignored) have a weighted Jaccard similarity of at least
     ``similarity``; a class is a connected component of these links. Texts of equal
     words are one class and are compared once. Candidates share a band of their
-    signatures. In a bucket of many documents each is compared with the bucket's
-    hubs, the documents that meet most others in all their buckets, not with
-    everyone; a second pass takes other hubs where a bucket still spans several
-    classes.
+    signatures. In a bucket of many documents each is first compared with the
+    bucket's hubs, the documents that meet most others in all their buckets. Where a
+    bucket still spans several classes, its documents are joined by their rarest
+    shingles, which finds every link that is left (see ``_rare_pairs``).
 
     Null and empty texts, and texts without letters or digits, are each alone.
     Rows without an id have no class (null). Rows that repeat an id share its class.
@@ -55,17 +56,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bags = texts.join(reach.select("id").hint("merge"), "id").mapInArrow(
         _bags, f"id {id_type}, bag binary").dropDuplicates(["id"]).transform(stored)
 
-    links = None
-    for turn in range(PASSES):
-        if links is not None:
-            classes = connected_components(links)
-            members = members.drop("class").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
-                "id", "size", "bucket", F.xxhash64("id", F.lit(turn)).alias("reach"),
-                F.coalesce("component", "id").alias("class"))
-            split = members.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b")
-            members = members.join(split.select("bucket"), "bucket").transform(stored)
-        found = _verified(bags, _pairs(members, similarity), similarity).transform(stored)
-        links = found if links is None else links.union(found)
+    links = _verified(bags, _hub_pairs(members, similarity), similarity).transform(stored)
+    classes = connected_components(links).withColumnRenamed("node", "id")
+    members = members.join(classes, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("class"))
+    split = members.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b")
+    apart = members.join(split.select("bucket"), "bucket").select("id", "class").distinct()
+    apart = apart.hint("merge").join(bags, "id").transform(stored)
+    links = links.union(_verified(bags, _rare_pairs(apart, similarity), similarity).transform(stored))
     same = copies.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links)
     # Copies follow the document that stands for them; a class has the smallest id of all.
@@ -77,21 +74,83 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return out.withColumnRenamed("id", id_col)
 
 
-def _pairs(members: DataFrame, similarity: float) -> DataFrame:
+def _hub_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs (a, b), a < b, of a bucket's hubs with its members; sizes must allow the similarity."""
     order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "id")
     hubs = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= HUBS)
-    classed = "class" in members.columns
-    hubs = hubs.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"),
-                       *([F.col("class").alias("hub_class")] if classed else []))
+    hubs = hubs.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"))
     near = (F.col("id") != F.col("hub")) & (F.least("size", "hub_size") >= similarity * F.greatest("size", "hub_size"))
-    if classed:
-        near = near & (F.col("class") != F.col("hub_class"))
-    left, right = members.alias("m"), hubs.alias("h")
-    return left.join(right, (F.col("m.bucket") == F.col("h.bucket")) & near).select(
+    return members.join(hubs, "bucket").filter(near).select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
+def _rare_pairs(apart: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes that may reach the similarity; none that reaches it is missing.
+
+    With all shingles in one common order, two similar texts share one among the
+    first fifth or so of each. The order is from rare to frequent, so such a shingle
+    has few owners. What follows it in both texts must still suffice for the
+    similarity, which also parts the members of large groups that only share a core.
+    Frequencies come from a table of fixed size; shingles that share a counter only
+    change the order, not the result.
+    """
+    id_type = apart.schema["id"].dataType.simpleString()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for bag in batch["bag"]:
+                np.add.at(total, _counter(_elements(bag)), 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["counter", "owners"])
+
+    counted = apart.select("bag").mapInArrow(count, "counter bigint, owners bigint").groupBy("counter").agg(
+        F.sum("owners").alias("owners")).toArrow()
+    owners = np.zeros(COUNTERS, np.int64)
+    owners[counted["counter"].to_numpy()] = counted["owners"].to_numpy()
+    owners = apart.sparkSession.sparkContext.broadcast(owners)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, shingle, rank, size = [], [], [], []
+            for i, bag in enumerate(batch["bag"]):
+                element = _elements(bag)
+                often = owners.value[_counter(element)]
+                first = np.lexsort((element, often))[: len(element) - math.ceil(similarity * len(element) - 1e-9) + 1]
+                place = np.flatnonzero(often[first] > 1)  # the others have no second owner
+                row.append(np.full(len(place), i))
+                shingle.append(element[first[place]].view(np.int64))
+                rank.append(place)
+                size.append(np.full(len(place), len(element)))
+            if row:
+                row = pa.array(np.concatenate(row))
+                yield pa.RecordBatch.from_arrays([
+                    batch["id"].take(row), batch["class"].take(row),
+                    *(pa.array(np.concatenate(column)) for column in (shingle, rank, size))],
+                    ["id", "class", "shingle", "rank", "size"])
+
+    rare = apart.select("id", "class", "bag").mapInArrow(
+        rarest, f"id {id_type}, class {id_type}, shingle bigint, rank bigint, size bigint").transform(stored)
+    split = rare.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b")
+    rare = rare.join(split.select("shingle"), "shingle").transform(stored)
+    x, y = rare.alias("x"), rare.alias("y")
+    left = F.least(F.col("x.size") - F.col("x.rank"), F.col("y.size") - F.col("y.rank"))
+    enough = left * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size")) - 1e-6
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class")) & enough).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _elements(bag: pa.BinaryScalar) -> np.ndarray:
+    """Distinct 64-bit hashes for the shingles of a bag; the second copy of a shingle has another than the first."""
+    shingle = np.frombuffer(bag.as_buffer(), np.uint32)
+    copy = np.arange(len(shingle)) - np.searchsorted(shingle, shingle)
+    return W.mix((shingle.astype(np.uint64) << np.uint64(32)) | copy.astype(np.uint64))
+
+
+def _counter(element: np.ndarray) -> np.ndarray:
+    return (element % np.uint64(COUNTERS)).astype(np.int64)
+
+
 def _verified(bags: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose multisets of shingles reach the similarity."""
     id_type = bags.schema["id"].dataType.simpleString()
