@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import alerts as A
 from tickwise.operators import bars as B
+from tickwise.operators import snapshot as S
+from tickwise.operators.routing import trade_outcomes
+from tickwise.plans import alerts as alert_jobs
+from tickwise.plans import features as feature_jobs
 from tickwise.plans.stock import load_session_bars
 
 SLOTS = [dt.datetime(2024, 10, 8, 10, 0), dt.datetime(2024, 10, 9, 13, 30), dt.datetime(2024, 12, 2, 15, 30)]
@@ -110,3 +114,52 @@ def test_top_movers_break_ties_by_symbol(spark):
                                   "symbol string, date date, o double, h double, l double, c double, v double")
     out = A.top_movers_per_slot(hourly, daily, k=2).filter("list = 'most_actives' and hour = 10")
     assert [(r.rank, r.symbol) for r in out.orderBy("rank").collect()] == [(1, "AAA"), (2, "BBB")]
+
+
+def test_two_hour_ends_match_pandas(session):
+    symbol = session.agg(F.min("symbol")).first()[0]
+    bars = session.filter(F.col("symbol") == symbol)
+    pdf = bars.select("ts", "date").toPandas().sort_values("ts")
+    got = A.two_hour_ends(bars).toPandas()
+    assert len(got) and got["twoH_end"].isna().sum() <= 1  # only the last slot of all may have no bar after it
+    for r in got.sample(60, random_state=1).itertuples():
+        after = pdf[pdf["ts"] >= pd.Timestamp(r.date) + pd.Timedelta(hours=r.hour, minutes=r.minute)].head(4)
+        assert r.twoH_end == (after["date"].iloc[-1] if len(after) else None)
+
+
+def test_trade_outcomes(spark):
+    """Made-up alerts: both sides, all horizons, one without labels and one without a target."""
+    friday, monday, wednesday = dt.date(2024, 10, 4), dt.date(2024, 10, 7), dt.date(2024, 10, 9)
+    routed = spark.createDataFrame(
+        [("a", "X", friday, 12, 0, "cdvol_gainers", "call", "2H", 10.0), ("b", "X", friday, 12, 0, "cdvol_losers", "put", "1D", 10.0),
+         ("c", "X", friday, 12, 0, "cdvol_losers", "put", "3D", 10.0), ("a", "Y", friday, 12, 0, "cdvol_gainers", "call", "1D", 5.0)],
+        "strategy string, symbol string, date date, hour int, minute int, alert_type string, side string, horizon string, alert_price double")
+    labels = spark.createDataFrame(
+        [("X", friday, 12, 0, 10.0, monday, 0.03, -0.01, 0.02, 0.04, -0.05, -0.02, 0.06, -0.07, 0.01)],
+        "symbol string, date date, hour int, minute int, alert_price double, twoH_end date, twoH_max double, twoH_min double, "
+        "twoH_pct double, one_max double, one_min double, one_pct double, three_max double, three_min double, three_pct double")
+    targets = spark.createDataFrame(
+        [("a", "X", friday, 12, 0, monday, 0.03), ("b", "X", friday, 12, 0, monday, 0.06), ("a", "Y", friday, 12, 0, monday, 0.01)],
+        "strategy string, symbol string, date date, hour int, minute int, week date, target_value double")
+    got = {(r["strategy"], r["symbol"]): tuple(r)[8:] for r in trade_outcomes(routed, labels, targets).collect()}
+    assert got == {("a", "X"): (monday, 0.03, 0.03, 0.02, True), ("b", "X"): (monday, 0.06, 0.05, 0.02, False),
+                   ("c", "X"): (wednesday, None, 0.07, -0.01, None), ("a", "Y"): (monday, 0.01, None, None, None)}
+
+
+def test_trade_outcomes_keep_every_routed_alert(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    keys = ["strategy", "symbol", "date", "hour", "minute"]
+    out = alert_jobs.alert_trade_outcomes(spark, base).cache()
+    routed = alert_jobs.strategy_routing(spark, base).select(*keys)
+    assert out.count() and out.select(*keys).exceptAll(routed).isEmpty() and routed.exceptAll(out.select(*keys)).isEmpty()
+
+
+def test_universe_rows_need_only_its_symbols(spark, data_root):
+    """Features of the universe's symbols are the same with and without all other symbols."""
+    base = os.path.join(data_root, "sf0.001")
+    cut = S.model_inputs(feature_jobs.alert_feature_rows(spark, base), feature_jobs.ALERT_KEYS).toPandas()
+    whole = S.model_inputs(feature_jobs.alert_feature_rows(spark, base, feats=feature_jobs.feature_history(spark, base)),
+                           feature_jobs.ALERT_KEYS).toPandas()
+    order = feature_jobs.ALERT_KEYS
+    assert len(cut)
+    pd.testing.assert_frame_equal(*(f.loc[:, ~f.columns.duplicated()].sort_values(order).reset_index(drop=True) for f in (cut, whole)))

@@ -129,3 +129,14 @@ def test_flat_windows_have_no_score_after_a_long_history(spark):
     rows = spark.createDataFrame([("A", i, i, v) for i, v in enumerate(values)], "symbol string, t bigint, i int, v double")
     got = {r.window_start: r.score for r in S.window_anomalies(rows).collect()}
     assert all(got[i] is None for i in range(20_000, 20_016)) and got[19_000] is not None
+
+
+def test_trend_change_by_hour_matches_pandas(series):
+    parts = S.seasonal_decomposition(series)
+    pdf = parts.select("symbol", "t", "trend_change").toPandas()
+    pdf["hour"] = pd.to_datetime(pdf["t"], unit="ms", utc=True).dt.tz_convert("America/New_York").dt.hour
+    want = pdf.groupby(["symbol", "hour"])["trend_change"].describe()
+    got = S.trend_change_by_hour(parts).toPandas().set_index(["symbol", "hour"]).sort_index()
+    assert list(got.index) == list(want.index)
+    np.testing.assert_allclose(got.to_numpy(dtype="float64"), want[["count", "mean", "std", "min", "25%", "50%", "75%", "max"]].to_numpy(),
+                               rtol=1e-9, atol=1e-12)

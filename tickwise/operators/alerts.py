@@ -226,3 +226,10 @@ def forward_labels(session: DataFrame) -> DataFrame:
                 ratio_change(cc, ap).alias(f"{name}_pct")]
     out.append((F.col("twoH_n") >= 4).alias("complete"))
     return j.select(*out)
+
+
+def two_hour_ends(session: DataFrame) -> DataFrame:
+    """The date of the last of the four bars after every slot; null where no bar follows."""
+    after = Window.partitionBy("symbol").orderBy("t").rowsBetween(1, 4)
+    ends = session.select("symbol", "date", "t", F.last("date").over(after).alias("twoH_end"))
+    return slot_states(session).join(ends, ["symbol", "date", "t"]).select("symbol", "date", "hour", "minute", "twoH_end")

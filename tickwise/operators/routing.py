@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions import clock
@@ -27,6 +27,32 @@ def weekly_target_config(routed: DataFrame, model_config: DataFrame) -> DataFram
         "strategy", "symbol", "date", "hour", "minute", "week", "target_value")
 
 
+def trade_outcomes(routed: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
+    """Sell-by date, best and final move in the traded direction, and whether the week's target was reached.
+
+    ``labels`` are forward labels with ``twoH_end``, one row per symbol and slot;
+    ``targets`` has one target per routed alert. An alert without either keeps its
+    row, with nulls.
+    """
+    slot = ["symbol", "date", "hour", "minute"]
+    j = routed.join(labels.drop("alert_price"), slot, "left").join(
+        targets.select("strategy", *slot, "target_value"), ["strategy", *slot], "left")
+
+    def label(kind: str) -> Column:
+        names = {"2H": "twoH", "1D": "one", "3D": "three"}
+        return F.coalesce(*[F.when(F.col("horizon") == h, F.col(f"{name}_{kind}")) for h, name in names.items()])
+
+    call, put = F.col("side") == "call", F.col("side") == "put"
+    sell_by = (F.when(F.col("horizon") == "2H", F.col("twoH_end"))
+               .when(F.col("horizon") == "1D", clock.add_weekdays("date", 1))
+               .when(F.col("horizon") == "3D", clock.add_weekdays("date", 3)))
+    return j.select(
+        "strategy", *slot, "side", "horizon", "alert_price", sell_by.alias("sell_by"), "target_value",
+        F.when(call, label("max")).when(put, -label("min")).alias("best_move"),
+        F.when(call, label("pct")).when(put, -label("pct")).alias("final_move"),
+    ).withColumn("target_hit", F.col("best_move") >= F.col("target_value"))
+
+
 def latest_prediction_batch(routed: DataFrame) -> DataFrame:
     """Each strategy's routed alerts at its most recent slot.
 

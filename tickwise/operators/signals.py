@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions import clock
 from tickwise.functions.numeric import div, ratio_change
 
 SESSION_PERIOD = 13
@@ -92,6 +93,14 @@ def seasonal_decomposition(series: DataFrame, period: int = SESSION_PERIOD) -> D
                     ratio_change(F.col("trend"), F.lag("trend").over(w)).alias("trend_change"))
 
 
+def trend_change_by_hour(decomposed: DataFrame) -> DataFrame:
+    """Count, mean, sample SD, min, quartiles and max of the trend's change per symbol and exchange hour."""
+    x = F.col("trend_change")
+    return decomposed.groupBy("symbol", F.hour(clock.epoch_ms_to_local("t")).alias("hour")).agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+        *[F.percentile(x, F.lit(q / 100)).alias(f"p{q}") for q in (25, 50, 75)], F.max(x).alias("max"))
+
+
 LOWPASS_SCHEMA = "symbol string, t long, v double, line double, smooth double"
 
 

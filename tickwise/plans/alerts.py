@@ -18,7 +18,7 @@ from tickwise.operators.universes import members
 from tickwise.plans.ingest import BAR_PAGE_INGEST_SQL
 from tickwise.plans.options import PCR_HISTORY_SQL, market_pcr, market_pcr_features
 from tickwise.plans.stock import (FORWARD_LABELS_SQL, GARMAN_KLASS_VOLATILITY_SQL, RELATIVE_VOLATILITY_SQL,
-                                  SESSION_BARS_CTE, VOL_ADJUSTED_MOVERS_SQL, load_bars)
+                                  SESSION_BARS_CTE, VOL_ADJUSTED_MOVERS_SQL, load_bars, load_session_bars)
 from tickwise.sources import sinks
 from tickwise.sources.pages import bar_page_ingest
 from tickwise.sources.tables import read_table
@@ -81,6 +81,15 @@ def weekly_target_config(spark: SparkSession, base_dir: str) -> DataFrame:
     return RT.weekly_target_config(strategy_routing(spark, base_dir), read_table(spark, base_dir, "model_config"))
 
 
+def alert_trade_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every routed alert came to: when to sell, how far the price moved its way, and the week's target."""
+    session = load_session_bars(spark, base_dir)
+    slot = ["symbol", "date", "hour", "minute"]
+    labels = A.forward_labels(session).join(A.two_hour_ends(session), slot)
+    routed = strategy_routing(spark, base_dir)
+    return RT.trade_outcomes(routed, labels, RT.weekly_target_config(routed, read_table(spark, base_dir, "model_config")))
+
+
 def latest_prediction_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return RT.latest_prediction_batch(strategy_routing(spark, base_dir))
 

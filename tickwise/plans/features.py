@@ -99,8 +99,11 @@ def alert_feature_rows(spark: SparkSession, base_dir: str, universe: str = "tren
     Alerts are the feature rows passing a threshold screen (the slot alert
     rows are a subset of the feature rows), so no second slot pipeline runs.
     """
-    feats = feats if feats is not None else S.feature_rows(load_session_bars(spark, base_dir))
     m = members(read_table(spark, base_dir, "universes")).filter(F.col("universe") == universe).select("symbol")
+    if feats is None:
+        # Other symbols than the universe's and the benchmark have no part in these rows.
+        needed = m.union(spark.createDataFrame([(BENCHMARK_SYMBOL,)], "symbol string"))
+        feats = S.feature_rows(load_session_bars(spark, base_dir).join(needed, "symbol", "left_semi"))
     return feats.join(m, "symbol", "left_semi").select("*", F.explode("alert_types").alias("alert_type"))
 
 

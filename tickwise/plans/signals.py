@@ -25,6 +25,11 @@ def seasonal_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.seasonal_decomposition(_series(spark, base_dir))
 
 
+def volume_trend_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In which hours of the day each symbol's volume trend rises or falls."""
+    return S.trend_change_by_hour(seasonal_decomposition(spark, base_dir))
+
+
 def lowpass_trend(spark: SparkSession, base_dir: str, cutoff: float = 0.1) -> DataFrame:
     return S.lowpass_trend(load_session_bars(spark, base_dir), cutoff)
 
