@@ -20,6 +20,12 @@ def nan_to_null(x: Column | str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+def finite(x: Column | str) -> Column:
+    """x, or NULL where it is NaN or infinite."""
+    x = col(x)
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
 def div(a: Column | str, b: Column | str) -> Column:
     """a / b, NULL when b is 0 or either side is NULL."""
     return F.try_divide(col(a), col(b))

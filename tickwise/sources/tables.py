@@ -37,6 +37,7 @@ SCHEMAS: dict[str, str] = {
         "as_of DATE, symbol STRING, expiration DATE, option_type STRING, contract_symbol STRING, strike DOUBLE"
     ),
     "vendor_pcr": "symbol STRING, x STRING, value DOUBLE",
+    "slot_files": "file_id BIGINT, path STRING, modified_at TIMESTAMP, body STRING",
     "universes": "universe STRING, symbol STRING",
     "holidays": "date DATE, name STRING",
     "strategies": "strategy STRING, alert_type STRING, side STRING, horizon STRING, enabled BOOLEAN",
