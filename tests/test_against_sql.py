@@ -43,6 +43,8 @@ CASES = [
      ["strategy", "symbol", "date", "hour", "minute"]),
     ("alerts_with_pcr", alerts.alerts_with_pcr, alerts.ALERTS_WITH_PCR_SQL,
      ["alert_type", "symbol", "date", "hour", "minute"]),
+    ("option_contract_returns", alerts.option_contract_returns, alerts.OPTION_CONTRACT_RETURNS_SQL,
+     ["strategy", "symbol", "date", "contract"]),
     ("validate_alerts", alerts.validate_alerts, alerts.VALIDATE_ALERTS_SQL,
      ["universe", "alert_type", "symbol", "date", "hour"]),
     ("benchmark_relative_features", stock.benchmark_relative_features, stock.BENCHMARK_RELATIVE_FEATURES_SQL,

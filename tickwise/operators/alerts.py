@@ -16,6 +16,7 @@ from tickwise.functions import rolling as R
 from tickwise.functions.numeric import div, ratio_change, rnd
 from tickwise.operators.bars import partial_day_rows, slot_states
 from tickwise.operators.indicators import by_date
+from tickwise.operators.quantiles import tenth_edges
 
 GAINER_THRESHOLD = 0.36
 LOSER_THRESHOLD = -0.21
@@ -233,3 +234,24 @@ def two_hour_ends(session: DataFrame) -> DataFrame:
     after = Window.partitionBy("symbol").orderBy("t").rowsBetween(1, 4)
     ends = session.select("symbol", "date", "t", F.last("date").over(after).alias("twoH_end"))
     return slot_states(session).join(ends, ["symbol", "date", "t"]).select("symbol", "date", "hour", "minute", "twoH_end")
+
+
+def outcomes_by_level(labelled: DataFrame) -> DataFrame:
+    """Forward returns by tenth of each screening measure: (measure, bucket, count, low, high, mean labels, up_share).
+
+    Equal values share a bucket, so some buckets may be absent. Rows without a
+    value of a measure are left out of it.
+    """
+    measures = {
+        "volume_14_56MA_diff": F.col("volume_14_56MA_diff"), "return_vol_8H": F.col("return_vol_8H"),
+        "cd_vol": rnd(div("price_change_D", "return_vol_5D"), 3), "vol_ratio": rnd(div("return_vol_8H", "return_vol_5D"), 3)}
+    labels = ["twoH_pct", "one_pct", "three_pct"]
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), x.cast("double").alias("x")) for name, x in measures.items()])
+    # Read twice, for the edges and for the outcomes: the feature rows behind it are computed once.
+    rows = labelled.select(*labels, F.inline(values)).filter("x IS NOT NULL").checkpoint(eager=True)
+    level = rows.join(tenth_edges(rows, ["measure"], "x"), "measure").withColumn(
+        "bucket", F.size(F.filter("edges", lambda e: e < F.col("x"))) + 1)
+    return level.groupBy("measure", "bucket").agg(
+        F.count("x").alias("count"), F.min("x").alias("low"), F.max("x").alias("high"),
+        *[F.avg(name).alias(f"mean_{name}") for name in labels],
+        (F.count_if(F.col("one_pct") > 0) / F.count("x")).alias("up_share"))

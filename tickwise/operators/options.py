@@ -17,6 +17,7 @@ from tickwise import BENCHMARK_SYMBOL
 from tickwise.functions import clock
 from tickwise.functions import expiries as X
 from tickwise.functions import tickers as TK
+from tickwise.functions.numeric import ratio_change
 
 FIRST_SNAPSHOT_HOUR = 10
 LAST_SNAPSHOT_HOUR = 15
@@ -186,3 +187,33 @@ def otm_ladder(alerts: DataFrame, chain: DataFrame) -> DataFrame:
 
     return g.select("strategy", "symbol", "date", "close",
                     F.concat(dated(two_week), dated(one_week)).alias("contracts"))
+
+
+def contract_returns(ladder: DataFrame, option_bars: DataFrame) -> DataFrame:
+    """What every contract listed for an alert returned over the next one and three weekdays.
+
+    ``ladder`` has strategy, symbol, date and contracts. Returns are relative to the
+    open of the first bar after the alert's date; a contract without a trade in the
+    three weekdays keeps its row, with 0 bars. Each listing looks up its own few
+    days, so bars are joined by contract and day and never by a range. Of bars
+    delivered twice for one hour the one with the larger volume, then close, counts.
+    """
+    listed = ladder.select("strategy", "symbol", "date", F.explode("contracts").alias("contract")).distinct()
+    key = ["symbol", "date", "contract"]
+    days = F.sequence(F.date_add("date", 1), clock.add_weekdays("date", 3))
+    wanted = listed.select(*key).distinct().select("*", F.explode(days).alias("day"))
+    bars = option_bars.select(
+        F.col("underlying").alias("symbol"), F.regexp_replace("ticker", "^O:", "").alias("contract"),
+        F.to_date(clock.epoch_ms_to_local("t")).alias("day"), "t", F.struct("v", "c", "o", "h", "l").alias("bar"))
+    hours = wanted.join(bars, ["symbol", "contract", "day"]).groupBy(*key, "day", "t").agg(F.max("bar").alias("bar"))
+    hours = hours.withColumn("soon", F.col("day") <= clock.add_weekdays("date", 1))
+    spans = {"one": F.col("soon"), "three": F.lit(True)}
+    sums = [F.count(F.lit(1)).alias("bars"), F.min_by("bar.o", "t").alias("entry_price")]
+    for name, inside in spans.items():
+        sums += [F.max(F.when(inside, F.col("bar.h"))).alias(f"{name}_max"), F.min(F.when(inside, F.col("bar.l"))).alias(f"{name}_min"),
+                 F.max_by("bar.c", F.when(inside, F.col("t"))).alias(f"{name}_pct")]
+    traded = hours.groupBy(*key).agg(*sums)
+    returns = [ratio_change(F.col(f"{name}_{part}"), F.col("entry_price")).alias(f"{name}_{part}")
+               for name in spans for part in ("max", "min", "pct")]
+    return listed.join(traded, key, "left").select(
+        "strategy", *key, F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"), "entry_price", *returns)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 _ID_BITS = 33  # monotonically_increasing_id keeps the partition id above the lower 33 bits
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: tuple[float, ...]) -> DataFrame:
-    """One row per group: keys, n and ``q_<i>`` = quantile qs[i] (type 7, linear interpolation)."""
+def ranked_values(df: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """Every non-null value with its rank in its group (keys, _x, n, _rank from 0), and the groups' sizes (keys, n)."""
     x = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = x.repartitionByRange(parts, *keys, "_x").sortWithinPartitions(*keys, "_x")
@@ -35,11 +35,25 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: tuple[float,
                            .alias("_before"), F.sum("_c").over(Window.partitionBy(*keys)).alias("n"))
     ranked = ided.join(counts, ["_pid", *keys]).select(
         *keys, "_x", "n", (F.col("_before") + F.col("_id") - F.col("_first")).alias("_rank"))
+    return ranked, counts.select(*keys, "n").distinct()
+
+
+def tenth_edges(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """keys and ``edges``: the nine smallest values that 1, 2, ... 9 tenths of the group's values do not exceed."""
+    ranked, sizes = ranked_values(df, keys, value)
+    wanted = sizes.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(9))).alias("k"), "n").select(
+        *keys, "k", F.expr("(k * n + 9) div 10 - 1").alias("_rank"))
+    found = wanted.join(ranked.select(*keys, "_rank", "_x"), [*keys, "_rank"])
+    return found.groupBy(*keys).agg(F.array_sort(F.collect_list("_x")).alias("edges"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: tuple[float, ...]) -> DataFrame:
+    """One row per group: keys, n and ``q_<i>`` = quantile qs[i] (type 7, linear interpolation)."""
+    ranked, sizes = ranked_values(df, keys, value)
     targets = []
     for i, q in enumerate(qs):
         pos = F.lit(q) * (F.col("n") - 1)
         targets.append(F.struct(F.lit(i).alias("i"), pos.alias("pos")))
-    sizes = counts.select(*keys, "n").distinct()
     wanted = sizes.select(*keys, "n", F.explode(F.array(*targets)).alias("t")).select(
         *keys, "n", F.col("t.i").alias("i"), F.col("t.pos").alias("pos"))
     wanted = wanted.select("*", F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))).alias("_rank"))

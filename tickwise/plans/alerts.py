@@ -103,6 +103,11 @@ def otm_contract_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.otm_ladder(alerts, read_table(spark, base_dir, "listed_chain"))
 
 
+def option_contract_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returns of every out-of-the-money contract listed for a mover, at traded option prices."""
+    return O.contract_returns(otm_contract_ladder(spark, base_dir), read_table(spark, base_dir, "option_bars"))
+
+
 def labelled_alerts(spark: SparkSession, base_dir: str, universe: str = "backfill") -> DataFrame:
     session, _, daily = load_bars(spark, base_dir)
     alerts = A.universe_alerts(A.slot_alerts(A.slot_alert_inputs(session, daily)),
@@ -345,3 +350,28 @@ SELECT strategy, symbol, date, close,
     list_transform(ordered, lambda x: symbol || strftime(date + CAST((11 - w) % 7 AS INTEGER), '%y%m%d') || letter
       || lpad(CAST(CAST(round(x * 1000) AS BIGINT) AS VARCHAR), 8, '0'))) AS contracts
 FROM o"""
+
+OPTION_CONTRACT_RETURNS_SQL = f"""WITH ladder AS ({OTM_CONTRACT_LADDER_SQL}),
+listed AS (SELECT DISTINCT strategy, symbol, date, unnest(contracts) AS contract FROM ladder),
+ends AS (
+  SELECT *, date + CASE WHEN isodow(date) = 5 THEN 3 ELSE 1 END AS one_end,
+    date + CASE WHEN isodow(date) <= 2 THEN 3 ELSE 5 END AS three_end
+  FROM listed
+),
+bars AS (
+  SELECT *, CAST(timezone('America/New_York', to_timestamp(t / 1000)) AS DATE) AS day FROM option_bars
+  QUALIFY row_number() OVER (PARTITION BY underlying, ticker, t ORDER BY v DESC, c DESC) = 1
+),
+w AS (
+  SELECT e.strategy, e.symbol, e.date, e.contract, count(b.t) AS bars, arg_min(b.o, b.t) AS entry_price,
+    max(b.h) FILTER (WHERE b.day <= e.one_end) AS h1, min(b.l) FILTER (WHERE b.day <= e.one_end) AS l1,
+    arg_max(b.c, b.t) FILTER (WHERE b.day <= e.one_end) AS c1, max(b.h) AS h3, min(b.l) AS l3, arg_max(b.c, b.t) AS c3
+  FROM ends e LEFT JOIN bars b
+    ON b.underlying = e.symbol AND b.ticker = 'O:' || e.contract AND b.day > e.date AND b.day <= e.three_end
+  GROUP BY ALL
+)
+SELECT strategy, symbol, date, contract, bars, entry_price,
+  h1 / nullif(entry_price, 0) - 1 AS one_max, l1 / nullif(entry_price, 0) - 1 AS one_min,
+  c1 / nullif(entry_price, 0) - 1 AS one_pct, h3 / nullif(entry_price, 0) - 1 AS three_max,
+  l3 / nullif(entry_price, 0) - 1 AS three_min, c3 / nullif(entry_price, 0) - 1 AS three_pct
+FROM w"""

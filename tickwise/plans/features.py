@@ -92,6 +92,11 @@ def run_labelled_history(spark: SparkSession, base_dir: str, out: str, date_from
     sinks.write_partitioned(rows, out, ["date"])
 
 
+def filter_level_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forward returns by tenth of each screening measure over all labelled slots, to choose alert thresholds."""
+    return A.outcomes_by_level(labelled_history(spark, base_dir))
+
+
 def alert_feature_rows(spark: SparkSession, base_dir: str, universe: str = "trend",
                        feats: DataFrame | None = None) -> DataFrame:
     """Feature rows of the universe's alerts, one per (alert_type, symbol, slot).
