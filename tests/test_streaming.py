@@ -174,3 +174,29 @@ def test_live_stream_loses_no_slot(spark, scratch_dir):
     got = [key(r) for r in spark.read.parquet(out).collect()]
     assert {k[1] for k in want} == {"AAA", "BBB", "RARE"}
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_audit_names_what_late_bars_changed(spark):
+    days = [d for d in (dt.date(2024, 5, 1) + dt.timedelta(days=i) for i in range(12)) if d.weekday() < 5][:7]
+    rows = []
+    for i, day in enumerate(days):
+        for hour in (10, 11, 12):
+            jump = 1.3 if i == 6 else 1.0
+            delay = 300 if i == 6 and hour == 10 else 1  # the last day's first bar lands five hours late
+            rows.append(_landed("LATE", day, hour, 0, (100.0 + i) * jump, 10.0, delay))
+            rows.append(_landed("AAA", day, hour, 0, (100.0 + i) * jump, 10.0, 1))
+    # A first version of a bar that showed a jump which its correction, an hour later, takes back.
+    rows.append(_landed("FIX", days[6], 10, 0, 150.0, 10.0, 1))
+    rows.append(_landed("FIX", days[6], 10, 0, 106.0, 10.0, 61))
+    rows += [_landed("FIX", day, 10, 0, 100.0 + (-1) ** i * 5, 10.0, 1) for i, day in enumerate(days[:6])]
+    stock = spark.createDataFrame(rows, SCHEMAS["stock_bars"])
+    symbols = spark.createDataFrame([("AAA",), ("LATE",), ("FIX",)], "symbol string")
+    found = L.alert_audit(stock, symbols).collect()
+    last = {(r.symbol, r.hour, r.minute): r for r in found if r.date == days[6] and r.alert_type == "cdvol_gainers"}
+    assert {r.status for r in found if r.symbol == "AAA"} == {"both"}
+    assert all(r.live_price == r.final_price and r.live_cd_vol == r.final_cd_vol for r in found if r.symbol == "AAA")
+    assert last["LATE", 10, 30].status == "final_only" and last["LATE", 10, 30].live_price is None
+    assert last["LATE", 11, 30].status == "both"
+    assert last["FIX", 10, 30].live_price == 150.0 and last["FIX", 10, 30].final_price == 106.0
+    on_time = L.alert_audit(stock.filter("symbol = 'AAA'"), symbols)
+    assert on_time.filter("status <> 'both'").count() == 0 < on_time.count()
