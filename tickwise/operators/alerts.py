@@ -16,7 +16,7 @@ from tickwise.functions import rolling as R
 from tickwise.functions.numeric import div, ratio_change, rnd
 from tickwise.operators.bars import partial_day_rows, slot_states
 from tickwise.operators.indicators import by_date
-from tickwise.operators.quantiles import tenth_edges
+from tickwise.operators.quantiles import exact_quantiles, tenth_edges
 
 GAINER_THRESHOLD = 0.36
 LOSER_THRESHOLD = -0.21
@@ -255,3 +255,34 @@ def outcomes_by_level(labelled: DataFrame) -> DataFrame:
         F.count("x").alias("count"), F.min("x").alias("low"), F.max("x").alias("high"),
         *[F.avg(name).alias(f"mean_{name}") for name in labels],
         (F.count_if(F.col("one_pct") > 0) / F.count("x")).alias("up_share"))
+
+
+DESCRIBED = (0.1, 0.3, 0.4, 0.5, 0.6, 0.7, 0.9)
+
+
+def describe_measures(labelled: DataFrame, members: DataFrame) -> DataFrame:
+    """Distribution of volatility ratios and screening measures: overall, by hour and by universe.
+
+    A row counts in every universe of ``members`` (distinct universe, symbol) that
+    lists its symbol. Quantiles are interpolated between the ordered values; a
+    measure without values has count 0.
+    """
+    measures = {
+        "return_vol_8H": F.col("return_vol_8H"), "range_volatility": F.col("range_volatility"),
+        "volume_14_56MA_diff": F.col("volume_14_56MA_diff"),
+        "hour_vol_8hour_diff": ratio_change(F.abs("price_change_H"), "return_vol_8H"),
+        "cd_vol": rnd(div("price_change_D", "return_vol_5D"), 3), "vol_ratio": rnd(div("return_vol_8H", "return_vol_5D"), 3)}
+    # Read once for each grouping and again for the quantiles: the feature rows behind it are computed once.
+    rows = labelled.select("symbol", "hour", *[x.cast("double").alias(f"_{name}") for name, x in measures.items()]).checkpoint(eager=True)
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(f"_{name}").alias("x")) for name in measures])
+    everywhere = F.array(F.struct(F.lit("all").alias("grouping"), F.lit("all").alias("group")),
+                         F.struct(F.lit("hour").alias("grouping"), F.col("hour").cast("string").alias("group")))
+    grouped = rows.select(F.inline(everywhere), values.alias("values")).union(
+        rows.join(members, "symbol").select(F.lit("universe"), "universe", values))
+    long = grouped.select("grouping", "group", F.inline("values"))
+    keys = ["grouping", "group", "measure"]
+    stats = long.groupBy(*keys).agg(F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+                                    F.min("x").alias("min"), F.max("x").alias("max"))
+    places = [F.col(f"q_{i}").alias(f"p{round(q * 100)}") for i, q in enumerate(DESCRIBED)]
+    return stats.join(exact_quantiles(long, keys, "x", DESCRIBED), keys, "left").select(
+        *keys, "count", "mean", "std", "min", *places, "max")

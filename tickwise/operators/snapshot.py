@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import BENCHMARK_SYMBOL
-from tickwise.functions.numeric import div, rnd
+from tickwise.functions.numeric import div, ratio_change, rnd
 from tickwise.operators import pointintime as PT
 from tickwise.operators.alerts import MIN_HISTORY_BARS, _history_counts, alert_types, cd_vol
 from tickwise.operators.bars import daily_bars, hourly_bars, partial_day_rows, slot_states
@@ -101,7 +101,11 @@ def bar_asof_features(session: DataFrame, bar_filter: Column | None = None) -> D
     d_asof = d_asof.select("symbol", "t", *DAILY_COLUMNS)
 
     vol = bar_volume_features(session)
-    extra = keep.select("symbol", "t", "vw", "n")
+    by_start = Window.partitionBy("symbol").orderBy("t")
+    half_hour = session.withColumns({"std_volatility": ratio_change("c", F.lag("c").over(by_start)),
+                                     "range_volatility": div(F.col("h") - F.col("l"), "c")})
+    half_hour = half_hour.filter(bar_filter) if bar_filter is not None else half_hour
+    extra = half_hour.select("symbol", "t", "vw", "n", "std_volatility", "range_volatility")
     return extra.join(h_asof, ["symbol", "t"]).join(d_asof, ["symbol", "t"]).join(vol, ["symbol", "t"])
 
 
@@ -142,7 +146,8 @@ def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_hist
                 F.weekday("date").alias("day_of_week"), F.dayofmonth("date").alias("day_of_month"),
                 F.year("date").alias("year")]
     screens = alert_types(cd_vol(F.col("price_change_D"), F.col("return_vol_5D")), F.col("volume_14_56MA_diff"))
-    out = j.select("symbol", "date", "hour", "minute", "slot_ts", "alert_price", "vw", "n", "history_bars",
+    out = j.select("symbol", "date", "hour", "minute", "slot_ts", "alert_price", "vw", "n", "std_volatility",
+                   "range_volatility", "history_bars",
                    *calendar, *VOLUME_COLUMNS, *HOURLY_COLUMNS, *DAILY_COLUMNS, *bench_cols,
                    screens.alias("alert_types"))
     rounded = [rnd(F.col(c), digits).alias(c) if isinstance(out.schema[c].dataType, T.DoubleType) and

@@ -97,6 +97,11 @@ def filter_level_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.outcomes_by_level(labelled_history(spark, base_dir))
 
 
+def slot_measure_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of volatility ratios and screening measures over all labelled slots, by hour and universe."""
+    return A.describe_measures(labelled_history(spark, base_dir), members(read_table(spark, base_dir, "universes")))
+
+
 def alert_feature_rows(spark: SparkSession, base_dir: str, universe: str = "trend",
                        feats: DataFrame | None = None) -> DataFrame:
     """Feature rows of the universe's alerts, one per (alert_type, symbol, slot).
