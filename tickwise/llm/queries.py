@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_pairs, decontamination, exact_duplicates, markov_lm, near_duplicates
-from tickwise.llm import quality_rules, secret_scan, sharding, token_counts, web_archives
+from tickwise.llm import byte_pairs, collocations, decontamination, exact_duplicates, main_text, markov_lm, near_duplicates
+from tickwise.llm import quality_rules, secret_scan, sharding, token_alignment, token_counts, web_archives
+from tickwise.llm.storage import stored
 from tickwise.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -27,6 +29,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def pieces_path() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+
+
 def fold(folds: int, id_col: str = "doc_id") -> Column:
     """The fold of a document: CRC-32 of its id's decimal digits, modulo the number of folds."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
@@ -102,3 +109,23 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = quality_rules.score_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"),
                                          learn=fold(3, "id") != 1)
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of every language whose words occur together most above chance."""
+    return collocations.mine_phrases(_table(spark, sf_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    texts = main_text.extract_main_text(_table(spark, sf_dir, "pages").select("page_id", "url", "html"), text_col="text")
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def document_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual its pairs of tokens are."""
+    aligned = token_alignment.align_tokens(_table(spark, sf_dir, "documents"), vocabulary_path(), pieces_path())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return token_alignment.link_strengths(aligned).select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
