@@ -10,6 +10,7 @@ import dataclasses
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,64 @@ from sentencepiece import SentencePieceProcessor
 from tickwise.llm import byte_pairs as B
 from tickwise.llm import wordhash as W
 
+CACHED_WORDS = 2_000_000  # encoded words a Python worker keeps; beyond that it starts afresh
 _BLANK = 32
 
 
 @dataclasses.dataclass
 class Pieces:
-    """A piece model and the bytes that each of its tokens stands for."""
+    """A piece model, the bytes that each of its tokens stands for, and words that are encoded already.
+
+    Words are blanks and what follows them. No piece goes on after a word's end, so each
+    word has the same tokens wherever it stands, and is encoded once.
+    """
 
     model: SentencePieceProcessor
     token_bytes: np.ndarray
     token_start: np.ndarray
+    known: np.ndarray = dataclasses.field(default_factory=lambda: np.zeros(0, np.uint64))  # sorted hashes
+    place: np.ndarray = dataclasses.field(default_factory=lambda: np.zeros(0, np.int64))
+    count: np.ndarray = dataclasses.field(default_factory=lambda: np.zeros(0, np.int64))
+    tokens: np.ndarray = dataclasses.field(default_factory=lambda: np.zeros(0, np.int64))
 
     @property
     def token_length(self) -> np.ndarray:
         return np.diff(self.token_start)
 
+    def encode(self, data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(tokens, number of tokens of each row) of texts that start with a blank, which the model puts there itself."""
+        if not len(data):
+            return np.zeros(0, np.int64), np.zeros(len(begin) - 1, np.int64)
+        blank = data == _BLANK
+        start = blank.copy()
+        start[1:] &= ~blank[:-1]
+        start[begin[:-1][np.diff(begin) > 0]] = True
+        start = np.flatnonzero(start)
+        stop = np.append(start[1:], len(data))
+        up, down = W.Powers.upto(len(data) + 1)
+        prefix = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(W.mix(data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=prefix[1:])
+        word, example, back = np.unique(W.mix((prefix[stop] - prefix[start]) * down[start]), return_index=True, return_inverse=True)
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            self.place = self.count = np.zeros(0, np.int64)
+        new = np.flatnonzero(~np.isin(word, self.known, assume_unique=True))
+        if len(new):
+            text = data.tobytes()
+            found = self.model.encode([text[start[i] + 1: stop[i]].decode("utf-8") for i in example[new]], num_threads=1)
+            found = [x or [self.model.piece_to_id("▁")] for x in found]  # a single blank
+            count = np.array([len(x) for x in found], np.int64)
+            at = np.searchsorted(self.known, word[new])
+            self.place = np.insert(self.place, at, len(self.tokens) + np.cumsum(count) - count)
+            self.count = np.insert(self.count, at, count)
+            self.known = np.insert(self.known, at, word[new])
+            self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(found), np.int64, int(count.sum()))])
+        at = np.searchsorted(self.known, word)[back]
+        count = self.count[at]
+        end = np.cumsum(count)
+        tokens = self.tokens[np.repeat(self.place[at] - (end - count), count) + np.arange(end[-1])]
+        return tokens, np.diff(np.concatenate([[0], end])[np.searchsorted(start, begin)])
+
 
 @lru_cache(maxsize=2)
 def load_pieces(content: bytes) -> Pieces:
@@ -42,6 +86,8 @@ def load_pieces(content: bytes) -> Pieces:
     model = SentencePieceProcessor(model_proto=content)
     spelled = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
                for i in range(model.vocab_size())]
+    if any(b" " in s.lstrip(b" ") for s in spelled):
+        raise ValueError("the model has pieces that reach from one word into the next")
     return Pieces(model, np.frombuffer(b"".join(spelled), np.uint8), np.concatenate([[0], np.cumsum([len(s) for s in spelled])]))
 
 
@@ -64,9 +110,10 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, id_col: str = "d
 
     ``vocabulary`` is the path of a byte-level BPE file (side A), ``pieces`` that of a
     piece model (side B). Both read the text with a blank in front, A because it is put
-    there, B by itself. ``groups`` spells the aligned ids: ``a1,a2|b1;a3|b2,b3``. A token of A and one of B are
-    linked where they end at the same byte; ``links`` packs the distinct pairs of ids as
-    64-bit integers (A's id in the upper half), ``times`` how often each occurs as 32-bit ones.
+    there, B by itself. ``groups`` spells the aligned ids: ``a1,a2|b1;a3|b2,b3``. A token
+    of A and one of B are linked where they end at the same byte; ``links`` packs the
+    distinct pairs of ids as 64-bit integers (A's id in the upper half), ``times`` how
+    often each occurs as 32-bit ones.
 
     A text that is null, empty, or that either side does not spell exactly has no tokens.
     Rows that repeat an id each give a row. Other columns are not read.
@@ -115,10 +162,7 @@ def align_chunk(data: np.ndarray, offsets: np.ndarray, a_side: B.Vocabulary, b_s
     begin = np.concatenate([[0], np.cumsum(np.diff(offsets) + filled)])
     a, a_count = B.encode_chunk(spaced, begin, a_side)
     a = a.astype(np.int64)
-    texts = [data[offsets[i]: offsets[i + 1]].tobytes().decode("utf-8") for i in range(rows)]
-    encoded = b_side.model.encode(texts, num_threads=1)
-    b_count = np.array([len(x) for x in encoded], np.int64)
-    b = np.fromiter((i for x in encoded for i in x), np.int64, int(b_count.sum()))
+    b, b_count = b_side.encode(spaced, begin)
     same = filled & _spells(a, a_count, a_side, spaced, begin) & _spells(b, b_count, b_side, spaced, begin)
     a, b = a[np.repeat(same, a_count)], b[np.repeat(same, b_count)]
     a_count, b_count = a_count * same, b_count * same
