@@ -134,7 +134,7 @@ def test_components(spark):
 def test_benchmark_passages(spark):
     draw = random.Random(4)
     items = [" ".join(prose(draw, n)) for n in (14, 14, 30, 57, 57, 200)] + [None, "too short", ""]
-    docs = [None, "", "a b"]
+    docs = [None, "", "a b", "Too short!", "Not too short", "too, short. too"]
     for item in items[:6]:
         words = item.split()
         docs += [" ".join(prose(draw, 50) + words + prose(draw, 40)), item.upper().replace(" ", ", "), " ".join(words[:-1]),
@@ -149,7 +149,7 @@ def test_benchmark_passages(spark):
         words, bag = re.findall(r"\w+", (doc or "").lower()), shingles(item)
         n = len((item or "").split())
         if n < 5 or len(words) < 5:
-            return 0.0
+            return float(0 < n < 5 and words == (item or "").lower().split())
         return max(similarity(shingles(" ".join(words[i: i + n])), bag) for i in range(max(1, len(words) - n + 1)))
 
     want = {(i, j): s for i, d in enumerate(docs) for j, t in enumerate(items) if (s := best(d, t)) >= 0.8}
@@ -217,6 +217,25 @@ def test_shards_are_balanced(spark):
     assert sharding.shard_documents(rows_of(spark, [])).count() == 0
 
 
+def test_pipeline_stages_on_odd_rows(spark, data_root):
+    """Repeated rows, repeated ids with different texts, rows without an id, null texts, and an empty table."""
+    draw = random.Random(12)
+    long = [" ".join(prose(draw, 80)) for _ in range(4)]
+    docs = [(1, long[0], "a"), (1, long[0], "a"), (1, long[0], "a"), (1, long[1], "a"), (2, long[0] + " ", "b"), (None, long[2], "a"),
+            (None, long[2], "a"), (None, long[0], "a"), (3, None, "a"), (4, "", "a"), (5, long[3], None), (6, long[3] + " end", "a")]
+    folder = f"{data_root}/sf0.001"
+    df = spark.createDataFrame(docs, "doc_id bigint, text string, source string")
+    _, exact, near, leaks, tokens = (stage for _, stage in corpus_pipeline.STAGES)
+    left = exact(spark, df, folder)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(
+        [(2, long[0] + " ", "b"), (1, long[1], "a"), (None, long[2], "a"), (3, None, "a"), (5, long[3], None), (6, long[3] + " end", "a")], key=str)
+    kept = near(spark, left, folder)
+    assert sorted((r["doc_id"] or 0 for r in kept.collect())) == [0, 1, 2, 3, 5]
+    assert leaks(spark, kept, folder).count() == 5 and tokens(spark, kept, folder).count() == 5
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, df.limit(0), folder).count() == 0, name
+
+
 def test_pipeline_on_stored_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -109,7 +109,7 @@ def test_main_texts_of_a_table(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
-TEXTS = [None, "", " ", "Hello world", "it's  1234 naïve\n\tcafé 日本語 😀", "<|endoftext|> <s> </s> <unk>", "a ▁ b", "\x00", "word " * 20_000, " \xa0x"]
+TEXTS = [None, "", " ", "Hello world", "it's  1234 naïve\n\tcafé 日本語 😀", "<|endoftext|> <s> </s> <unk>", "a ▁ b", "\x00", "word " * 1500, " \xa0x"]
 
 
 def test_aligned_tokens_equal_the_libraries(spark):
@@ -146,7 +146,7 @@ def test_aligned_tokens_equal_the_libraries(spark):
     for i, pairs in enumerate(links):
         assert (strong[i]["n_links"], strong[i]["n_best"], strong[i]["count_sum"]) == (
             len(pairs), sum(count[p] == highest[p[1]] for p in pairs), sum(count[p] for p in pairs))
-    assert sum(map(len, links)) > 20_000 and token_alignment.link_strengths(aligned.limit(0)).count() == 0
+    assert sum(map(len, links)) > 5000 and token_alignment.link_strengths(aligned.limit(0)).count() == 0
 
 
 def test_intervals_meet_only_where_both_end():

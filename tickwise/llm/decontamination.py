@@ -34,8 +34,9 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Of overlapping windows the best, then the first, is returned.
 
     Words are runs of letters and digits in lower case. Null texts count as empty.
-    Documents and items of fewer than five words match nothing. Rows that repeat a
-    document id or an item id count as one. Other columns are not read.
+    An item of fewer than five words is only found in a document of just these words;
+    texts without words match nothing. Rows that repeat a document id or an item id
+    count as one. Other columns are not read.
     """
     spark = docs.sparkSession
     item_type, id_type = items.schema[item_col].dataType.simpleString(), docs.schema[id_col].dataType.simpleString()
@@ -77,6 +78,9 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
             yield out.filter(pa.array([v >= similarity for v in value], pa.bool_()))
 
     hits = pairs.mapInArrow(verify, f"id {id_type}, item {item_type}, similarity double, first_word bigint, words int")
+    short = wanted.mapInArrow(_short_texts, f"id {item_type}, words int, whole bigint").withColumnRenamed("id", "item").distinct()
+    short = texts.mapInArrow(_short_texts, f"id {id_type}, words int, whole bigint").distinct().join(short, ["words", "whole"])
+    hits = hits.union(short.select("id", "item", F.lit(1.0), F.lit(0).cast("bigint"), "words"))
     best = F.min(F.struct((-F.col("similarity")).alias("s"), "first_word", "words")).alias("best")
     return hits.groupBy("id", "item").agg(best).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.s")).alias("similarity"),
@@ -125,6 +129,17 @@ def _fingerprint_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     ["id", *_names()])
 
 
+def _short_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and joint hash of the words of texts that are too short for a shingle."""
+    for batch in batches:
+        for first, data, offsets in W.text_chunks(batch["text"]):
+            found = W.words(data, offsets)
+            row, _, shingle = W.shingles(found)
+            short = found.counts[row] < W.SHINGLE_WORDS
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(first).take(pa.array(row[short])), pa.array(found.counts[row[short]].astype(np.int32)),
+                                              pa.array(shingle[short].view(np.int64))], ["id", "words", "whole"])
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of the map for the shingles of each item, for its length and for any length (0)."""
     for batch in batches:

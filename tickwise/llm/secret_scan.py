@@ -122,9 +122,8 @@ def randomness(token: Column) -> Column:
         pairs = F.zip_with(F.slice(off, F.lit(1), F.size(off) - 1), F.slice(off, F.lit(2), F.size(off)), lambda a, b: a * b)
         r = F.abs(F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b)) / F.greatest(spread, F.lit(1e-9))
         serial = (F.atanh(F.least(r, F.lit(0.999))) - F.atanh(F.lit(CORRELATION))) * F.sqrt(s["n"] - 3)
-        # No test alone may carry a string: each can speak for randomness with three deviations at most.
-        scores = [F.greatest(z, F.lit(-3.0)) for z in (s["even"], s["runs"], serial)]
-        return _normal(F.least((scores[0] + scores[1] + scores[2]) / 3 ** 0.5, F.lit(6.0)))
+        # Not cut off below: however many strings a corpus has, a long random one is rare enough among them.
+        return _normal(F.least((s["even"] + s["runs"] + serial) / 3 ** 0.5, F.lit(6.0)))
 
     def coded(t: Column) -> Column:
         alphabet = F.coalesce(*[F.when(t.rlike(pattern), letters) for pattern, letters in ENCODINGS])
@@ -159,7 +158,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     tested = F.transform(mixed, lambda m: F.struct(
         _span(m, len(FORMATS)).alias("span"),
         sum(((length(m) >= limit).cast("int") for limit in LENGTHS), F.lit(0)).alias("band"),
-        F.least(F.floor(-F.log(F.greatest(randomness(m["text"]), F.lit(1e-18))) * _STEPS), F.lit(_LOWEST)).cast("int").alias("step")))
+        F.least(F.floor(-F.log(F.greatest(randomness(m["text"]), F.lit(1e-300))) * _STEPS), F.lit(_LOWEST)).cast("int").alias("step")))
     rows = stored(rows.select("id", F.concat(*known).alias("known"), tested.alias("tested")))
 
     counts = rows.select(F.explode("tested").alias("t")).groupBy("t.band", "t.step").count().collect()  # at most 4 * 321 rows

@@ -62,13 +62,16 @@ class Pieces:
         if len(self.known) > CACHED_WORDS:
             self.known, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64)
             self.place = self.count = np.zeros(0, np.int64)
-        new = np.flatnonzero(~np.isin(word, self.known, assume_unique=True))
+        at = np.searchsorted(self.known, word)
+        there = at < len(self.known)
+        there[there] = self.known[at[there]] == word[there]
+        new = np.flatnonzero(~there)
         if len(new):
             text = data.tobytes()
             found = self.model.encode([text[start[i] + 1: stop[i]].decode("utf-8") for i in example[new]], num_threads=1)
             found = [x or [self.model.piece_to_id("▁")] for x in found]  # a single blank
             count = np.array([len(x) for x in found], np.int64)
-            at = np.searchsorted(self.known, word[new])
+            at = at[new]
             self.place = np.insert(self.place, at, len(self.tokens) + np.cumsum(count) - count)
             self.count = np.insert(self.count, at, count)
             self.known = np.insert(self.known, at, word[new])
