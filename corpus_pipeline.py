@@ -2,6 +2,10 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all documents that its
 predecessor kept. Its result is written as Parquet and read again for the next one.
+
+A document is a row: rows that share an id but differ are judged each by its own text, and
+so are rows without an id. A null text counts as empty. Of rows that are repeated whole,
+one is left after the exact duplicates; the last stage also encodes empty texts.
 """
 
 from __future__ import annotations
@@ -17,32 +21,50 @@ from tickwise.llm.quality_rules import score_quality
 from tickwise.llm.storage import stored
 from tickwise.sources.tables import table_path
 
+ROW = "_row"
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Adds what tells rows apart: the id, rows without one last, and a hash of all columns."""
+    missing = F.col("doc_id").isNull()
+    number = F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType))
+    return docs.withColumn(ROW, F.struct(missing.alias("no_id"), number.alias("id"), F.xxhash64(*docs.columns).alias("content")))
+
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the first column of ``dropped``; rows without an id stay."""
-    gone = dropped.select(F.col(dropped.columns[0]).alias("gone")).filter("gone IS NOT NULL").distinct().transform(stored)
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows that are not among ``dropped``."""
+    return rows.join(dropped.select(ROW).distinct().transform(stored), ROW, "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the rule ensemble scores as poor; it learns from all labels."""
-    scored = score_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _without(docs, scored.filter("predicted = 0"))
+    rows = _with_row(docs)
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
+    scored = score_quality(rows, rows.select("doc_id", ROW).join(labels, "doc_id"), id_col=ROW)
+    return _without(rows, scored.filter("predicted = 0")).drop(ROW)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that agree but for white space, keep the longest."""
-    return _without(docs, exact_duplicates(docs).filter("NOT kept"))
+    """Of texts that agree but for white space, keep the longest, then the one with the smallest id."""
+    rows = _with_row(docs)
+    judged = exact_duplicates(rows, id_col=ROW).select(ROW, "kept").transform(stored)
+    left = _without(rows, judged.filter("NOT kept"))
+    # Rows that are repeated whole were kept together: one of them stays.
+    repeated = judged.filter("kept").groupBy(ROW).count().filter("count > 1").select(ROW).transform(stored)
+    once = left.join(repeated, ROW, "left_semi").dropDuplicates([ROW])
+    return left.join(repeated, ROW, "left_anti").unionByName(once).drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every class of near duplicates, keep the document with the smallest id."""
-    return _without(docs, near_duplicates(docs).filter("doc_id <> class_id"))
+    rows = _with_row(docs)
+    return _without(rows, near_duplicates(rows, id_col=ROW).filter(F.col(ROW) != F.col("class_id"))).drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, find_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
+    rows = _with_row(docs)
+    return _without(rows, find_passages(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col=ROW)).drop(ROW)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
