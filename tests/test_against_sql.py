@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import assert_matches, duck
-from tickwise.plans import alerts, ingest, options, research, stock, streams
+from tickwise.plans import alerts, ingest, options, research, signals, stock, streams
 
 CASES = [
     ("session_bars", stock.session_bars, stock.SESSION_BARS_SQL, ["symbol", "t"]),
@@ -50,6 +50,7 @@ CASES = [
     ("benchmark_relative_features", stock.benchmark_relative_features, stock.BENCHMARK_RELATIVE_FEATURES_SQL,
      ["symbol", "date"]),
     ("legacy_index_features", stock.legacy_index_features, stock.LEGACY_INDEX_FEATURES_SQL, ["symbol", "date"]),
+    ("clock_hour_decomposition", signals.clock_hour_decomposition, signals.CLOCK_HOUR_DECOMPOSITION_SQL, ["symbol", "date", "hour"]),
     ("bar_clock", stock.bar_clock, stock.BAR_CLOCK_SQL, ["symbol", "t"]),
     ("pcr_reconciliation", options.pcr_reconciliation, options.PCR_RECONCILIATION_SQL, ["symbol", "date"]),
     ("snapshot_gaps", options.snapshot_gaps, options.SNAPSHOT_GAPS_SQL, ["underlying", "date"]),

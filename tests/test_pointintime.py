@@ -1,6 +1,6 @@
 """Point-in-time feature rows against a naive recompute from truncated history.
 
-For a slot s the naive answer resamples only the bars that started before s
+For a slot s the naive answer resamples only the bars of the lookback that started before s
 and evaluates the closed features on that truncated series; the production
 path folds running bucket aggregates into carries instead. Both must agree,
 and no bar at or after the slot may change the row (no leakage).
@@ -16,11 +16,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.alerts import HISTORY_DAYS
 from tickwise.operators import bars as B
 from tickwise.operators import features as FE
 from tickwise.operators import indicators as I
 from tickwise.operators import pointintime as PT
 from tickwise.operators import snapshot as S
+from tickwise.plans import features as feature_jobs
 from tickwise.plans.stock import load_session_bars
 
 SLOTS = [dt.datetime(2024, 10, 8, 10, 0), dt.datetime(2024, 10, 8, 12, 30), dt.datetime(2024, 11, 20, 15, 30)]
@@ -32,7 +34,8 @@ def _last_rows(df, order):
 
 
 def _naive(session, slot):
-    cut = session.filter(F.col("ts") < F.lit(slot))
+    first = slot.date() - dt.timedelta(days=HISTORY_DAYS)
+    cut = session.filter((F.col("ts") < F.lit(slot)) & (F.col("date") >= F.lit(first)))
     hourly, daily = B.hourly_bars(cut), B.daily_bars(cut)
     h = PT.closed_features(hourly.select("symbol", "date", "hour", "o", "h", "l", "c", "v"), PT.hourly_spec(),
                            "symbol", ["date", "hour"])
@@ -104,3 +107,64 @@ def test_closed_specs_match_closed_operators(spark, session):
         for c in cols:
             x, y = a[k][c], b[k][c]
             assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (k, c, x, y)
+
+
+def test_macd_restarts_in_closed_form(spark):
+    """Starting the EMAs at a later row gives the same MACD as rebasing those of the whole series."""
+    import numpy as np
+
+    closes = 50 + np.cumsum(np.random.default_rng(3).normal(size=90))
+    rows = spark.createDataFrame([("AAA", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(c)) for i, c in enumerate(closes)],
+                                 "symbol string, date date, c double")
+    for start in (0, 1, 30, 60):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=start)
+        whole = I.macd_series(rows).join(S.daily_ema_inputs(rows), ["symbol", "date"])
+        first = S.daily_ema_inputs(rows).join(rows, ["symbol", "date"]).filter(F.col("date") == F.lit(day)).select(
+            F.struct("c", "_ema12", "_ema26", "_signal").alias("first"))
+        macd, mean = I.macd_restarted(F.col("macd"), F.col("macd_15MA"), F.col("first"), F.datediff("date", F.lit(day)))
+        got = {r.date: r for r in whole.crossJoin(first).select("date", macd.alias("macd"), mean.alias("mean")).collect()}
+        later = I.macd_series(rows, first_date=day.isoformat()).collect()
+        assert len(later) == 90 - start
+        for r in later:
+            assert got[r.date]["macd"] == pytest.approx(r.macd, abs=1e-9)
+            assert r.macd_15MA is None or got[r.date]["mean"] == pytest.approx(r.macd_15MA, abs=1e-9)
+
+
+def test_snapshot_equals_history_row(spark, data_root):
+    """The live row of a slot and its training row are the same in every column."""
+    base = os.path.join(data_root, "sf0.01")
+    history = feature_jobs.labelled_history(spark, base, "2024-11-20", "2024-11-22").cache()
+    for slot in ("2024-11-20 10:00:00", "2024-11-21 14:30:00"):
+        snap = {r.symbol: r for r in feature_jobs.feature_snapshot(spark, base, slot=slot).collect()}
+        rows = history.filter(F.col("slot_ts") == F.lit(slot).cast("timestamp_ntz")).collect()
+        assert rows
+        for r in rows:
+            live = snap[r.symbol]
+            for c in live.__fields__:
+                same = live[c] == r[c] or isinstance(r[c], float) and math.isclose(live[c], r[c], rel_tol=1e-9, abs_tol=1.1e-6)
+                assert same or c == "volatility", (r.symbol, c, live[c], r[c])
+
+
+def test_range_of_history_equals_whole_history(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    day = F.lit("2024-10-09").cast("date")
+    whole = feature_jobs.labelled_history(spark, base).filter(F.col("date") == day)
+    part = feature_jobs.labelled_history(spark, base, "2024-10-09", "2024-10-10")
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(t," in plan and "LessThan(t," in plan
+    rows = {(r.symbol, r.hour, r.minute): r for r in whole.collect()}
+    got = part.collect()
+    assert len(got) == len(rows) > 0
+    for r in got:
+        for c in part.columns:
+            a, b = r[c], rows[r.symbol, r.hour, r.minute][c]
+            assert a == b or isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1.1e-6) or c == "volatility", (c, a, b)
+
+
+def test_missing_spans_merge_within_a_lookback(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    stored = spark.sql("SELECT explode(sequence(DATE'2023-01-01', DATE'2024-12-31')) AS date")
+    holes = [dt.date(2024, 10, 7), dt.date(2024, 10, 21), dt.date(2024, 10, 20)]  # the last is a Sunday
+    stored = stored.filter(~F.col("date").isin(holes))
+    assert feature_jobs.missing_spans(spark, base, stored) == [(holes[0], dt.date(2024, 10, 22))]
+    assert feature_jobs.missing_spans(spark, base, stored, "2024-10-08", "2024-10-21") == []

@@ -61,13 +61,42 @@ def test_half_hour_stream_equals_batch_after_restart(spark, base, scratch_dir):
     os.makedirs(src)
     files = _split_by_fetch(pages, "fetched_at", 12, staged)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _move_in(files[:6], src)
+    written = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(out) for f in fs if f.endswith(".parquet")}
+    _move_in(files[:8], src)
     H.start(spark, src, out, ckpt).awaitTermination()
-    _move_in(files[6:], src)
+    first = written()
+    _move_in(files[8:], src)
     H.start(spark, src, out, ckpt).awaitTermination()
-    streamed, batch = spark.read.parquet(out).drop("date"), H.final_bars(pages)
-    assert streamed.count() > 0
+    streamed, batch = H.current_bars(spark, out, ckpt), H.final_bars(pages)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    # Finished windows are appended, and only the bars of the last days are still held.
+    assert 0 < len(first) < len(written()) and first.items() <= written().items()
+    held = spark.read.parquet(os.path.join(ckpt, "state", "bars"))
+    assert held.select("batch").distinct().count() <= 2
+    span = held.groupBy("batch").agg((F.max("t") - F.min("t")).alias("ms")).agg(F.max("ms")).first()[0]
+    assert span <= 5 * 24 * 3600 * 1000  # a weekend may lie between
+
+
+def _page(page_id, symbol, bar_ms, fetched):
+    """A made-up page with a single five-minute bar."""
+    body = '{"status":"OK","results":[{"v":1.0,"vw":1.0,"o":1.0,"c":1.0,"h":1.0,"l":1.0,"t":%d,"n":1}]}' % bar_ms
+    return (page_id, symbol, 5, "minute", dt.date(2024, 6, 19), fetched, 200, body)
+
+
+def test_pages_fetched_together_in_two_batches(spark, scratch_dir):
+    """Only pages fetched strictly earlier make a bar late, also when a batch ends between two with one fetch time."""
+    new, hour = 1718890200000, 3600 * 1000
+    at = [dt.datetime(2024, 6, 20, 20), dt.datetime(2024, 6, 20, 21)]
+    rows = [_page(1, "AAA", new, at[0]), _page(2, "BBB", new - 48 * hour, at[0]), _page(3, "CCC", new - 48 * hour, at[1]),
+            _page(4, "AAA", new + 72 * hour, at[1]), _page(5, "BBB", new + hour, at[1])]
+    pages = spark.createDataFrame(rows, SCHEMAS["bar_pages"])
+    want = {(r.symbol, r.window_start) for r in H.final_bars(pages).collect()}
+    assert {s for s, _ in want} == {"AAA", "BBB"} and len(want) == 4
+    out, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
+    for batch_id in (0, 1, 2, 3, 4, 4):  # the last one is run again, as after a lost job
+        H.add_pages(pages.filter(F.col("page_id") == batch_id + 1), batch_id, out, f"{state}/state")
+    got = [(r.symbol, r.window_start) for r in H.current_bars(spark, out, state).collect()]
+    assert len(got) == len(want) and set(got) == want
 
 
 def test_lateness_rule_drops_old_bars(spark, scratch_dir):
@@ -87,7 +116,7 @@ def test_lateness_rule_drops_old_bars(spark, scratch_dir):
         os.makedirs(os.path.join(folder, "staged"))
         _move_in(_split_by_fetch(pages, "fetched_at", files, os.path.join(folder, "staged")), os.path.join(folder, "src"))
         H.start(spark, os.path.join(folder, "src"), os.path.join(folder, "out"), os.path.join(folder, "ckpt")).awaitTermination()
-        assert [r.bar_count for r in spark.read.parquet(os.path.join(folder, "out")).collect()] == [1]
+        assert [r.bar_count for r in H.current_bars(spark, os.path.join(folder, "out"), os.path.join(folder, "ckpt")).collect()] == [1]
 
 
 def _visible_slot_alerts(spark, stock_bars, trend, slot):

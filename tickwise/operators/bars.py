@@ -10,7 +10,7 @@ which bounds every per-symbol partition by the calendar, not by data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import EXCHANGE_TZ
@@ -31,8 +31,16 @@ def session_bars(stock_bars: DataFrame, tz: str = EXCHANGE_TZ, cluster: bool = T
     ``fetched_at`` between differing rows goes to the larger v, then larger c
     (the remaining fields only make the choice deterministic).
     """
+    return clean_bars(stock_bars, tz, cluster, clock.in_session("ts"))
+
+
+def clean_bars(stock_bars: DataFrame, tz: str = EXCHANGE_TZ, cluster: bool = True, kept: Column | None = None) -> DataFrame:
+    """All bars around the clock, one per (symbol, t), corrections applied as in ``session_bars``.
+
+    ``kept``, a condition that may use the exchange time ``ts``, is applied before bars move between tasks.
+    """
     b = with_local_time(stock_bars.select("symbol", "t", *BAR_COLUMNS, "fetched_at"), tz)
-    b = b.filter(clock.in_session("ts"))
+    b = b.filter(kept) if kept is not None else b
     if cluster:
         b = b.repartition("symbol")
     winner = F.max(F.struct("fetched_at", "v", "c", "o", "h", "l", "vw", "n")).alias("w")

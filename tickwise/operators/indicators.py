@@ -173,3 +173,22 @@ def macd_series(daily: DataFrame, first_date: str | None = None) -> DataFrame:
     if first_date is not None:
         d = d.filter(F.col("date") >= F.lit(first_date).cast("date"))
     return d.groupBy("symbol").applyInPandas(_macd_group, MACD_SCHEMA)
+
+
+def macd_restarted(macd: Column, macd_15ma: Column, first: Column, rows: Column) -> tuple[Column, Column]:
+    """MACD and its 15-row mean as if all EMAs had started ``rows`` rows ago, at the row ``first``.
+
+    ``first`` holds that row's close ``c`` and its EMAs over the longer history: ``_ema12``,
+    ``_ema26`` and ``_signal``. An EMA that starts at a row differs from the longer one by
+    its difference there, which shrinks by a constant factor each row. The signal line
+    averages two such differences and adds its own, so the MACD's difference is a sum of
+    three geometric series, and so is that of its mean.
+    """
+    fast, slow, smooth = (1 - 2 / (span + 1) for span in (12, 26, 9))
+    off_fast, off_slow = first["c"] - first["_ema12"], first["c"] - first["_ema26"]
+    through_fast, through_slow = ((1 - smooth) * q / (q - smooth) for q in (fast, slow))
+    terms = [(fast, off_fast * (1 - through_fast)), (slow, -off_slow * (1 - through_slow)),
+             (smooth, first["_signal"] + off_fast * through_fast - off_slow * through_slow)]
+    now = [weight * F.pow(F.lit(q), rows) for q, weight in terms]
+    mean = [x * ((1 - q ** -15) / (1 - 1 / q) / 15) for x, (q, _) in zip(now, terms)]
+    return macd + now[0] + now[1] + now[2], macd_15ma + mean[0] + mean[1] + mean[2]

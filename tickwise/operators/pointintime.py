@@ -123,6 +123,23 @@ def _layers(spec: Spec) -> list[list[str]]:
     return [out[k] for k in sorted(out)]
 
 
+def reach(spec: Spec) -> dict[str, int]:
+    """How many earlier rows each feature reads. EMAs count as none: they start with their series."""
+    rows = {name: 0 for name in spec.inputs}
+    for layer in _layers(spec):
+        for name in layer:
+            how = dict(spec.steps)[name]
+            if isinstance(how, Ema):
+                rows[name] = 0
+            elif isinstance(how, Stat):
+                rows[name] = how.n - 1 + rows.get(how.x, 0)
+            else:
+                env = Env(lambda n, k: F.lit(None))
+                how(env)
+                rows[name] = max([rows.get(n, 0) for n in env.used_names] + [k + rows.get(n, 0) for n, k in env.used_lags], default=0)
+    return rows
+
+
 def closed_features(series: DataFrame, spec: Spec, key: str, order: list[str]) -> DataFrame:
     """Closed-mode features plus carry columns, one row per closed bucket."""
     w = Window.partitionBy(key).orderBy(*order)
@@ -189,11 +206,15 @@ def _fold(st: Stat, name: str) -> Column:
     return F.when(full, val)
 
 
-def asof_features(asof_rows: DataFrame, carried: DataFrame, spec: Spec, join_keys: list[str]) -> DataFrame:
-    """As-of-mode features for rows holding as-of inputs, using the closed bucket's carries."""
+def asof_features(asof_rows: DataFrame, carried: DataFrame, spec: Spec, join_keys: list[str],
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """As-of-mode features for rows holding as-of inputs, using the closed bucket's carries.
+
+    ``keep`` names further columns of ``carried`` that the result shall have.
+    """
     _, lags, stats = _deps(spec)
     carry_cols = [c for c in carried.columns if c.startswith("_cy_") or c.startswith("_lag")]
-    df = asof_rows.join(carried.select(*join_keys, *carry_cols), join_keys, "left")
+    df = asof_rows.join(carried.select(*join_keys, *carry_cols, *keep), join_keys, "left")
     how_of = dict(spec.steps)
     env = Env(lambda n, k: F.col(_lag_col(n, k)))
     for layer in _layers(spec):
@@ -209,8 +230,7 @@ def asof_features(asof_rows: DataFrame, carried: DataFrame, spec: Spec, join_key
             else:
                 expr = how(env)
             cols.append(expr.alias(name))
-        keep = [c for c in df.columns if c not in layer]
-        df = df.select(*keep, *cols)
+        df = df.select(*[c for c in df.columns if c not in layer], *cols)
     return df.drop(*carry_cols)
 
 

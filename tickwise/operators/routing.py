@@ -20,23 +20,29 @@ def weekly_targets(model_config: DataFrame) -> DataFrame:
     return model_config.groupBy("strategy", "week").agg(F.min_by("target_value", "config_id").alias("target_value"))
 
 
+def with_weekly_target(routed: DataFrame, model_config: DataFrame) -> DataFrame:
+    """Routed alerts with their week and the target of its Monday-dated config row (NULL if none)."""
+    r = routed.withColumn("week", clock.monday_of_week("date"))
+    return r.join(weekly_targets(model_config), ["strategy", "week"], "left")
+
+
 def weekly_target_config(routed: DataFrame, model_config: DataFrame) -> DataFrame:
     """The target of the Monday-dated config row of each routed alert's week (NULL if none)."""
-    r = routed.select("strategy", "symbol", "date", "hour", "minute", clock.monday_of_week("date").alias("week"))
-    return r.join(weekly_targets(model_config), ["strategy", "week"], "left").select(
+    return with_weekly_target(routed.select("strategy", "symbol", "date", "hour", "minute"), model_config).select(
         "strategy", "symbol", "date", "hour", "minute", "week", "target_value")
 
 
-def trade_outcomes(routed: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
+def trade_outcomes(routed: DataFrame, labels: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Sell-by date, best and final move in the traded direction, and whether the week's target was reached.
 
     ``labels`` are forward labels with ``twoH_end``, one row per symbol and slot;
-    ``targets`` has one target per routed alert. An alert without either keeps its
-    row, with nulls.
+    ``targets`` has one target per routed alert, unless these carry it themselves. An
+    alert without either keeps its row, with nulls.
     """
     slot = ["symbol", "date", "hour", "minute"]
-    j = routed.join(labels.drop("alert_price"), slot, "left").join(
-        targets.select("strategy", *slot, "target_value"), ["strategy", *slot], "left")
+    j = routed.join(labels.drop("alert_price"), slot, "left")
+    if targets is not None:
+        j = j.join(targets.select("strategy", *slot, "target_value"), ["strategy", *slot], "left")
 
     def label(kind: str) -> Column:
         names = {"2H": "twoH", "1D": "one", "3D": "three"}

@@ -77,18 +77,37 @@ def period_detection(acf: DataFrame, min_height: float = 0.1, min_distance: int
     return p.select("symbol", "peaks", bars.alias("period_bars"), (bars / float(period)).alias("period_days"))
 
 
+def clock_hour_volumes(bars: DataFrame) -> DataFrame:
+    """(symbol, date, hour, i, v): volume of every hour of each date with a bar, 0 where nothing was traded.
+
+    ``bars`` are half-hour bars around the clock; i = 0..n-1 over all of a symbol's hours.
+    """
+    traded = bars.groupBy("symbol", "date", F.hour("ts").alias("hour")).agg(F.sum("v").alias("v"))
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.element_at("traded", h), F.lit(0.0)))
+    days = traded.groupBy("symbol", "date").agg(F.map_from_entries(F.collect_list(F.struct("hour", "v"))).alias("traded"))
+    w = Window.partitionBy("symbol").orderBy("date")
+    days = days.select("symbol", "date", F.row_number().over(w).alias("day"), F.posexplode(hours).alias("hour", "v"))
+    return days.select("symbol", "date", "hour", ((F.col("day") - 1) * 24 + F.col("hour")).alias("i"), "v")
+
+
 def seasonal_decomposition(series: DataFrame, period: int = SESSION_PERIOD) -> DataFrame:
-    """Additive decomposition x = trend + seasonal + resid with a centred moving-average trend."""
+    """Additive decomposition of ``v`` into trend, seasonal part and residual; the other columns of ``series`` stay.
+
+    The trend is a centred mean over one period. An even period has no middle row: its
+    mean covers a row more, of which the first and the last count half.
+    """
     half = period // 2
     w = Window.partitionBy("symbol").orderBy("i")
     frame = w.rowsBetween(-half, half)
-    a = series.select("symbol", "t", "i", "v",
-                      F.when(F.count("v").over(frame) == period, F.avg("v").over(frame)).alias("trend"))
+    mean = F.avg("v").over(frame) if period % 2 else (
+        F.sum("v").over(frame) - (F.lag("v", half).over(w) + F.lead("v", half).over(w)) / 2.0) / float(period)
+    keys = [c for c in series.columns if c not in ("i", "v")]
+    a = series.select(*keys, "i", "v", F.when(F.count("v").over(frame) == 2 * half + 1, mean).alias("trend"))
     phase = a.select("symbol", (F.col("i") % period).alias("phase"), (F.col("v") - F.col("trend")).alias("dt"))
     means = phase.groupBy("symbol", "phase").agg(F.avg("dt").alias("pm"))
     means = means.select("symbol", "phase", (F.col("pm") - F.avg("pm").over(Window.partitionBy("symbol"))).alias("seasonal"))
     j = a.select("*", (F.col("i") % period).alias("phase")).join(means, ["symbol", "phase"], "left")
-    return j.select("symbol", "t", "v", "trend", "seasonal",
+    return j.select(*keys, "v", "trend", "seasonal",
                     (F.col("v") - F.col("trend") - F.col("seasonal")).alias("resid"),
                     ratio_change(F.col("trend"), F.lag("trend").over(w)).alias("trend_change"))
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import BENCHMARK_SYMBOL
-from tickwise.functions.numeric import div, ratio_change, rnd
+from tickwise.functions.numeric import div, ratio_change, rel, rnd
 from tickwise.operators import pointintime as PT
-from tickwise.operators.alerts import MIN_HISTORY_BARS, _history_counts, alert_types, cd_vol
+from tickwise.operators.alerts import HISTORY_DAYS, MIN_HISTORY_BARS, _history_counts, alert_types, cd_vol
 from tickwise.operators.bars import daily_bars, hourly_bars, partial_day_rows, slot_states
 from tickwise.operators.features import bar_volume_features
-from tickwise.operators.indicators import _ema
+from tickwise.operators.indicators import _ema, macd_restarted
 
 VOLUME_COLUMNS = [
     "volume_5MA", "volume_14MA", "volume_28MA", "volume_56MA", "volume_84MA", "volume_14_56MA_diff",
@@ -74,7 +74,30 @@ def _running(session: DataFrame, bucket: list[str]) -> DataFrame:
     )
 
 
-def bar_asof_features(session: DataFrame, bar_filter: Column | None = None) -> DataFrame:
+def _within_lookback(daily: DataFrame, lookback_days: int) -> DataFrame:
+    """Adds to closed days how many days the lookback holds (``_days``) and its first day with its EMAs (``_first``)."""
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("symbol").orderBy(day).rangeBetween(-lookback_days, 0)
+    return daily.select("*", F.count(F.lit(1)).over(w).alias("_days"),
+                        F.first(F.struct("c", "_ema12", "_ema26", "_signal")).over(w).alias("_first"))
+
+
+def _from_lookback(asof: DataFrame) -> DataFrame:
+    """Daily features as they are when history starts at the lookback, however much of it was read.
+
+    EMAs start at the first day of the lookback. A feature that reads days before it is
+    null; the flags and the band category are then 0, as at the start of any series.
+    """
+    days, rows = F.col("_days"), PT.reach(PT.daily_spec())
+    macd, mean = macd_restarted(F.col("macd"), F.col("macd_15MA"), F.col("_first"), days - 1)
+    asof = asof.withColumns({"macd": macd, "macd_15MA": mean}).withColumn("macd_15MA_diff", rel("macd", "macd_15MA"))
+    start = {"DMplus": F.lit(False), "DMminus": F.lit(False), "bb_category": F.lit(0)}
+    cut = {c: F.when(days > rows[c], F.col(c)) for c in DAILY_COLUMNS}
+    return asof.select("symbol", "t", F.struct("return_vol_5D", "return_vol_10D").alias("volatility"),
+                       *[(F.coalesce(x, start[c]) if c in start else x).alias(c) for c, x in cut.items()])
+
+
+def bar_asof_features(session: DataFrame, bar_filter: Column | None = None, lookback_days: int = HISTORY_DAYS) -> DataFrame:
     """Hourly, daily and volume features of session bars as of their close.
 
     ``bar_filter`` (a predicate on session columns) limits the as-of
@@ -94,11 +117,10 @@ def bar_asof_features(session: DataFrame, bar_filter: Column | None = None) -> D
     h_asof = h_asof.select("symbol", "t", *HOURLY_COLUMNS)
 
     d_in = daily.select("symbol", "date", "o", "h", "l", "c", "v").join(daily_ema_inputs(daily), ["symbol", "date"])
-    d_closed = PT.closed_features(d_in, dspec, "symbol", ["date"])
+    d_closed = _within_lookback(PT.closed_features(d_in, dspec, "symbol", ["date"]), lookback_days)
     d_rows = _running(session, ["date"])
     d_rows = d_rows.join(keep.select("symbol", "t"), ["symbol", "t"], "left_semi") if bar_filter is not None else d_rows
-    d_asof = PT.asof_features(d_rows, d_closed, dspec, ["symbol", "date"])
-    d_asof = d_asof.select("symbol", "t", *DAILY_COLUMNS)
+    d_asof = _from_lookback(PT.asof_features(d_rows, d_closed, dspec, ["symbol", "date"], keep=("_days", "_first")))
 
     vol = bar_volume_features(session)
     by_start = Window.partitionBy("symbol").orderBy("t")
@@ -110,19 +132,23 @@ def bar_asof_features(session: DataFrame, bar_filter: Column | None = None) -> D
 
 
 def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_history: int = MIN_HISTORY_BARS,
-                 digits: int = 6, slot_filter: Column | None = None, bar_filter: Column | None = None) -> DataFrame:
+                 digits: int = 6, slot_filter: Column | None = None, bar_filter: Column | None = None,
+                 lookback_days: int = HISTORY_DAYS) -> DataFrame:
     """One wide feature row per (symbol, date, slot) with at least ``min_history`` bars in 112 days.
 
+    Daily features see the last ``lookback_days`` days, so a slot has the same row whether
+    ``session`` holds just these days or years of history.
+
     ``slot_filter`` (on slot columns) and ``bar_filter`` (on session columns,
     a superset of the bars the kept slots use) restrict the work to, e.g., one
-    decision time. Rows also carry ``alert_types``: the threshold screens the
-    row passes, on unrounded inputs exactly as the slot alert job applies them.
+    decision time. Rows also carry ``alert_types``, the threshold screens the
+    row passes, and ``volatility``, both from unrounded inputs exactly as in the slot alert job.
     """
     slots = slot_states(session)
     if slot_filter is not None:
         slots = slots.filter(slot_filter)
     history = _history_counts(session, slots)
-    per_bar = bar_asof_features(session, bar_filter)
+    per_bar = bar_asof_features(session, bar_filter, lookback_days)
     rows = (slots.join(history, ["symbol", "date", "hour", "minute"])
             .filter(F.col("history_bars") >= min_history)
             .join(per_bar, ["symbol", "t"]))
@@ -149,11 +175,12 @@ def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_hist
     out = j.select("symbol", "date", "hour", "minute", "slot_ts", "alert_price", "vw", "n", "std_volatility",
                    "range_volatility", "history_bars",
                    *calendar, *VOLUME_COLUMNS, *HOURLY_COLUMNS, *DAILY_COLUMNS, *bench_cols,
-                   screens.alias("alert_types"))
+                   screens.alias("alert_types"), "volatility")
     rounded = [rnd(F.col(c), digits).alias(c) if isinstance(out.schema[c].dataType, T.DoubleType) and
                c != "alert_price" else F.col(c) for c in out.columns]
     out = out.select(*rounded)
-    return out.select("*", cd_vol(F.col("price_change_D"), F.col("return_vol_5D")).alias("cd_vol"))
+    return out.select("*", cd_vol(F.col("price_change_D"), F.col("return_vol_5D")).alias("cd_vol"),
+                      rnd(div("price_3Ddiff", "return_vol_5D"), 3).alias("cd_vol3"))
 
 
 def model_inputs(features: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise import BENCHMARK_SYMBOL
+from tickwise.functions import clock
 from tickwise.operators import alerts as A
+from tickwise.operators import bars as B
 from tickwise.operators import options as O
 from tickwise.operators import pcr as P
 from tickwise.operators import quality as Q
@@ -28,19 +32,12 @@ class ValidationFailed(RuntimeError):
     """Raised after the validation report is written when any alert failed."""
 
 
-def slot_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    session, _, daily = load_bars(spark, base_dir)
-    return A.slot_alert_inputs(session, daily)
-
-
-def alert_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Threshold alerts of every universe at every slot."""
-    alerts = A.slot_alerts(slot_inputs(spark, base_dir))
-    return A.universe_alerts(alerts, members(read_table(spark, base_dir, "universes")))
-
-
-def universe_slot_alerts(spark: SparkSession, base_dir: str, universe: str) -> DataFrame:
-    return alert_datasets(spark, base_dir).filter(F.col("universe") == universe)
+def alert_datasets(spark: SparkSession, base_dir: str, universe: str | None = None) -> DataFrame:
+    """Threshold alerts of every universe, or of one, at every slot; bars of other symbols are left out first."""
+    listed = members(read_table(spark, base_dir, "universes"))
+    listed = listed.filter(F.col("universe") == universe) if universe else listed
+    session = load_session_bars(spark, base_dir, symbols=listed)
+    return A.universe_alerts(A.slot_alerts(A.slot_alert_inputs(session, B.daily_bars(session))), listed)
 
 
 def run_alert_datasets(spark: SparkSession, base_dir: str, out: str) -> None:
@@ -51,7 +48,7 @@ def run_alert_datasets(spark: SparkSession, base_dir: str, out: str) -> None:
 
 def alerts_with_pcr(spark: SparkSession, base_dir: str, universe: str = "trend",
                     benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
-    alerts = universe_slot_alerts(spark, base_dir, universe).select(
+    alerts = alert_datasets(spark, base_dir, universe).select(
         "alert_type", "symbol", "date", "hour", "minute", "alert_price", "cd_vol")
     out = P.attach_market_pcr(alerts, market_pcr(spark, base_dir, benchmark))
     return out.select("alert_type", "symbol", "date", "hour", "minute", "alert_price", "cd_vol",
@@ -61,7 +58,7 @@ def alerts_with_pcr(spark: SparkSession, base_dir: str, universe: str = "trend",
 def alerts_with_pcr_features(spark: SparkSession, base_dir: str, universe: str = "trend",
                              benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
     """Gainer and loser alerts with the benchmark's fifteen put/call features of the last completed snapshot hour."""
-    alerts = universe_slot_alerts(spark, base_dir, universe).filter(
+    alerts = alert_datasets(spark, base_dir, universe).filter(
         F.col("alert_type").isin("cdvol_gainers", "cdvol_losers"))
     market = market_pcr_features(spark, base_dir).filter(F.col("underlying") == benchmark)
     keys = ["alert_type", "symbol", "date", "hour", "minute", "alert_price", "cd_vol"]
@@ -73,7 +70,7 @@ def run_alerts_with_pcr_features(spark: SparkSession, base_dir: str, out: str) -
 
 
 def strategy_routing(spark: SparkSession, base_dir: str, universe: str = "trend") -> DataFrame:
-    return RT.strategy_routing(universe_slot_alerts(spark, base_dir, universe),
+    return RT.strategy_routing(alert_datasets(spark, base_dir, universe),
                                read_table(spark, base_dir, "strategies"))
 
 
@@ -83,11 +80,15 @@ def weekly_target_config(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_trade_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every routed alert came to: when to sell, how far the price moved its way, and the week's target."""
-    session = load_session_bars(spark, base_dir)
-    slot = ["symbol", "date", "hour", "minute"]
-    labels = A.forward_labels(session).join(A.two_hour_ends(session), slot)
-    routed = strategy_routing(spark, base_dir)
-    return RT.trade_outcomes(routed, labels, RT.weekly_target_config(routed, read_table(spark, base_dir, "model_config")))
+    routed = RT.with_weekly_target(strategy_routing(spark, base_dir), read_table(spark, base_dir, "model_config"))
+    return RT.trade_outcomes(routed, trade_labels(spark, base_dir))
+
+
+def trade_labels(spark: SparkSession, base_dir: str, universe: str = "trend") -> DataFrame:
+    """Forward labels of the universe's symbols at every slot, with the date that the two-hour one ends on."""
+    listed = members(read_table(spark, base_dir, "universes")).filter(F.col("universe") == universe)
+    session = load_session_bars(spark, base_dir, symbols=listed)
+    return A.forward_labels(session).join(A.two_hour_ends(session), ["symbol", "date", "hour", "minute"])
 
 
 def latest_prediction_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,12 +110,8 @@ def option_contract_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_alerts(spark: SparkSession, base_dir: str, universe: str = "backfill") -> DataFrame:
-    session, _, daily = load_bars(spark, base_dir)
-    alerts = A.universe_alerts(A.slot_alerts(A.slot_alert_inputs(session, daily)),
-                               members(read_table(spark, base_dir, "universes")))
-    alerts = alerts.filter(F.col("universe") == universe)
-    labels = A.forward_labels(session).drop("alert_price")
-    return alerts.join(labels, ["symbol", "date", "hour", "minute"], "left")
+    labels = trade_labels(spark, base_dir, universe).drop("alert_price", "twoH_end")
+    return alert_datasets(spark, base_dir, universe).join(labels, ["symbol", "date", "hour", "minute"], "left")
 
 
 def alert_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,16 +162,13 @@ def alert_enrichment(spark: SparkSession, base_dir: str, universe: str = "backfi
     Alert dates always have bars, so "the latest daily row before D" is the
     previous row of the daily series: a lag, then an equi-join.
     """
-    session, _, daily = load_bars(spark, base_dir)
+    daily = load_bars(spark, base_dir)[2]
     rv = relative_volatility(daily).select("symbol", "date", "ret_1_stddev50", "range_vol_5MA")
     gk = garman_klass(daily).select("symbol", "date", "gk_20")
     w = Window.partitionBy("symbol").orderBy("date")
     ctx = rv.join(gk, ["symbol", "date"]).select(
         "symbol", "date", *[F.lag(c).over(w).alias(c) for c in ("ret_1_stddev50", "range_vol_5MA", "gk_20")])
-    alerts = A.universe_alerts(A.slot_alerts(A.slot_alert_inputs(session, daily)),
-                               members(read_table(spark, base_dir, "universes")))
-    alerts = alerts.filter(F.col("universe") == universe)
-    return alerts.join(ctx, ["symbol", "date"], "left").select(
+    return alert_datasets(spark, base_dir, universe).join(ctx, ["symbol", "date"], "left").select(
         "alert_type", "symbol", "date", "hour", "minute", "cd_vol", "ret_1_stddev50", "range_vol_5MA", "gk_20")
 
 
@@ -184,18 +178,105 @@ def validate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_validation(spark: SparkSession, base_dir: str, out: str) -> dict[str, int]:
-    """Write the validation report, count PASS / FAIL, and fail the run on any FAIL."""
-    report = validate_alerts(spark, base_dir).checkpoint(eager=True)
+    """Write the validation report, counting PASS and FAIL on the way, and fail the run on any FAIL.
+
+    Only what this run checked decides; reports of other dates stay in the table.
+    """
+    counts = Observation("validation")
+    report = validate_alerts(spark, base_dir).observe(
+        counts, *[F.count_if(F.col("validation") == verdict).alias(verdict) for verdict in ("PASS", "FAIL")])
     sinks.write_partitioned(report, out, ["date"])
-    # Only what this run checked decides; reports of other dates stay in the table.
-    counts = report.agg(F.count_if(F.col("validation") == "PASS").alias("PASS"),
-                        F.count_if(F.col("validation") == "FAIL").alias("FAIL")).first()
-    result = {"PASS": int(counts["PASS"]), "FAIL": int(counts["FAIL"])}
+    result = {verdict: int(counts.get[verdict]) for verdict in ("PASS", "FAIL")}
     if result["FAIL"] > 0:
         raise ValidationFailed(f"{result['FAIL']} alert prices failed validation ({result['PASS']} passed)")
     return result
 
 
+ALERT_SET = ["universe", "alert_type", "date", "hour", "minute"]
+REFRESH_DAYS = 28  # how far back bars count as new without a stored mark
+MARK = "fetched_at timestamp"
+
+
+def latest_fetch(spark: SparkSession, base_dir: str) -> dt.datetime | None:
+    """When the last of the landed stock bars was fetched."""
+    return read_table(spark, base_dir, "stock_bars").agg(F.max("fetched_at")).first()[0]
+
+
+def _changed_sets(spark: SparkSession, base_dir: str, mark: dt.datetime | None, upto: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    """(changed sets, new alerts around them) between the bars fetched by ``mark`` and those fetched by ``upto``.
+
+    An alert needs 100 bars within 112 days, and everything it is made of lies within
+    these. So slots before the earliest new bar keep their alerts, and for the others it
+    is enough to read that many days more. The old alerts are only computed for
+    symbols with new bars.
+    """
+    listed = members(read_table(spark, base_dir, "universes"))
+    landed = read_table(spark, base_dir, "stock_bars").filter(F.col("fetched_at") <= F.lit(upto))
+    fresh = landed.filter(F.col("fetched_at") > F.lit(mark)) if mark is not None else landed
+    fresh = fresh.join(listed.select("symbol").distinct(), "symbol", "left_semi")
+    first_ms = fresh.agg(F.min("t")).first()[0]
+    first = F.to_date(clock.epoch_ms_to_local(F.lit(first_ms).cast("bigint")))
+    start = clock.local_to_epoch_ms(F.date_sub(first, A.HISTORY_DAYS).cast("timestamp_ntz"))
+    landed = landed.filter(F.col("t") >= start)
+
+    def alerts(bars: DataFrame) -> DataFrame:
+        session = B.session_bars(bars)
+        found = A.slot_alerts(A.slot_alert_inputs(session, B.daily_bars(session))).filter(F.col("date") >= first)
+        return A.universe_alerts(found, listed)
+
+    new = alerts(landed.join(listed.select("symbol").distinct(), "symbol", "left_semi")).checkpoint(eager=True)
+    touched = fresh.select("symbol").distinct()
+    old = alerts(landed.filter(F.col("fetched_at") <= F.lit(mark)).join(touched, "symbol", "left_semi"))
+    values = ["alert_price", "cd_vol", "volume_14_56MA_diff"]
+    side = lambda df, name: df.select(*ALERT_SET, "symbol", F.struct(*values).alias(name))
+    both = side(new.join(touched, "symbol", "left_semi"), "new").join(side(old, "old"), [*ALERT_SET, "symbol"], "full")
+
+    def moved(c: str) -> Column:
+        a, b = F.col(f"new.{c}"), F.col(f"old.{c}")
+        return F.coalesce(F.abs(a - b) > 1e-9 * F.greatest(F.abs(a), F.abs(b)), a.isNull() != b.isNull())
+
+    there = F.col("new").isNotNull() & F.col("old").isNotNull()
+    counts = {"added": F.col("old").isNull(), "removed": F.col("new").isNull(), "changed": there & (moved(values[0]) | moved(values[1]) | moved(values[2]))}
+    sets = both.groupBy(*ALERT_SET).agg(*[F.count_if(c).alias(name) for name, c in counts.items()]).filter("added + removed + changed > 0")
+    held = new.groupBy(*ALERT_SET).agg(F.count(F.lit(1)).alias("alerts"))
+    return sets.join(held, ALERT_SET, "left").select(
+        *ALERT_SET, F.coalesce("alerts", F.lit(0)).alias("alerts"), "added", "removed", "changed"), new
+
+
+def alert_refresh(spark: SparkSession, base_dir: str, mark: dt.datetime | None = None) -> DataFrame:
+    """The alert sets that bars fetched after ``mark`` change, and how.
+
+    A set is all alerts of a universe, type and slot. Without ``mark``, the bars of the
+    last 28 days count as new.
+    """
+    latest = latest_fetch(spark, base_dir)
+    if mark is None and latest is not None:
+        mark = latest - dt.timedelta(days=REFRESH_DAYS)
+    return _changed_sets(spark, base_dir, mark, latest)[0]
+
+
+def run_alert_refresh(spark: SparkSession, base_dir: str, out: str, marks: str) -> None:
+    """Bring the alert sets stored by ``run_alert_datasets`` up to date, rewriting only those that change.
+
+    ``marks`` is the folder that keeps the latest fetch time already worked in. It is
+    written last: a run that stops before is repeated as a whole, with the same result.
+    Without a mark all sets are written. A set that lost its last alert keeps an empty
+    file in its partition.
+    """
+    latest = latest_fetch(spark, base_dir)
+    mark = sinks.read_if_exists(spark, marks, MARK).agg(F.max("fetched_at")).first()[0]
+    if mark is None:
+        run_alert_datasets(spark, base_dir, out)
+    else:
+        sets, new = _changed_sets(spark, base_dir, mark, latest)
+        sets = sets.checkpoint(eager=True)
+        sinks.write_partitioned(new.join(sets.select(*ALERT_SET), ALERT_SET, "left_semi"), out, ALERT_SET)
+        for gone in sets.filter("alerts = 0").select(*ALERT_SET).toLocalIterator():
+            folder = "/".join(f"{c}={gone[c]}" for c in ALERT_SET)
+            new.drop(*ALERT_SET).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{out}/{folder}")
+    spark.createDataFrame([(latest,)], MARK).coalesce(1).write.mode("overwrite").parquet(marks)
+
+
 # The same results stated independently in SQL (DuckDB dialect) over the stored tables as views;
 # tests compare the jobs above with these statements.
 ALERT_DATASETS_SQL = f"""WITH {SESSION_BARS_CTE},

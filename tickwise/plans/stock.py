@@ -20,9 +20,14 @@ from tickwise.sources.tables import read_table
 
 
 def load_session_bars(spark: SparkSession, base_dir: str, start_ms: int | None = None,
-                      end_ms: int | None = None) -> DataFrame:
-    """Clean session bars; a range of bar starts is applied to the stored times, so other bars are not read."""
+                      end_ms: int | None = None, symbols: DataFrame | None = None) -> DataFrame:
+    """Clean session bars; a range of bar starts is applied to the stored times, so other bars are not read.
+
+    With ``symbols`` only the bars of these are kept, before any bar moves between tasks.
+    """
     landed = read_table(spark, base_dir, "stock_bars")
+    if symbols is not None:
+        landed = landed.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     if start_ms is not None:
         landed = landed.filter(F.col("t") >= start_ms)
     if end_ms is not None:

@@ -3,13 +3,14 @@
 Lateness rule: a five-minute bar is dropped when some page fetched strictly
 earlier already held a bar (of any symbol) starting more than 24 hours after
 it. A stream's watermark only moves between micro-batches, so the rule is applied
-page by page inside each batch, with the latest bar start of earlier batches
-kept beside the accepted bars. ``final_bars`` gives the same result as a batch query.
+page by page inside each batch. It also says when a half-hour window is finished: once
+no later page can add to it, it is appended to the bar table and its five-minute bars
+are forgotten. ``final_bars`` gives the same result as a batch query.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import clock
@@ -18,6 +19,7 @@ from tickwise.sources.pages import parse_bar_pages
 from tickwise.sources.tables import SCHEMAS
 
 LATENESS_HOURS = 24
+LATE_MS = LATENESS_HOURS * 3600 * 1000
 WINDOW = "30 minutes"
 
 
@@ -51,19 +53,21 @@ def _earlier_page_max(bars: DataFrame) -> DataFrame:
     return p.join(before, "part").select("page_id", F.greatest("prior_in_part", "prior_parts").alias("earlier_max"))
 
 
-def timely_bars(bars: DataFrame, earlier_max: int | None = None) -> DataFrame:
-    """Session bars that pass the lateness rule; ``earlier_max`` is the latest bar start of pages before these."""
-    late_ms = LATENESS_HOURS * 3600 * 1000
-    known = F.greatest("earlier_max", F.lit(earlier_max).cast("bigint"))
+def timely_bars(bars: DataFrame, earlier_max: Column | None = None) -> DataFrame:
+    """Session bars that pass the lateness rule.
+
+    ``earlier_max`` is the latest bar start of pages that are not among these and were
+    fetched strictly earlier than a row's page.
+    """
+    known = F.greatest("earlier_max", earlier_max) if earlier_max is not None else F.col("earlier_max")
     b = bars.join(_earlier_page_max(bars), "page_id")
-    return b.filter(known.isNull() | (known - F.col("t") <= late_ms)).filter(clock.in_session("ts"))
+    return b.filter(known.isNull() | (known - F.col("t") <= LATE_MS)).filter(clock.in_session("ts"))
 
 
 def first_copies(bars: DataFrame) -> DataFrame:
     """One bar per (symbol, t): the copy fetched first."""
-    first = F.min_by(F.struct("o", "h", "l", "c", "v"), F.struct("fetched_at", "page_id")).alias("f")
-    g = bars.groupBy("symbol", "t").agg(first)
-    return g.select("symbol", "t", *[F.col(f"f.{c}").alias(c) for c in ("o", "h", "l", "c", "v")])
+    first = F.min_by(F.struct("o", "h", "l", "c", "v", "fetched_at", "page_id"), F.struct("fetched_at", "page_id")).alias("f")
+    return bars.groupBy("symbol", "t").agg(first).select("symbol", "t", "f.*")
 
 
 def accepted_bars(pages: DataFrame) -> DataFrame:
@@ -84,45 +88,76 @@ def final_bars(pages: DataFrame) -> DataFrame:
     return aggregate_windows(accepted_bars(pages))
 
 
-ACCEPTED = "symbol string, t bigint, o double, h double, l double, c double, v double, fetched_at timestamp, page_id bigint"
+OPEN_BARS = "symbol string, t bigint, o double, h double, l double, c double, v double, fetched_at timestamp, page_id bigint"
+FETCHES = "last_fetch bigint, at_last bigint, before_last bigint"  # fetch time in microseconds, latest bar starts
+WINDOWS = "symbol string, window_start timestamp, o double, h double, l double, c double, v double, bar_count bigint"
 
 
-def add_pages(pages: DataFrame, batch_id: int, out: str, store: str) -> None:
-    """Apply one micro-batch: keep its timely bars and rebuild the half-hour bars of their dates.
+def add_pages(pages: DataFrame, batch_id: int, out: str, state: str) -> None:
+    """Apply one micro-batch: take its timely bars in, and append the windows that are finished now.
 
-    ``store`` holds the accepted five-minute bars by date and batch, and the latest
-    bar start of every batch. Running a batch again replaces what it wrote.
+    ``state`` holds what the next batch needs, for this batch and the one before it: the
+    five-minute bars of unfinished windows, and the latest bar start of the pages with the
+    latest fetch time and of those before them. Its size is bounded by the lateness bound.
+    Every batch writes a partition of its own to ``out``; running it again replaces just that.
     """
-    spark = pages.sparkSession
+    spark, this, other = pages.sparkSession, batch_id % 2, (batch_id - 1) % 2
     bars = page_bars(pages).checkpoint(eager=True)
-    seen = sinks.read_if_exists(spark, f"{store}/latest", "latest bigint, batch bigint")
-    earlier = seen.filter(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
-    day = F.to_date("ts").alias("date")
-    timely = timely_bars(bars, earlier).select(
-        *[c.split()[0] for c in ACCEPTED.split(", ")], day, F.lit(batch_id).cast("bigint").alias("batch"))
-    sinks.write_partitioned(timely, f"{store}/bars", ["date", "batch"])
-    latest = bars.agg(F.max("t").alias("latest")).withColumn("batch", F.lit(batch_id).cast("bigint"))
-    sinks.write_partitioned(latest, f"{store}/latest", ["batch"])
-    kept = sinks.read_if_exists(spark, f"{store}/bars", f"{ACCEPTED}, date date, batch bigint")
-    touched = bars.select(day).distinct()
-    windows = aggregate_windows(first_copies(kept.filter(F.col("batch") <= batch_id).join(touched, "date", "left_semi")))
-    windows = windows.withColumn("date", F.to_date(clock.instant_to_local("window_start")))
-    sinks.write_partitioned(windows, out, ["date"])
+    # The other half of the state is the previous batch's, and empty for the first one.
+    before = sinks.read_if_exists(spark, f"{state}/fetches", f"{FETCHES}, batch bigint, half int").filter(
+        (F.col("half") == other) & (F.col("batch") == batch_id - 1))
+    last_fetch, at_last, before_last = (before.first() or (None,) * 3)[:3]
+    fetched, long = F.unix_micros("fetched_at"), lambda x: F.lit(x).cast("bigint")
+    earlier = F.when(fetched > long(last_fetch), F.greatest(long(at_last), long(before_last))).otherwise(long(before_last))
+
+    # Pages that come later may have the latest fetch time too: only those before it bind them.
+    seen = bars.select(fetched.alias("fetched"), "t").union(spark.createDataFrame([(last_fetch, at_last)], "fetched bigint, t bigint"))
+    seen = seen.filter("t IS NOT NULL")
+    last_fetch, at_last = seen.agg(F.max(F.struct("fetched", "t")).alias("x")).select("x.*").first()
+    before_last = seen.filter(F.col("fetched") < long(last_fetch)).agg(F.greatest(F.max("t"), long(before_last))).first()[0]
+
+    open_bars = sinks.read_if_exists(spark, f"{state}/bars", f"{OPEN_BARS}, batch bigint, half int").filter(
+        (F.col("half") == other) & (F.col("batch") == batch_id - 1))
+    names = [c.split()[0] for c in OPEN_BARS.split(", ")]
+    kept = first_copies(timely_bars(bars, earlier).select(*names).union(open_bars.select(*names))).checkpoint(eager=True)
+    end = F.window(F.timestamp_millis("t"), WINDOW)["end"]
+    finished = F.coalesce(F.unix_millis(end) + LATE_MS <= long(before_last), F.lit(False))
+
+    windows = aggregate_windows(kept.filter(finished)).withColumns(
+        {"date": F.to_date(clock.instant_to_local("window_start")), "batch": F.lit(batch_id).cast("bigint")})
+    sinks.write_partitioned(windows, out, ["date", "batch"])
+    mark = {"batch": F.lit(batch_id).cast("bigint"), "half": F.lit(this)}
+    sinks.write_partitioned(kept.filter(~finished).withColumns(mark), f"{state}/bars", ["half"])
+    fetches = spark.createDataFrame([(last_fetch, at_last, before_last)], FETCHES)
+    sinks.write_partitioned(fetches.withColumns(mark), f"{state}/fetches", ["half"])
+
+
+def _state_folder(spark: SparkSession, checkpoint: str | None) -> str:
+    return checkpoint or f"{sinks.checkpoint_dir(spark).rstrip('/')}/half_hour_bars"
+
+
+def current_bars(spark: SparkSession, out: str, checkpoint: str | None = None) -> DataFrame:
+    """All half-hour bars so far: the finished ones, and unfinished ones as they stand after the last batch."""
+    state = f"{_state_folder(spark, checkpoint)}/state"
+    done = sinks.read_if_exists(spark, out, f"{WINDOWS}, date date, batch bigint").drop("date", "batch")
+    last = sinks.read_if_exists(spark, f"{state}/fetches", f"{FETCHES}, batch bigint, half int").select(F.max("batch")).first()[0]
+    unfinished = sinks.read_if_exists(spark, f"{state}/bars", f"{OPEN_BARS}, batch bigint, half int").filter(F.col("batch") == F.lit(last))
+    return done.union(aggregate_windows(unfinished))
 
 
 def start(spark: SparkSession, pages_dir: str, out: str, checkpoint: str | None = None,
           files_per_trigger: int = 1, available_now: bool = True):
-    """Keep a Parquet table of half-hour bars, partitioned by date, up to date with arriving pages.
+    """Append half-hour bars to a Parquet table, partitioned by date and batch, as pages arrive.
 
-    Files must arrive in fetch order. Restartable: progress and accepted bars lie in
+    Files must arrive in fetch order. Restartable: progress and unfinished windows lie in
     the checkpoint, by default a folder under the cluster's ``spark.checkpoint.dir``.
     """
-    checkpoint = checkpoint or f"{sinks.checkpoint_dir(spark).rstrip('/')}/half_hour_bars"
+    checkpoint = _state_folder(spark, checkpoint)
     src = (spark.readStream.schema(SCHEMAS["bar_pages"])
            .option("maxFilesPerTrigger", files_per_trigger).parquet(pages_dir))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        add_pages(batch, batch_id, out, f"{checkpoint}/accepted")
+        add_pages(batch, batch_id, out, f"{checkpoint}/state")
 
     writer = src.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/progress")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
