@@ -25,8 +25,8 @@ TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 MARKS = 26  # bits of the address in the map of frequent phrases: 8 MB, whatever the corpus
 HEAVY = 1 << 12  # at most so many phrases of one length hold this part of all words; their stripes are split
-PARTS = 64
-BLOCK_ENTRIES = 1 << 21  # occurrences that a task merges before it hands over stripes
+SLICES = 1 << 12  # stripes travel in bundles; a phrase belongs to one, the parts of a split stripe to several
+BLOCK_ENTRIES = 1 << 22  # occurrences that a task merges before it hands over stripes
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _WORDS = W.byte_codes(lambda b: b not in b" \t" + _BREAKS)
@@ -58,15 +58,16 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     frequent = words.filter(F.col("a") >= least).transform(stored)
 
     # heads: occurrences of the first 1, 2, ... words; tails: of the last 1, 2, ... words.
-    level = frequent.select("key", "lang", F.array("key").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
+    level = frequent.select("key", "lang", F.array("key").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"),
+                            F.col("key").alias("rest"))
     total = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     found = []
     for length in range(2, longest + 1):
         heavy = [r[0] for r in level.filter(F.col("a") * HEAVY >= total).select("key").collect()]  # at most HEAVY phrases
         known = docs.sparkSession.sparkContext.broadcast((marked(level), np.sort(np.array(heavy, np.int64).view(np.uint64))))
         stripes = texts.select("text", "salt").mapInArrow(
-            _stripes(length, known), "prefix bigint, part int, stripe array<struct<next:bigint,rest:bigint,key:bigint,a:bigint>>")
-        level = _merged(stripes, least).transform(lambda longer: _described(longer, level)).transform(stored)
+            _stripes(length, known), "slice int, stripes array<struct<prefix:bigint,next:array<bigint>,a:array<int>>>")
+        level = _described(_merged(stripes, least), level, length).transform(stored)
         if level.isEmpty():
             break
         found.append(level)
@@ -95,18 +96,27 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 def _merged(stripes: DataFrame, least: int) -> DataFrame:
     """Add up the stripes of each phrase entry by entry; entries below ``least`` go."""
-    dealt = stripes.repartition("prefix", "part").select("prefix", "part", F.inline("stripe"))
-    summed = dealt.groupBy("prefix", "part", "next", "rest", "key").agg(F.sum("a").alias("a"))
-    return summed.filter(F.col("a") >= least).drop("part")
+    dealt = stripes.repartition("slice").select("slice", F.inline("stripes")).select(
+        "slice", "prefix", F.inline(F.arrays_zip("next", "a")))
+    return dealt.groupBy("slice", "prefix", "next").agg(F.sum("a").alias("a")).filter(F.col("a") >= least).drop("slice")
 
 
-def _described(longer: DataFrame, level: DataFrame) -> DataFrame:
-    """Give the new phrases their language, words, and how often their first and last words occur."""
-    first = level.select(F.col("key").alias("prefix"), "lang", "words", "heads")
+def _described(longer: DataFrame, level: DataFrame, length: int) -> DataFrame:
+    """Give the new phrases their keys, language, words, and how often their first and last words occur."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix, word, inner = (batch[c].to_numpy().view(np.uint64) for c in ("prefix", "next", "inner"))
+            rest = W.mix(inner * _LONGER + word) if length > 2 else word
+            keys = [pa.array(x.view(np.int64)) for x in (W.mix(prefix * _LONGER + word), rest)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *keys], [*batch.schema.names, "key", "rest"])
+
+    first = longer.join(level.select(F.col("key").alias("prefix"), F.col("rest").alias("inner"), "lang", "words", "heads"), "prefix")
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in first.schema)
     last = level.select(F.col("key").alias("rest"), "tails")
-    return longer.join(first, "prefix").join(last, "rest").select(
+    return first.mapInArrow(keyed, f"{kept}, key bigint, rest bigint").join(last, "rest").select(
         "key", "lang", F.array_append("words", F.col("next")).alias("words"), "a", F.array_append("heads", F.col("a")).alias("heads"),
-        F.array_append("tails", F.col("a")).alias("tails"), "prefix", "rest")
+        F.array_append("tails", F.col("a")).alias("tails"), "rest", "prefix")
 
 
 def _weakest_cut() -> Column:
@@ -144,8 +154,10 @@ def _read(data: np.ndarray, offsets: np.ndarray, salt: np.ndarray) -> tuple[W.Wo
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, word, key, a) of the words in a partition, merged over many texts."""
     small = np.arange(256, dtype=np.uint8)
     small[65:91] += 32
+    held, entries = [], 0
     for batch in batches:
         salt = batch["salt"].to_numpy().view(np.uint64)
         for first, data, offsets in W.text_chunks(batch["text"]):
@@ -157,8 +169,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = np.cumsum(length)
             letters = small[data[np.repeat(found.start[at] - (end - length), length) + np.arange(end[-1])]]
             word = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(np.concatenate([[0], end]).astype(np.int64)), pa.py_buffer(letters)])
-            yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(first + found.row[at])), word.cast(pa.string()),
-                                              pa.array(key.view(np.int64)), pa.array(a)], ["lang", "word", "key", "a"])
+            held.append((key, a, word, batch["lang"].take(pa.array(first + found.row[at]))))
+            entries += len(key)
+            if entries >= BLOCK_ENTRIES // 4:
+                held = [_distinct_words(held)]
+                if len(held[0][0]) >= BLOCK_ENTRIES // 8:
+                    yield _word_batch(*held.pop())
+                entries = sum(len(h[0]) for h in held)
+    if held:
+        yield _word_batch(*_distinct_words(held))
+
+
+def _distinct_words(held: list[tuple]) -> tuple:
+    key, at, back = np.unique(np.concatenate([h[0] for h in held]), return_index=True, return_inverse=True)
+    a = np.bincount(back, np.concatenate([h[1] for h in held]), len(key)).astype(np.int64)
+    return key, a, *(pa.concat_arrays([h[i] for h in held]).take(pa.array(at)) for i in (2, 3))
+
+
+def _word_batch(key: np.ndarray, a: np.ndarray, word: pa.Array, lang: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, word.cast(pa.string()), pa.array(key.view(np.int64)), pa.array(a)], ["lang", "word", "key", "a"])
 
 
 def _stripes(length: int, known):
@@ -182,7 +211,7 @@ def _stripes(length: int, known):
                     continue
                 frequent = _is_marked(cells, key)
                 at = np.flatnonzero(frequent[:-1] & frequent[1:] & (piece[length - 1:] == piece[: 1 - length]))
-                held.append(np.stack([key[at], word[at + length - 1], key[at + 1]]))
+                held.append(np.stack([key[at], word[at + length - 1]]))
                 entries += len(at)
                 if entries >= BLOCK_ENTRIES:
                     yield _pack(np.concatenate(held, axis=1), heavy)
@@ -193,17 +222,27 @@ def _stripes(length: int, known):
     return run
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values starts in sorted columns."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
 def _pack(occurrences: np.ndarray, heavy: np.ndarray) -> pa.RecordBatch:
-    """Count equal occurrences and lay them out as one stripe for each phrase, or one for each of its parts."""
-    key, at, a = np.unique(W.mix(occurrences[0] * _LONGER + occurrences[1]), return_index=True, return_counts=True)
-    prefix, word, rest = occurrences[:, at]
-    split = np.isin(prefix, heavy)
-    part = np.where(split, word % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
-    order = np.lexsort((part, prefix))
-    prefix, part = prefix[order], part[order]
-    start = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])]))
-    entry = pa.StructArray.from_arrays([pa.array(x[order].astype(np.int64, copy=False).view(np.int64)) for x in
-                                        (word.view(np.int64), rest.view(np.int64), key.view(np.int64), a)], ["next", "rest", "key", "a"])
+    """Count equal occurrences and lay them out as stripes, in bundles by slice."""
+    prefix, word = occurrences
+    dealt = np.where(np.isin(prefix, heavy), W.mix(prefix ^ W.mix(word)), prefix) % np.uint64(SLICES)
+    order = np.lexsort((word, prefix, dealt))
+    prefix, word, dealt = prefix[order], word[order], dealt[order]
+    entry = _changes(prefix, word)
+    a = np.diff(np.append(entry, len(word)))
+    stripe = np.searchsorted(entry, _changes(dealt, prefix))
+    bundle = np.searchsorted(entry[stripe], _changes(dealt))
+    ends = pa.array(np.append(stripe, len(entry)).astype(np.int32))
+    stripes = pa.StructArray.from_arrays([
+        pa.array(prefix[entry[stripe]].view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(word[entry].view(np.int64))),
+        pa.ListArray.from_arrays(ends, pa.array(a.astype(np.int32)))], ["prefix", "next", "a"])
     return pa.RecordBatch.from_arrays([
-        pa.array(prefix[start].view(np.int64)), pa.array(part[start]),
-        pa.ListArray.from_arrays(pa.array(np.append(start, len(order)).astype(np.int32)), entry)], ["prefix", "part", "stripe"])
+        pa.array(dealt[entry[stripe[bundle]]].astype(np.int32)),
+        pa.ListArray.from_arrays(pa.array(np.append(bundle, len(stripe)).astype(np.int32)), stripes)], ["slice", "stripes"])
