@@ -89,13 +89,16 @@ def test_emptied_set_is_emptied_in_the_store(spark, data_root, scratch_dir):
 
 
 def test_walk_forward_learns_only_from_the_past(spark):
-    """Invented alerts whose first input decides the outcome from the second month on; the rest is noise."""
+    """Invented alerts whose first input decides the outcome, in the first month always a hit; the rest is noise."""
     draw = random.Random(4)
     rows = []
     for i in range(1500):
         day = dt.date(2024, 1, 1) + dt.timedelta(days=i % 120)
+        if day.month == 1 and i % 5:
+            continue
         x = [draw.gauss(0, 1), draw.gauss(0, 1) * 1e6, None if i % 3 else 2024.0]
-        hit = None if i % 50 == 0 else (x[0] > 0 if day.month > 1 else True)
+        x[0] = abs(x[0]) if day.month == 1 else x[0]
+        hit = None if i % 50 == 0 else x[0] > 0
         rows.append(("s", f"A{i}", day, 10, 0, day + dt.timedelta(days=3), hit, x))
     schema = "strategy string, symbol string, date date, hour int, minute int, sell_by date, target_hit boolean, inputs array<double>"
     alerts = spark.createDataFrame(rows, schema)
@@ -124,7 +127,8 @@ def test_walk_forward_scores_cover_all_routed_alerts(spark, data_root):
     scored = feature_jobs.walk_forward_scores(spark, base).cache()
     outcomes = alert_jobs.alert_trade_outcomes(spark, base).select(*keys, "target_hit")
     assert scored.select(*keys, "target_hit").exceptAll(outcomes).isEmpty() and outcomes.exceptAll(scored.select(*keys, "target_hit")).isEmpty()
-    assert scored.filter("classifier_prediction NOT BETWEEN 0 AND 1").isEmpty() and not scored.filter("classifier_prediction > 0").isEmpty()
+    assert scored.filter("classifier_prediction NOT BETWEEN 0 AND 1").isEmpty()
+    assert scored.filter("(classifier_prediction IS NULL) <> (train_hits IN (0, train_rows))").isEmpty()
 
 
 def test_scores_of_a_model_from_outside_spark(spark, data_root):

@@ -26,7 +26,8 @@ def walk_forward(alerts: DataFrame, inputs: int) -> DataFrame:
     months before. Inputs overlap, so their evidence is divided by the root of their
     number. A missing input gives no evidence.
     """
-    rows = alerts.withColumns({"month": F.trunc("date", "month"), "inputs": F.transform("inputs", lambda x: F.asinh(F.when(~F.isnan(x), x)))})
+    tamed = F.transform("inputs", lambda x: F.signum(x) * F.asinh(F.abs(F.when(~F.isnan(x), x))))
+    rows = alerts.withColumns({"month": F.trunc("date", "month"), "inputs": tamed})
     settled = rows.filter(F.col("target_hit").isNotNull()).withColumn("known", F.trunc("sell_by", "month"))
     months = rows.select("strategy", "month").distinct()
 
@@ -56,8 +57,8 @@ def walk_forward(alerts: DataFrame, inputs: int) -> DataFrame:
         return -0.5 * (F.log(side["variance"]) + (value - side["mean"]) * (value - side["mean"]) / side["variance"])
 
     def evidence(value: Column, known: Column) -> Column:
-        gain = density(value, known["hit"]) - density(value, known["miss"])
-        return F.coalesce(F.greatest(F.least(gain, F.lit(MOST)), F.lit(-MOST)), F.lit(0.0))
+        gain = F.coalesce(density(value, known["hit"]) - density(value, known["miss"]), F.lit(0.0))
+        return F.greatest(F.least(gain, F.lit(MOST)), F.lit(-MOST))
 
     gains = F.aggregate(F.zip_with("inputs", "model", evidence), F.lit(0.0), lambda a, b: a + b)
     odds = F.log(F.col("train_hits") / (F.col("train_rows") - F.col("train_hits"))) + gains / math.sqrt(inputs)
