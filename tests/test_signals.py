@@ -140,3 +140,18 @@ def test_trend_change_by_hour_matches_pandas(series):
     assert list(got.index) == list(want.index)
     np.testing.assert_allclose(got.to_numpy(dtype="float64"), want[["count", "mean", "std", "min", "25%", "50%", "75%", "max"]].to_numpy(),
                                rtol=1e-9, atol=1e-12)
+
+
+def test_quiet_stretch_after_a_loud_one(spark):
+    """Volumes a hundred thousand times smaller than those before still show their own period, and their own z-scores."""
+    rng = np.random.default_rng(8)
+    i = np.arange(1200)
+    x = 1e6 * (2 + np.sin(2 * np.pi * i / 13) + rng.normal(0, 0.2, len(i)))
+    x[800:] = 10 * (2 + np.sin(2 * np.pi * i[800:] / 11) + rng.normal(0, 0.2, 400))
+    rows = spark.createDataFrame([("AAA", int(t), int(t), float(v)) for t, v in zip(i, x)], "symbol string, t bigint, i bigint, v double")
+    got = {r.window_start: r.score for r in S.window_anomalies(rows).collect()}
+    assert len(got) == len(x) - 64
+    for s in range(len(x) - 64):
+        z = x[s: s + 65] - x[s: s + 65].mean()
+        acf = np.array([(z[: 65 - k] * z[k:]).sum() for k in range(1, 33)]) / (z * z).sum()
+        assert acf[got[s] - 1] >= acf.max() - 1e-4, s

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwise.functions import clock
@@ -164,43 +164,49 @@ def abnormal_volatility(decomposed: DataFrame, window: int = 20, k: float = 2.0)
                     F.coalesce(F.col("rolling_sd") > F.col("threshold"), F.lit(False)).alias("abnormal"))
 
 
+def _block_frames() -> tuple[WindowSpec, WindowSpec]:
+    """Frames from a block's first row to the current one, and from the last row back to it; both only ever grow."""
+    block = Window.partitionBy("symbol", "block")
+    return tuple(block.orderBy(order).rowsBetween(Window.unboundedPreceding, 0) for order in (F.asc("i"), F.desc("i")))
+
+
 def window_anomalies(series: DataFrame, size: int = 65, max_lag: int = 32, expected: int = SESSION_PERIOD,
                      tolerance: float = 0.5) -> DataFrame:
     """Dominant autocorrelation lag of every sliding window and whether it departs from the period.
 
     Within a window starting at s the lag-k autocovariance is
     sum(x_a x_{a+k}) - mu (sum x_a + sum x_{a+k}) + (size - k) mu^2 over
-    a = s .. s+size-1-k. Every term is a difference of running sums read at
-    two row offsets (``lead``), so each bar costs O(max_lag) regardless of the
-    window size. The z-score denominator is the same for every k, so the
-    argmax of the autocovariance is the window's dominant lag.
+    a = s .. s+size-1-k. Every term is put together from running sums, so each bar costs
+    O(max_lag) regardless of the window size. The sums restart every ``size`` rows: what
+    a loud stretch leaves in them cannot reach a quiet one later on. The z-score
+    denominator is the same for every k, so the argmax of the autocovariance is the
+    window's dominant lag.
     """
     c = _centered(series)
     w = Window.partitionBy("symbol").orderBy("i")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    a = c.select("symbol", "t", "i", "n", "d", *[(F.col("d") * F.lead("d", k).over(w)).alias(f"p{k}")
-                                                 for k in range(1, max_lag + 1)])
-    # Running sums through the row before each window start: S(s-1); window sums are lead(S, m) - S(s-1).
-    # Running sums lose precision over a long history; whether a window is flat is read from its own rows.
+    block = F.floor(F.col("i") / size)
+    a = c.select("symbol", "t", "i", "n", block.alias("block"), "d",
+                 *[(F.col("d") * F.lead("d", k).over(w)).alias(f"p{k}") for k in range(1, max_lag + 1)])
+    upto, onward = _block_frames()
+    terms = ["d"] + [f"p{k}" for k in range(1, max_lag + 1)]
+    b = a.select("*", *[F.coalesce(F.sum(x).over(upto), F.lit(0.0)).alias(f"to_{x}") for x in terms],
+                 *[F.coalesce(F.sum(x).over(onward), F.lit(0.0)).alias(f"from_{x}") for x in terms])
     ahead_rows = w.rowsBetween(0, size - 1)
-    b = a.select("symbol", "t", "i", "n", (F.max("d").over(ahead_rows) == F.min("d").over(ahead_rows)).alias("flat"),
-                 (F.sum("d").over(run) - F.col("d")).alias("s_before"),
-                 F.sum("d").over(run).alias("s_run"),
-                 *[(F.coalesce(F.sum(f"p{k}").over(run), F.lit(0.0)) - F.coalesce(F.col(f"p{k}"), F.lit(0.0)))
-                   .alias(f"b{k}") for k in range(1, max_lag + 1)],
-                 *[F.coalesce(F.sum(f"p{k}").over(run), F.lit(0.0)).alias(f"r{k}") for k in range(1, max_lag + 1)])
+    b = b.select("*", (F.max("d").over(ahead_rows) == F.min("d").over(ahead_rows)).alias("flat"))
 
-    def ahead(col: str, m: int):
-        return F.lead(col, m).over(w) if m else F.col(col)
+    def window_sum(x: str, m: int) -> Column:
+        """Sum of x over the next m rows, this one included."""
+        end = F.lead(f"to_{x}", m - 1).over(w) if m > 1 else F.col(f"to_{x}")
+        same = F.floor((F.col("i") + m - 1) / size) == F.col("block")
+        return F.when(same, end - (F.col(f"to_{x}") - F.coalesce(x, F.lit(0.0)))).otherwise(F.col(f"from_{x}") + end)
 
-    total = ahead("s_run", size - 1) - F.col("s_before")
+    total = window_sum("d", size)
     mu = total / float(size)
     cov = []
     for k in range(1, max_lag + 1):
-        pk = ahead(f"r{k}", size - 1 - k) - F.col(f"b{k}")
-        first = ahead("s_run", size - 1 - k) - F.col("s_before")
-        last = total - (ahead("s_run", k - 1) - F.col("s_before"))
-        cov.append(F.struct((pk - mu * (first + last) + (size - k) * mu * mu).alias("c"), F.lit(-k).alias("neg_k")))
+        # All rows but the last k, and all but the first k.
+        first, last = window_sum("d", size - k), total - window_sum("d", k)
+        cov.append(F.struct((window_sum(f"p{k}", size - k) - mu * (first + last) + (size - k) * mu * mu).alias("c"), F.lit(-k).alias("neg_k")))
     best = F.greatest(*cov)
     full = F.col("i") + size <= F.col("n")
     scored = b.select("symbol", "t", full.alias("full"), F.when(~F.col("flat"), -best["neg_k"]).cast("int").alias("score"))
@@ -270,8 +276,9 @@ def volume_cycles(series: DataFrame, short: int = 14, long: int = 70) -> DataFra
     """Centred short and long volume cycles, their z-scored difference and strengths.
 
     The z-score uses the last n // 10 rows, a length that differs per symbol.
-    Window frames are fixed, so the trailing sums come from running (prefix)
-    sums joined to themselves n // 10 rows back on the row index.
+    Window frames are fixed, so the rows are cut in blocks of that length: the last
+    rows are the end of one block and the start of the next, whose sums a join on the
+    row index brings together. Nothing is subtracted, so nothing is lost in a long series.
     """
     w = Window.partitionBy("symbol").orderBy("i")
     whole = Window.partitionBy("symbol")
@@ -285,22 +292,26 @@ def volume_cycles(series: DataFrame, short: int = 14, long: int = 70) -> DataFra
     )
     b = a.select("*", (F.col("short_cycle") - F.col("long_cycle")).alias("cycle_difference"))
     b = b.select("*", (F.col("cycle_difference") - F.avg("cycle_difference").over(whole)).alias("dd"))
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    c = b.select("*", F.sum("dd").over(run).alias("s1"), F.sum(F.col("dd") * F.col("dd")).over(run).alias("s2"),
-                 F.floor(F.col("n") / 10).cast("int").alias("wn"))
-    back = c.select(F.col("symbol").alias("b_symbol"), F.col("i").alias("j"), F.col("s1").alias("b1"),
-                    F.col("s2").alias("b2"))
-    cond = (F.col("symbol") == F.col("b_symbol")) & (F.col("j") == F.col("i") - F.col("wn"))
+    c = b.withColumn("wn", F.greatest(F.floor(F.col("n") / 10), F.lit(1)).cast("int"))
+    c = c.withColumn("block", F.floor(F.col("i") / F.col("wn")))
+    upto, onward = _block_frames()
+    square = F.col("dd") * F.col("dd")
+    c = c.select("*", F.sum("dd").over(upto).alias("s1"), F.sum(square).over(upto).alias("s2"),
+                 F.sum("dd").over(onward).alias("r1"), F.sum(square).over(onward).alias("r2"))
+    back = c.select(F.col("symbol").alias("b_symbol"), F.col("i").alias("j"), F.col("r1").alias("b1"), F.col("r2").alias("b2"))
+    # The rest of the window lies in the block before, unless this row ends its own block.
+    whole_block = (F.col("i") + 1) % F.col("wn") == 0
+    cond = (F.col("symbol") == F.col("b_symbol")) & (F.col("j") == F.col("i") - F.col("wn") + 1) & ~whole_block
     joined = c.join(back, cond, "left")
     wn = F.col("wn").cast("double")
     ok = (F.col("wn") >= 2) & (F.col("i") >= F.col("wn") - 1)
-    s1 = F.col("s1") - F.coalesce(F.col("b1"), F.lit(0.0))
-    s2 = F.col("s2") - F.coalesce(F.col("b2"), F.lit(0.0))
+    s1 = F.col("s1") + F.coalesce(F.col("b1"), F.lit(0.0))
+    s2 = F.col("s2") + F.coalesce(F.col("b2"), F.lit(0.0))
     mean = s1 / wn
     var = F.greatest((s2 - s1 * s1 / wn) / (wn - 1.0), F.lit(0.0))
     z = F.when(ok, (F.col("dd") - mean) / (F.sqrt(var) + 1e-8))
     d = joined.select("symbol", "t", "i", "short_cycle", "long_cycle", "cycle_difference", "n", "sd_x", z.alias("z"))
-    back_fill = w.rowsBetween(0, Window.unboundedFollowing)
+    run, back_fill = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(0, Window.unboundedFollowing)
     z_filled = F.coalesce(F.last("z", ignorenulls=True).over(run), F.first("z", ignorenulls=True).over(back_fill))
     return d.select("symbol", "t", "short_cycle", "long_cycle", "cycle_difference", z_filled.alias("cycle_z"),
                     div(F.abs("short_cycle"), F.col("sd_x")).alias("short_strength"),
