@@ -12,6 +12,8 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -111,8 +113,6 @@ def test_closed_specs_match_closed_operators(spark, session):
 
 def test_macd_restarts_in_closed_form(spark):
     """Starting the EMAs at a later row gives the same MACD as rebasing those of the whole series."""
-    import numpy as np
-
     closes = 50 + np.cumsum(np.random.default_rng(3).normal(size=90))
     rows = spark.createDataFrame([("AAA", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(c)) for i, c in enumerate(closes)],
                                  "symbol string, date date, c double")
@@ -168,3 +168,33 @@ def test_missing_spans_merge_within_a_lookback(spark, data_root):
     stored = stored.filter(~F.col("date").isin(holes))
     assert feature_jobs.missing_spans(spark, base, stored) == [(holes[0], dt.date(2024, 10, 22))]
     assert feature_jobs.missing_spans(spark, base, stored, "2024-10-08", "2024-10-21") == []
+
+
+def test_legacy_daily_set_matches_pandas(spark, session):
+    """The set at 15:00 equals a recompute from closed days and that day's partial bar, for one symbol's last days."""
+    hour = 15
+    symbol = session.agg(F.min("symbol")).first()[0]
+    bars = session.filter(F.col("symbol") == symbol)
+    hourly, daily = B.hourly_bars(bars), B.daily_bars(bars)
+    got = {r.date: r for r in S.legacy_daily_analytics(hourly, daily, hour).collect()}
+    closed = daily.toPandas().sort_values("date").reset_index(drop=True)
+    partial = {r.date: r for r in B.partial_day_rows(hourly, daily, (hour,)).collect()}
+    for at in (30, 45, len(closed) - 1):
+        today = partial[closed["date"][at]]
+        days = pd.concat([closed.loc[: at - 1, list("ohlcv")], pd.DataFrame([{x: today[x] for x in "ohlcv"}])], ignore_index=True)
+        o, h, l, c, v = (days[x] for x in "ohlcv")
+        change = c.diff().fillna(0.0)
+        pace = 7 * v / abs(9 - hour)
+        share = lambda n: 100 * change.clip(lower=0).tail(n).mean() / change.abs().tail(n).mean()
+        flow = v * (h + l + c) / 3
+        up, down = flow[change > 0].reindex(flow.index, fill_value=0.0).tail(20).sum(), flow[change < 0].reindex(flow.index, fill_value=0.0).tail(20).sum()
+        line = c.ewm(span=12, adjust=False).mean() - c.ewm(span=26, adjust=False).mean()
+        spread = (h - l) / c
+        want = {"rsi3": share(3), "rsi14": share(14), "roc10": 100 * (c.iloc[-1] / c.iloc[-11] - 1), "ret_3d": c.iloc[-1] / c.iloc[-4] - 1,
+                "range_25MA": spread.tail(25).mean(), "ret_1d_sd_all": c.pct_change().std(), "ret_3d_sd_all": c.pct_change(3).std(),
+                "price_10MA_pct": 100 * (c.iloc[-1] / c.tail(10).mean() - 1), "volume_25MA": v.tail(25).mean(), "cmf": up / (up + down),
+                "macd": (line - line.ewm(span=9, adjust=False).mean()).iloc[-1], "bbu": c.tail(20).mean() + 2 * c.tail(20).std(),
+                "close_slope_7": np.polyfit(range(7), c.tail(7), 1)[0], "volume_slope_14": np.polyfit(range(14), pace.tail(14), 1)[0],
+                "adjusted_volume": pace.iloc[-1], "v_diff_pct": v.iloc[-1] / abs(9 - hour) / (v.iloc[-2] / 7) - 1}
+        for name, value in want.items():
+            assert got[closed["date"][at]][name] == pytest.approx(value, rel=1e-6, abs=1e-9), (at, name)
