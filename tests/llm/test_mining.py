@@ -90,6 +90,16 @@ def test_main_text(page, want):
     assert main_text(page) == want
 
 
+def test_broken_markup_is_read_in_one_pass():
+    assert main_text("<p>a<![foo[x]]>b") == "ab" and main_text("<p>one<p>two<!-- open") == "one\ntwo"
+    for part in ("<", "<!--", "<a ", "<!", "&", "</", '<a b="', "<p>", "<script>", "<div class='"):
+        main_text(part * 20_000)
+    draw = random.Random(1)
+    parts = ["<", ">", "!", "[", "]", "--", "p", "a", "/", " ", '"', "'", "=", "&#x", "1", ";", "<script", "<table", "<td", "<li", "</", "article"]
+    for _ in range(5000):
+        main_text("".join(draw.choices(parts, k=draw.randint(0, 25))))
+
+
 def test_links_lower_the_density():
     page = Page("<div><p>" + "text " * 30 + "</p><p><a>" + "text " * 30 + "</a></p></div>")
     density, total, last = densities(page)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,11 +33,18 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: An element on the left ends when one on the right starts inside it.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option", "optgroup"}}
+ENDS = {tag: [open_tag for open_tag, by in ENDED_BY.items() if tag in by] for by in ENDED_BY.values() for tag in by}
 _SCOPE = {"table", "ul", "ol", "dl", "select", "article", "body"}  # implied ends do not reach beyond these
 _NAME = re.compile(r"[a-z]+")
+# A comment, a declaration, or a tag with its name and attributes. What is not closed reaches to the end of the
+# page, so a page is read in one pass however broken it is.
+_MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>])*+)(?:>|\Z))""", re.S)
+_NAMES = re.compile(r"""(?:^|[\s"'/])(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Elements whose content is no markup.
+_RAW = {tag: re.compile(f"</{tag}", re.I) for tag in ("iframe", "noembed", "script", "style", "textarea", "title", "xmp")}
 
 
-class Page(HTMLParser):
+class Page:
     """A page as a list of elements in the order of their start tags; texts know their element and block.
 
     Elements without an end tag are closed as browsers do it in the common cases:
@@ -44,21 +52,41 @@ class Page(HTMLParser):
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.dropped = ["html"], [0], [False]
         self.path = [0]  # open elements
+        self.held = [Counter()]  # how many of each are open within each open scope
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []  # (element, block, text)
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        at = 0
+        while found := _MARKUP.search(html, at):
+            self._text(html[at: found.start()])
+            at, (end, tag, attributes) = found.end(), found.groups()
+            if not tag:
+                continue
+            tag = tag.lower()
+            if end:
+                self._end(tag)
+                continue
+            self._start(tag, attributes)
+            if tag in _RAW:
+                close = _RAW[tag].search(html, at)
+                at = close.start() if close else len(html)
+        self._text(html[at:])
+
+    def _text(self, text: str) -> None:
+        if text:
+            self.texts.append((self.path[-1], self.block, unescape(text)))
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "body") and tag in (self.tag[i] for i in self.path[:3]):
             return
         if tag not in INLINE:
             self.block += 1
             self._end_implied(tag)
-        names = {n for k, v in attrs if k in ("class", "id") and v for n in _NAME.findall(v.lower())}
+        names = {n for value in _NAMES.findall(attributes) for n in _NAME.findall(value.lower())}
         other = tag in OTHER_CONTENT or (tag not in PAGE and not names.isdisjoint(OTHER_NAMES))
         self.tag.append(tag)
         self.parent.append(self.path[-1])
@@ -67,34 +95,34 @@ class Page(HTMLParser):
             self.texts.append((self.path[-1], self.block, " "))
         else:
             self.path.append(len(self.tag) - 1)
+            self.held[-1][tag] += 1
+            if tag in _SCOPE:
+                self.held.append(Counter())
 
     def _end_implied(self, tag: str) -> None:
-        for depth in range(len(self.path) - 1, 0, -1):
-            open_tag = self.tag[self.path[depth]]
-            if open_tag == "p" or tag in ENDED_BY.get(open_tag, ()):
-                del self.path[depth:]
-                return
-            if open_tag in _SCOPE:
-                return
-
-    def handle_endtag(self, tag: str) -> None:
+        ended = [t for t in ("p", *ENDS.get(tag, ())) if self.held[-1][t]]
+        if ended:
+            self._close(next(d for d in range(len(self.path) - 1, 0, -1) if self.tag[self.path[d]] in ended))
+
+    def _close(self, depth: int) -> None:
+        while len(self.path) > depth:
+            tag = self.tag[self.path.pop()]
+            if tag in _SCOPE:
+                self.held.pop()
+            self.held[-1][tag] -= 1
+
+    def _end(self, tag: str) -> None:
         if tag not in INLINE:
             self.block += 1
-        if tag in ("html", "body"):
-            return  # what follows still belongs to the page
+        if tag in ("html", "body") or not any(held[tag] for held in reversed(self.held)):
+            return  # what follows a body still belongs to the page
         for depth in range(len(self.path) - 1, 0, -1):
             if self.tag[self.path[depth]] == tag:
-                del self.path[depth:]
+                self._close(depth)
                 return
             if tag in INLINE and self.tag[self.path[depth]] not in INLINE:
                 return
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # "/>" only closes elements that are empty anyway
-
-    def handle_data(self, data: str) -> None:
-        self.texts.append((self.path[-1], self.block, data))
-
 
 def densities(page: Page) -> tuple[list[float], list[float], list[int]]:
     """Density of every element, the sum of its children's densities, and where its descendants end.
