@@ -50,6 +50,13 @@ def test_cumulative_snapshot_hours(spark):
     assert all(r.option_type == "call" for r in snaps.values())
 
 
+def test_contract_grid_of_one_symbol_is_spread_over_tasks(spark):
+    bars = spark.createDataFrame([("AAA", dt.date(2024, 4, d), 100.0) for d in range(1, 27)], "symbol string, date date, c double")
+    daily = bars.groupBy("symbol", "date").agg(F.max("c").alias("c"))
+    grid = O.contract_grid(daily.coalesce(1), spark.createDataFrame([], SCHEMAS["holidays"]))
+    assert grid.select(F.spark_partition_id().alias("task")).distinct().count() > 4
+
+
 def test_contract_grid_band(spark):
     daily = spark.createDataFrame([("AAA", dt.date(2024, 4, 15), 100.0)], "symbol string, date date, c double")
     holidays = spark.createDataFrame([], SCHEMAS["holidays"])
