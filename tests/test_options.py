@@ -50,6 +50,15 @@ def test_cumulative_snapshot_hours(spark):
     assert all(r.option_type == "call" for r in snaps.values())
 
 
+def test_option_rows_are_held_once(spark):
+    """Repeats and snapshots share one sort; no table of rows or groups is built beside it."""
+    a, b = bar(CALL, TEN, 10), bar(CALL, TEN, 7)
+    snaps = O.cumulative_snapshots(option_rows(spark, [a, b, a, bar(CALL, None, 1)]))
+    assert {r.volume for r in snaps.collect()} == {17.0}
+    plan = snaps._jdf.queryExecution().sparkPlan().toString() + snaps._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
 def test_contract_grid_of_one_symbol_is_spread_over_tasks(spark):
     bars = spark.createDataFrame([("AAA", dt.date(2024, 4, d), 100.0) for d in range(1, 27)], "symbol string, date date, c double")
     daily = bars.groupBy("symbol", "date").agg(F.max("c").alias("c"))
