@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import decompose as D
 from tickwise.operators import signals as S
+from tickwise.operators.bars import fill_gaps
 from tickwise.plans.stock import load_session_bars
+from tickwise.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +158,15 @@ def test_quiet_stretch_after_a_loud_one(spark):
         z = x[s: s + 65] - x[s: s + 65].mean()
         acf = np.array([(z[: 65 - k] * z[k:]).sum() for k in range(1, 33)]) / (z * z).sum()
         assert acf[got[s] - 1] >= acf.max() - 1e-4, s
+
+
+def test_gaps_are_filled_in_one_pass(spark):
+    """No frame runs from each row to the series' end: that takes time with the square of its length."""
+    day = dt.date(2024, 4, 15)
+    at = lambda m: dt.datetime(2024, 4, 15) + dt.timedelta(minutes=m)
+    session = spark.createDataFrame([("AAA", day, at(600), 5.0, None), ("AAA", day, at(690), 7.0, 3.0)],
+                                    "symbol string, date date, ts timestamp_ntz, c double, v double")
+    filled = fill_gaps(session, spark.createDataFrame([], SCHEMAS["holidays"]))
+    got = [(r.c, r.v, r.filled) for r in filled.orderBy("start").collect()]
+    assert got == [(5.0, 3.0, True), (5.0, 3.0, False), *[(5.0, 3.0, True)] * 2, (7.0, 3.0, False), *[(7.0, 3.0, True)] * 8]
+    assert "currentrow$(), unboundedfollowing$()" not in filled._jdf.queryExecution().toString()

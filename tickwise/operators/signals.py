@@ -311,8 +311,8 @@ def volume_cycles(series: DataFrame, short: int = 14, long: int = 70) -> DataFra
     var = F.greatest((s2 - s1 * s1 / wn) / (wn - 1.0), F.lit(0.0))
     z = F.when(ok, (F.col("dd") - mean) / (F.sqrt(var) + 1e-8))
     d = joined.select("symbol", "t", "i", "short_cycle", "long_cycle", "cycle_difference", "n", "sd_x", z.alias("z"))
-    run, back_fill = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(0, Window.unboundedFollowing)
-    z_filled = F.coalesce(F.last("z", ignorenulls=True).over(run), F.first("z", ignorenulls=True).over(back_fill))
+    run, whole = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    z_filled = F.coalesce(F.last("z", ignorenulls=True).over(run), F.first("z", ignorenulls=True).over(whole))
     return d.select("symbol", "t", "short_cycle", "long_cycle", "cycle_difference", z_filled.alias("cycle_z"),
                     div(F.abs("short_cycle"), F.col("sd_x")).alias("short_strength"),
                     div(F.abs("long_cycle"), F.col("sd_x")).alias("long_strength"),
