@@ -9,6 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.operators import bars as B
 from tickwise.operators import options as O
 from tickwise.operators import pcr as P
 from tickwise.plans import options as option_jobs
@@ -41,6 +42,16 @@ def test_hourly_and_daily_put_call_ratio(spark):
     assert set(hist) == {10, 11, 12, 13, 14, 15}
 
 
+def test_more_option_bars_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(B, "TASK_ROWS", 4)
+    rows = [bar(f"O:AAA240621C{i:08d}", TEN + h * HOUR, 1) for i in range(50) for h in (0, 0, 1)]
+    few, many = option_rows(spark, rows[:30]), option_rows(spark, rows)
+    assert many.count() == 100
+    # 150 bars, four to a task; up to the session's number of tasks Spark decides.
+    assert "hashpartitioning(ticker" in (plan := many._jdf.queryExecution().executedPlan().toString()) and ", 38)" in plan
+    assert ", 8)" in few._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cumulative_snapshot_hours(spark):
     rows = option_rows(spark, [bar(CALL, TEN - HOUR, 3, h=2.0, l=0.5), bar(CALL, TEN + 2 * HOUR, 4, h=3.0, l=1.0)])
     snaps = {r.hour: r for r in O.cumulative_snapshots(rows).collect()}
