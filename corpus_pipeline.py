@@ -40,8 +40,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that the rule ensemble scores as poor; it learns from all labels."""
     rows = _with_row(docs)
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
-    scored = score_quality(rows, rows.select("doc_id", ROW).join(labels, "doc_id"), id_col=ROW)
-    return _without(rows, scored.filter("predicted = 0")).drop(ROW)
+    scored = score_quality(rows, rows.select("doc_id", ROW).join(labels, "doc_id"), id_col=ROW, whole=True)
+    return scored.filter("predicted = 1").select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,15 +65,16 @@ def text_statistics(text: Column) -> dict[str, Column]:
     }
 
 
-def with_statistics(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, list[str]]:
-    """(id, statistics...) of every row, and the names of the statistics."""
-    found = docs.select(F.col(id_col).alias("id"), *[c.alias(n) for n, c in text_statistics(F.col(text_col)).items()])
+def with_statistics(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> tuple[DataFrame, list[str]]:
+    """(id, more..., statistics...) of every row, and the names of the statistics."""
+    kept = docs.select(F.col(id_col).alias("id"), *more).columns
+    found = docs.select(F.col(id_col).alias("id"), *more, *[c.alias(n) for n, c in text_statistics(F.col(text_col)).items()])
     count = F.greatest(F.size("words"), F.lit(1))
     found = found.withColumns({
         "distinct_share": F.size(F.array_distinct("words")) / count,
         "word_length": F.exp("log_chars") / count,
     }).drop("words")
-    return found, [c for c in found.columns if c != "id"]
+    return found, [c for c in found.columns if c not in kept]
 
 
 def tree_rules(node, names: list[str], above: tuple[Condition, ...] = ()) -> list[Rule]:
@@ -108,18 +109,24 @@ def fit_rules(rows: DataFrame, names: list[str], label: str = "label") -> RuleMo
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", learn: Column | None = None) -> DataFrame:
+                  label_col: str = "quality", learn: Column | None = None, whole: bool = False) -> DataFrame:
     """(id, score, predicted) of every row: how likely the text is of good quality, from 0 to 1.
 
     ``labels`` holds (id, label 0 or 1) for some documents; ``learn``, a condition on
     ``id``, limits which of them the model learns from. Only statistics of the text
     enter the score. Null texts count as empty and get a score like any other. Rows
     that repeat an id are scored each by its own text. Other columns are not read.
+
+    With ``whole``, all columns of ``docs`` stand before the score. The statistics are then
+    computed once more beside the texts: no text is stored or moves between tasks to meet its score.
     """
     statistics, names = with_statistics(docs, id_col, text_col)
     statistics = stored(statistics)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter("id IS NOT NULL")
     known = known.filter(learn) if learn is not None else known
     model = fit_rules(statistics.join(known, "id"), names)
-    return statistics.select(F.col("id").alias(id_col), model.score().alias("score")).withColumn(
+    columns = F.col("id").alias(id_col)
+    if whole:
+        statistics, columns = with_statistics(docs, id_col, text_col, F.struct(*docs.columns).alias("row"))[0], "row.*"
+    return statistics.select(columns, model.score().alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
