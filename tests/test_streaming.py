@@ -229,3 +229,12 @@ def test_audit_names_what_late_bars_changed(spark):
     assert last["FIX", 10, 30].live_price == 150.0 and last["FIX", 10, 30].final_price == 106.0
     on_time = L.alert_audit(stock.filter("symbol = 'AAA'"), symbols)
     assert on_time.filter("status <> 'both'").count() == 0 < on_time.count()
+
+
+def test_live_screen_moves_bar_versions_once(spark, monkeypatch):
+    """Versions are clustered by symbol before any window or sum reads them."""
+    bars = spark.createDataFrame([("AAA", 1718719200000, 1.0, 1.0, 1.0, 1.0, 5.0, 1.0, 1, dt.datetime(2024, 6, 18, 15))], SCHEMAS["stock_bars"])
+    read, split = [], L._bars_with_versions
+    monkeypatch.setattr(L, "_bars_with_versions", lambda versions: read.append(versions) or split(versions))
+    L.live_slot_alerts(bars, spark.createDataFrame([("AAA",)], "symbol string"))
+    assert "RepartitionByExpression [symbol" in read[0]._jdf.queryExecution().analyzed().toString()
