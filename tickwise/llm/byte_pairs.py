@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import wordhash as W
 
-CACHED_PIECES = 2_000_000  # known pieces a Python worker keeps; beyond that it starts afresh
+CACHED_PIECES = 500_000  # known pieces a Python worker keeps; beyond that it starts afresh
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 0
 _NO_RANK = np.int64(1 << 40)
 

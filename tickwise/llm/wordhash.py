@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20  # texts handled together; one longer text forms a chunk of its own
+CHUNK_BYTES = 1 << 18  # texts handled together, which takes about 100 times the memory; one longer text forms a chunk of its own
 CHUNK_ROWS = 4096
 SHINGLE_WORDS = 5
 
@@ -24,9 +24,12 @@ _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the finalizer of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def byte_codes(word_byte) -> np.ndarray:
