@@ -127,7 +127,7 @@ def test_aligned_tokens_equal_the_libraries(spark):
     from tokenizers import Tokenizer
 
     draw = random.Random(5)
-    texts = TEXTS + ["".join(draw.choice(" \n▁etaoinshrdlu<>|é😀1") for _ in range(draw.randint(0, 60))) for _ in range(600)]
+    texts = TEXTS + ["".join(draw.choice(" \n▁etaoinshrdlu<>|é😀1") for _ in range(draw.randint(0, 60))) for _ in range(900)]
     a_side, b_side = Tokenizer.from_file(vocabulary_path()), SentencePieceProcessor(model_file=pieces_path())
     a_side.encode_special_tokens = True
     aligned = token_alignment.align_tokens(rows_of(spark, [(t, None) for t in texts]).repartition(5), vocabulary_path(), pieces_path()).cache()
