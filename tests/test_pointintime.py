@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -198,3 +199,25 @@ def test_legacy_daily_set_matches_pandas(spark, session):
                 "adjusted_volume": pace.iloc[-1], "v_diff_pct": v.iloc[-1] / abs(9 - hour) / (v.iloc[-2] / 7) - 1}
         for name, value in want.items():
             assert got[closed["date"][at]][name] == pytest.approx(value, rel=1e-6, abs=1e-9), (at, name)
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Plans joins as for large tables: nothing is small enough to be sent to all tasks unasked."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_benchmark_columns_move_no_feature_rows(spark, small_dir, no_small_tables):
+    plan = feature_jobs.feature_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and not re.search(r"hashpartitioning\(date#\d+, hour#\d+, minute#\d+", plan)
+
+
+def test_labels_join_before_features(spark, small_dir, no_small_tables):
+    plan = feature_jobs.labelled_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+Join) \[(.*?)\]", plan)
+    # After the benchmark's columns come the features of each bar; labels have met their slots by then.
+    assert joins[0][0] == "BroadcastHashJoin" and re.fullmatch(r"symbol#\d+, t#\d+L", joins[1][1])

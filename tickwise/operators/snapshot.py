@@ -133,7 +133,7 @@ def bar_asof_features(session: DataFrame, bar_filter: Column | None = None, look
 
 def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_history: int = MIN_HISTORY_BARS,
                  digits: int = 6, slot_filter: Column | None = None, bar_filter: Column | None = None,
-                 lookback_days: int = HISTORY_DAYS) -> DataFrame:
+                 lookback_days: int = HISTORY_DAYS, slot_columns: DataFrame | None = None) -> DataFrame:
     """One wide feature row per (symbol, date, slot) with at least ``min_history`` bars in 112 days.
 
     Daily features see the last ``lookback_days`` days, so a slot has the same row whether
@@ -143,22 +143,29 @@ def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_hist
     a superset of the bars the kept slots use) restrict the work to, e.g., one
     decision time. Rows also carry ``alert_types``, the threshold screens the
     row passes, and ``volatility``, both from unrounded inputs exactly as in the slot alert job.
+
+    ``slot_columns`` (symbol, date, hour, minute and more) adds its columns at the end and drops slots
+    that it does not have. It meets the slots before their features do, so no wide row moves for it.
     """
+    slot = ["symbol", "date", "hour", "minute"]
     slots = slot_states(session)
     if slot_filter is not None:
         slots = slots.filter(slot_filter)
     history = _history_counts(session, slots)
     per_bar = bar_asof_features(session, bar_filter, lookback_days)
-    rows = (slots.join(history, ["symbol", "date", "hour", "minute"])
-            .filter(F.col("history_bars") >= min_history)
-            .join(per_bar, ["symbol", "t"]))
+    known = slots.join(history, slot).filter(F.col("history_bars") >= min_history)
+    rows = known.join(per_bar, ["symbol", "t"])
     bench = rows.filter(F.col("symbol") == benchmark).select(
         "date", "hour", "minute",
         F.col("price_change_H").alias("_b_pc_h"), F.col("price_change_D").alias("_b_pc_d"),
         F.col("price_5Ddiff").alias("IDX_5d"), F.col("price_20Ddiff").alias("IDX_20d"),
         F.col("price_range_D").alias("IDX_range_vol"),
     )
-    j = rows.join(bench, ["date", "hour", "minute"], "left")
+    added = [c for c in slot_columns.columns if c not in slot] if slot_columns is not None else []
+    if slot_columns is not None:
+        rows = known.join(slot_columns, slot).join(per_bar, ["symbol", "t"])
+    # One symbol has at most twelve slots a day: every task can hold them, and the wide rows stay where they are.
+    j = rows.join(F.broadcast(bench), ["date", "hour", "minute"], "left")
     own_h, own_d = F.col("price_change_H"), F.col("price_change_D")
     bench_cols = [
         div(F.abs(own_h) - F.abs("_b_pc_h"), F.abs(own_h)).alias("IDX_diff_H"),
@@ -175,12 +182,12 @@ def feature_rows(session: DataFrame, benchmark: str = BENCHMARK_SYMBOL, min_hist
     out = j.select("symbol", "date", "hour", "minute", "slot_ts", "alert_price", "vw", "n", "std_volatility",
                    "range_volatility", "history_bars",
                    *calendar, *VOLUME_COLUMNS, *HOURLY_COLUMNS, *DAILY_COLUMNS, *bench_cols,
-                   screens.alias("alert_types"), "volatility")
+                   screens.alias("alert_types"), "volatility", *added)
     rounded = [rnd(F.col(c), digits).alias(c) if isinstance(out.schema[c].dataType, T.DoubleType) and
-               c != "alert_price" else F.col(c) for c in out.columns]
+               c not in ("alert_price", *added) else F.col(c) for c in out.columns]
     out = out.select(*rounded)
-    return out.select("*", cd_vol(F.col("price_change_D"), F.col("return_vol_5D")).alias("cd_vol"),
-                      rnd(div("price_3Ddiff", "return_vol_5D"), 3).alias("cd_vol3"))
+    return out.select(*[c for c in out.columns if c not in added], cd_vol(F.col("price_change_D"), F.col("return_vol_5D")).alias("cd_vol"),
+                      rnd(div("price_3Ddiff", "return_vol_5D"), 3).alias("cd_vol3"), *added)
 
 
 def model_inputs(features: DataFrame, keys: list[str]) -> DataFrame:

@@ -96,10 +96,10 @@ def labelled_history(spark: SparkSession, base_dir: str, date_from: dt.date | st
         end, wanted = _midnight_ms(last + dt.timedelta(days=LABEL_DAYS)), wanted & (F.col("date") < F.lit(last))
     session = load_session_bars(spark, base_dir, start, end)
     limits = {"slot_filter": wanted, "bar_filter": wanted} if date_from or date_to else {}
-    labels = A.forward_labels(session).drop("alert_price").filter(wanted)
-    out = S.feature_rows(session, **limits).join(labels, ["symbol", "date", "hour", "minute"])
+    labels = A.forward_labels(session).drop("alert_price").filter(wanted & F.col("twoH_max").isNotNull())
     holidays = read_table(spark, base_dir, "holidays").select("date")
-    return out.join(holidays, "date", "left_anti").filter(F.col("twoH_max").isNotNull())
+    out = S.feature_rows(session, **limits, slot_columns=labels.join(holidays, "date", "left_anti"))
+    return out.select("date", *[c for c in out.columns if c != "date"])
 
 
 def missing_spans(spark: SparkSession, base_dir: str, stored: DataFrame, date_from: dt.date | str | None = None,
