@@ -201,16 +201,6 @@ def test_legacy_daily_set_matches_pandas(spark, session):
             assert got[closed["date"][at]][name] == pytest.approx(value, rel=1e-6, abs=1e-9), (at, name)
 
 
-@pytest.fixture()
-def no_small_tables(spark):
-    """Plans joins as for large tables: nothing is small enough to be sent to all tasks unasked."""
-    name = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "-1")
-    yield
-    spark.conf.set(name, before)
-
-
 def test_benchmark_columns_move_no_feature_rows(spark, small_dir, no_small_tables):
     plan = feature_jobs.feature_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and not re.search(r"hashpartitioning\(date#\d+, hour#\d+, minute#\d+", plan)
@@ -221,3 +211,9 @@ def test_labels_join_before_features(spark, small_dir, no_small_tables):
     joins = re.findall(r"(\w+Join) \[(.*?)\]", plan)
     # After the benchmark's columns come the features of each bar; labels have met their slots by then.
     assert joins[0][0] == "BroadcastHashJoin" and re.fullmatch(r"symbol#\d+, t#\d+L", joins[1][1])
+
+
+def test_scores_join_no_feature_rows_again(spark, data_root, no_small_tables):
+    scores = feature_jobs.score_alerts(spark, os.path.join(data_root, "sf0.001"), model=lambda: lambda x: x[:, 0])
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and not re.search(r"Join \[symbol#\d+, date#\d+, hour#\d+, minute#\d+\]", plan)

@@ -197,30 +197,28 @@ def score_alerts(spark: SparkSession, base_dir: str, model: Classifier | None =
     target, so the job runs end to end on stored tables.
     """
     session = load_session_bars(spark, base_dir)
-    # Training and scoring read the same feature rows: materialize them once in the checkpoint folder.
-    feats = S.feature_rows(session).checkpoint(eager=True)
+    labels = A.forward_labels(session).select("symbol", "date", "hour", "minute", "twoH_pct") if model is None else None
+    # Training and scoring read the same feature rows: store them once, with the columns that either needs.
+    feats = S.feature_rows(session, slot_columns=labels)
+    wanted = {"symbol", "date", "alert_types", "volatility", "twoH_pct", *S.MODEL_INPUT_COLUMNS}
+    feats = sinks.stored(feats.select(*[c for c in feats.columns if c in wanted]))
     rows = alert_feature_rows(spark, base_dir, universe, feats).filter(
         F.col("alert_type").isin("cdvol_gainers", "cdvol_losers"))
     config = read_table(spark, base_dir, "model_config")
     if model is None:
         target = config.agg(F.avg("target_value")).first()[0] or 0.0
-        labels = A.forward_labels(session).select("symbol", "date", "hour", "minute", "twoH_pct")
-        model = train_classifier(feats.join(labels, ["symbol", "date", "hour", "minute"])
-                                 .filter(F.col("twoH_pct").isNotNull()), float(target))
-    vectors = S.model_inputs(rows, ALERT_KEYS)
-    vols = feats.select("symbol", "date", "hour", "minute", "volatility.*")
+        model = train_classifier(feats.filter(F.col("twoH_pct").isNotNull()), float(target))
+    vectors = S.model_inputs(rows, [*ALERT_KEYS, "volatility"])
     if isinstance(model, PipelineModel):
         vectors, probability = model.transform(vectors.fillna(0.0).fillna(0)), vector_to_array("probability")[1]
     else:
         probability = predicted(model)
-    scored = vectors.select(*ALERT_KEYS, probability.alias("classifier_prediction"))
+    scored = vectors.select(*ALERT_KEYS, "volatility.*", probability.alias("classifier_prediction"))
     strategies = read_table(spark, base_dir, "strategies").filter(F.col("enabled")).select("strategy", "alert_type")
     routed = scored.join(strategies, "alert_type")
     week = clock.monday_of_week("date")
     targets = RT.weekly_targets(config)
-    out = (routed.join(vols, ["symbol", "date", "hour", "minute"])
-           .withColumn("week", week)
-           .join(targets, ["strategy", "week"], "left"))
+    out = routed.withColumn("week", week).join(targets, ["strategy", "week"], "left")
     recent = clock.at_minute("date", F.col("hour") * 60 + F.col("minute")).cast("timestamp")
     return out.select("strategy", "symbol", recent.alias("recent_date"), "classifier_prediction",
                       "return_vol_5D", "return_vol_10D", F.col("target_value").alias("target_pct"))

@@ -7,6 +7,8 @@ backfill of missing days never touches what is already stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return d
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write the rows as compressed Parquet below the checkpoint folder and read them from there."""
+    folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
