@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -18,6 +19,7 @@ from tickwise.operators import alerts as A
 from tickwise.operators import bars as B
 from tickwise.operators import live as L
 from tickwise.operators.universes import members
+from tickwise.plans import streams as stream_jobs
 from tickwise.sources.tables import SCHEMAS, read_table
 from tickwise.streaming import half_hour_bars as H
 from tickwise.streaming import live_alerts as LA
@@ -238,3 +240,9 @@ def test_live_screen_moves_bar_versions_once(spark, monkeypatch):
     monkeypatch.setattr(L, "_bars_with_versions", lambda versions: read.append(versions) or split(versions))
     L.live_slot_alerts(bars, spark.createDataFrame([("AAA",)], "symbol string"))
     assert "RepartitionByExpression [symbol" in read[0]._jdf.queryExecution().analyzed().toString()
+
+
+def test_recent_bars_are_joined_last(spark, data_root, no_small_tables):
+    alerts = stream_jobs.live_slot_alerts(spark, os.path.join(data_root, "sf0.001"))
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    assert re.fullmatch(r"symbol#\d+, t#\d+L", re.search(r"Join \[(.*?)\]", plan)[1])
