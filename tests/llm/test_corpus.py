@@ -20,6 +20,7 @@ from tickwise.llm.components import connected_components
 from tickwise.llm.decontamination import find_passages
 from tickwise.llm.exact_duplicates import exact_duplicates
 from tickwise.llm.near_duplicates import near_duplicates
+from tickwise.llm.quality_rules import fit_rules
 
 SCHEMA = "doc_id bigint, text string, id string, bucket string, run string, digest string, size string"
 
@@ -246,3 +247,20 @@ def test_pipeline_on_stored_tables(spark, data_root):
         assert after.join(kept, "doc_id", "left_anti").count() == 0
         kept = after
     assert 0 < corpus_pipeline.run(spark, folder).count() <= docs.count()
+
+
+def test_quality_rules_learn_in_few_tasks(spark):
+    """The models pass over their rows hundreds of times: how many tasks a pass has follows from the rows' size."""
+    draw = random.Random(4)
+    values = [(draw.random(), draw.random()) for _ in range(400)]
+    rows = spark.createDataFrame([(x, y, int(x + 0.2 * y > 0.6)) for x, y in values], "x double, y double, label int").repartition(60, "x")
+    spark.sparkContext.setJobGroup("fit", "quality rules")
+    try:
+        model = fit_rules(rows, ["x", "y"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("fit") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [found.numTasks for s in stages if (found := tracker.getStageInfo(s))]
+    assert model.rules and len(tasks) > 20
+    assert sum(n >= 60 for n in tasks) <= 2

@@ -93,8 +93,13 @@ def fit_rules(rows: DataFrame, names: list[str], label: str = "label") -> RuleMo
 
     Rows with a null label are left out. Without two different labels the model
     has no rules and always gives the share of label 1 (0.5 without any row).
+
+    Both models pass over the rows again and again, some hundred times. The rows are
+    stored first, so that a pass has as many tasks as their size asks for, whatever
+    the number of shuffle partitions: Spark's driver keeps a record of every task.
     """
     rows = rows.filter(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
+    rows = stored(rows.select("label", *names))
     seen, mean = rows.agg(F.count(F.lit(1)), F.avg("label")).first()
     if not seen or mean in (0.0, 1.0):
         return RuleModel({None: 0.0, 0.0: -20.0, 1.0: 20.0}[mean], ())
