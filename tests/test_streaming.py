@@ -243,6 +243,20 @@ def test_live_screen_moves_bar_versions_once(spark, monkeypatch):
 
 
 def test_recent_bars_are_joined_last(spark, data_root, no_small_tables):
+    """The lists of recent bars are made last, beside the bars: only the universe is joined, and no list moves between tasks."""
     alerts = stream_jobs.live_slot_alerts(spark, os.path.join(data_root, "sf0.001"))
     plan = alerts._jdf.queryExecution().executedPlan().toString()
-    assert re.fullmatch(r"symbol#\d+, t#\d+L", re.search(r"Join \[(.*?)\]", plan)[1])
+    joins = re.findall(r"Join \[(.*?)\]", plan)
+    assert joins and all(re.fullmatch(r"symbol#\d+", keys) for keys in joins)
+    lists = plan.index("collect_list(")
+    assert "Exchange" not in plan[:lists] and "Exchange" in plan[lists:]
+
+
+def test_audit_moves_bars_and_notes_only(spark, data_root, no_small_tables):
+    """Both sides of the audit read each bar from one shuffle; what they exchange besides are alerts."""
+    audit = stream_jobs.live_alert_audit(spark, os.path.join(data_root, "sf0.001"))
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    keys = [re.sub(r"#\d+L?", "", k) for k in moved]
+    assert set(keys) == {"symbol", "alert_type, symbol, date, hour, minute"}
+    assert keys.count("alert_type, symbol, date, hour, minute") == 2
