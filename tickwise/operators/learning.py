@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,32 +46,49 @@ def walk_forward(alerts: DataFrame, inputs: int) -> DataFrame:
     values = settled.select("strategy", "known", "target_hit", F.posexplode("inputs").alias("i", "x")).groupBy("strategy", "known", "i").agg(*sums)
 
     def spread(name: str) -> Column:
-        """struct<mean, variance> of an input among hits or misses; null without two values."""
+        """struct<mean, variance, log of the variance> of an input among hits or misses; null without two values."""
         n = F.col(f"n_{name}")
         mean = F.try_divide(F.col(f"sum_{name}"), n)
         variance = F.greatest(F.try_divide(F.col(f"square_{name}"), n) - mean * mean, 1e-9 * (1 + mean * mean))
-        return F.when(n > 1, F.struct(mean.alias("mean"), variance.alias("variance")))
+        return F.when(n > 1, F.struct(mean.alias("mean"), variance.alias("variance"), F.log(variance).alias("log")))
 
+    numbers = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("i", "hit", "miss"))), lambda known: F.array(
+        *[known[side][name] for side in ("hit", "miss") for name in ("mean", "variance", "log")])))
     model = before(values, "i").select("strategy", "month", "i", spread("hit").alias("hit"), spread("miss").alias("miss")).groupBy(
-        "strategy", "month").agg(F.array_sort(F.collect_list(F.struct("i", "hit", "miss"))).alias("model"))
-
-    def density(value: Column, side: Column) -> Column:
-        return -0.5 * (F.log(side["variance"]) + (value - side["mean"]) * (value - side["mean"]) / side["variance"])
-
-    def evidence(value: Column, known: Column) -> Column:
-        gain = F.coalesce(density(value, known["hit"]) - density(value, known["miss"]), F.lit(0.0))
-        return F.greatest(F.least(gain, F.lit(MOST)), F.lit(-MOST))
-
-    gains = F.aggregate(F.zip_with("inputs", "model", evidence), F.lit(0.0), lambda a, b: a + b)
+        "strategy", "month").agg(numbers.alias("model"))
+    no_model = F.array_repeat(F.lit(None).cast("double"), 6 * inputs)
+    gains = F.arrow_udf(_evidence, "double")("inputs", F.coalesce("model", no_model))
     odds = F.log(F.col("train_hits") / (F.col("train_rows") - F.col("train_hits"))) + gains / math.sqrt(inputs)
     both = (F.col("train_hits") > 0) & (F.col("train_hits") < F.col("train_rows"))
-    scored = rows.join(seen, ["strategy", "month"], "left").join(model, ["strategy", "month"], "left")
+    # There is one model for each strategy and month: every task can hold them, and the alerts with their inputs stay where they are.
+    scored = rows.join(F.broadcast(seen), ["strategy", "month"], "left").join(F.broadcast(model), ["strategy", "month"], "left")
     return scored.select(
         "strategy", "symbol", "date", "hour", "minute", F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
         F.coalesce("train_hits", F.lit(0)).alias("train_hits"), "target_hit",
         F.when(both, rnd(1 / (1 + F.exp(-odds)), 9)).alias("classifier_prediction"))
 
 
+def _evidence(inputs: pa.Array, model: pa.Array) -> pa.Array:
+    """What the inputs of each row add to the log-odds; ``model`` has mean, variance and its log among hits, then among misses."""
+
+    def numbers(lists: pa.Array, *shape: int) -> tuple[np.ndarray, np.ndarray]:
+        flat = lists.flatten()
+        return flat.fill_null(0.0).to_numpy(zero_copy_only=False).reshape(shape), flat.is_null().to_numpy(zero_copy_only=False).reshape(shape)
+
+    if not len(inputs):
+        return pa.array([], pa.float64())
+    x, no_input = numbers(inputs, len(inputs), -1)
+    known, unknown = numbers(model, *x.shape, 6)
+
+    def density(mean: np.ndarray, variance: np.ndarray, log: np.ndarray) -> np.ndarray:
+        return -0.5 * (log + (x - mean) * (x - mean) / variance)
+
+    with np.errstate(all="ignore"):
+        gain = density(*np.moveaxis(known[..., :3], 2, 0)) - density(*np.moveaxis(known[..., 3:], 2, 0))
+    gain = np.where(np.isnan(gain), MOST, np.clip(gain, -MOST, MOST))
+    return pa.array(np.cumsum(np.where(no_input | unknown.any(axis=2), 0.0, gain), axis=1)[:, -1])
+
+
 def accuracy_by_month(scored: DataFrame) -> DataFrame:
     """Per strategy and month: settled predictions, how many were right, and the share of true positives."""
     positive, hit = F.col("classifier_prediction") >= 0.5, F.col("target_hit")
